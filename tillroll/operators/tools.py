@@ -51,8 +51,9 @@ def screen_expr(command: Column, patterns: Sequence[str] = tuple(BLOCKED_PATTERN
     return decision, reason
 
 
-def shell_command(tool_name: Column = F.col("tool_name"), tool_input: Column = F.col("tool_input")) -> Column:
-    return F.when(tool_name == SHELL_TOOL, json_string_field(tool_input, "command")).otherwise(F.lit(""))
+def shell_command(tool_name: str = "tool_name", tool_input: str = "tool_input") -> Column:
+    """The ``command`` of a shell tool call's JSON input; ``''`` for other tools."""
+    return F.when(F.col(tool_name) == SHELL_TOOL, json_string_field(tool_input, "command")).otherwise(F.lit(""))
 
 
 def screen_commands(events: DataFrame, patterns: Sequence[str] = tuple(BLOCKED_PATTERNS),

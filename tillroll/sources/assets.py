@@ -13,7 +13,8 @@ def read_assets(spark: SparkSession, folder: str) -> DataFrame:
 
     ``name`` is the path relative to ``folder`` with ``/`` separators. The
     binary file source reads the files in parallel tasks; nothing passes
-    through the Spark driver.
+    through the Spark driver. Spark's file scan skips zero-length files, so
+    an empty file gives no row.
     """
     root = urlparse(folder).path.rstrip("/") + "/"
     raw = (spark.read.format("binaryFile")
