@@ -126,8 +126,10 @@ def test_assemble_reports_counts(spark):
                                      "report_key string, run_id bigint, insights string")
     commentary = spark.createDataFrame([(7, "01_monthly_revenue.png", "Up & away")],
                                        "run_id bigint, file_name string, commentary string")
-    assets = spark.createDataFrame([("all", "01_monthly_revenue.png", png), ("all", "02_category_revenue.png", png)],
-                                   "report_key string, file_name string, content binary")
+    assets = spark.createDataFrame([("reports/all/01_monthly_revenue.png", png),
+                                    ("reports/all/02_category_revenue.png", png),
+                                    ("reports/east/01_monthly_revenue.PNG", png)],
+                                   "asset_path string, content binary")
     out = {r.report_key: r for r in R.assemble_reports(cards, insights, commentary, assets).collect()}
     a = out["all"]
     assert (a.charts_embedded, a.charts_missing, a.comments) == (2, 5, 1)

@@ -12,12 +12,13 @@ customers into one task.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.exprs import as_date, days_idle, pct, round_half_up, total_over
+from tillroll.functions.exprs import as_date, days_idle, pct, round_half_up, to_py_date, total_over
 from tillroll.operators.ranking import ordered_positions
 
 # Activity bands by days since the last visit, upper bound included, first match wins.
@@ -127,24 +128,23 @@ def activity_status(cust: DataFrame, as_of, by: Sequence[str] = (),
 
 
 def high_value_at_risk(cust: DataFrame, as_of, days: int = 60, min_spend: float = 30000.0,
-                       k: int = 20, by: Sequence[str] = ()) -> DataFrame:
+                       k: int = 20, by: Sequence[str] = (), keep_position: bool = False) -> DataFrame:
     """The ``k`` biggest spenders idle more than ``days`` who spent more than ``min_spend``.
 
     ``idle > days`` is written as a date bound on ``last_visit_date`` so the
     filter reaches the Parquet scan.
     """
-    from tillroll.functions.exprs import to_py_date
-    import datetime as _dt
     cutoff = to_py_date(as_of) - _dt.timedelta(days=days)
     cand = cust.filter((F.col("last_visit_date") < F.lit(cutoff)) & (F.col("lifetime_spend") > min_spend))
     cols = [*by, "customer_id", "first_name", "last_name", "membership_tier",
             round_half_up(F.col("lifetime_spend"), 2).alias("lifetime_spend"),
             "last_visit_date", days_idle(as_of).cast("int").alias("days_since_visit")]
-    if not by:
+    if not by and not keep_position:
         return cand.orderBy(F.col("lifetime_spend").desc(), "customer_id").limit(k).select(*cols)
     w = Window.partitionBy(*by).orderBy(F.col("lifetime_spend").desc(), "customer_id")
-    return (cand.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
-            .select(*cols, "_r").orderBy(*by, "_r").drop("_r"))
+    out = (cand.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
+           .select(*cols, "_r").orderBy(*by, "_r"))
+    return out if keep_position else out.drop("_r")
 
 
 def top_customers(cust: DataFrame, k: int = 20) -> DataFrame:
@@ -187,34 +187,39 @@ def _spend_positions(cust: DataFrame, by: Sequence[str], include_null: bool, **k
         by=by, value="lifetime_spend", **kw)
 
 
+def _pareto(cust: DataFrame, by: Sequence[str], **kw) -> DataFrame:
+    pos = _spend_positions(cust, by, include_null=False, **kw)
+    return pos.select(
+        *by, "customer_id", F.col("_pos").alias("rank"), F.col("_group_n").alias("_n"),
+        (F.col("_pos") * 100.0 / F.col("_group_n")).alias("pct_customers"),
+        pct(F.col("_running"), F.col("_group_total")).alias("cum_spend_pct"))
+
+
 def pareto_curve(cust: DataFrame, by: Sequence[str] = (), **kw) -> DataFrame:
     """Cumulative spend curve: rank, percent of customers and percent of spend so far.
 
     Customers with NULL spend are left out; ties go to the lower id.
     """
-    pos = _spend_positions(cust, by, include_null=False, **kw)
-    return pos.select(
-        *by, "customer_id", F.col("_pos").alias("rank"),
-        (F.col("_pos") * 100.0 / F.col("_group_n")).alias("pct_customers"),
-        pct(F.col("_running"), F.col("_group_total")).alias("cum_spend_pct"))
+    return _pareto(cust, by, **kw).drop("_n")
 
 
-def pareto_points(cust: DataFrame, pcts: Sequence[int] = (5, 10, 20), **kw) -> DataFrame:
+def pareto_points(cust: DataFrame, pcts: Sequence[int] = (5, 10, 20), by: Sequence[str] = (), **kw) -> DataFrame:
     """Spend share reached at rank ``min(floor(n x p / 100) + 1, n)`` for each ``p``.
 
-    The marker ranks are literals once ``n`` is known, so the curve is only
-    filtered, never joined.
+    Each curve row tests itself against the marker ranks of its key (``n``
+    is on the row), so the markers are picked by a filter, with no join and
+    no extra pass over the customers.
     """
-    spark = cust.sparkSession
-    curve = pareto_curve(cust, **kw)
-    n = cust.filter(F.col("lifetime_spend").isNotNull()).count()
-    marks = [(int(p), min(n * int(p) // 100 + 1, n)) for p in pcts]
-    if n == 0:
-        return spark.createDataFrame([], "pct int, customers bigint, cum_spend_pct double")
-    table = spark.createDataFrame(marks, "pct int, customers bigint")
-    hits = curve.filter(F.col("rank").isin([r for _, r in marks])).select("rank", "cum_spend_pct")
-    return (table.join(F.broadcast(hits), table["customers"] == hits["rank"], "left")
-            .select("pct", "customers", "cum_spend_pct").orderBy("pct"))
+    curve = _pareto(cust, by, **kw)
+    marks = F.array(*[F.struct(F.lit(int(p)).alias("pct"),
+                               F.least(F.floor(F.col("_n") * int(p) / 100).cast("long") + 1, F.col("_n"))
+                               .alias("at")) for p in pcts])
+    hits = F.filter(marks, lambda m: m["at"] == F.col("rank"))
+    return (curve.filter(F.size(hits) > 0)
+            .select(*by, F.explode(hits).alias("m"), "cum_spend_pct")
+            .select(*by, F.col("m.pct").cast("int").alias("pct"), F.col("m.at").alias("customers"),
+                    "cum_spend_pct")
+            .orderBy(*by, "pct"))
 
 
 def revenue_concentration(cust: DataFrame, by: Sequence[str] = (),

@@ -81,6 +81,7 @@ def ordered_positions(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     oversample: int = 32,
     seed: int = 17,
+    min_rows_per_bucket: int = 2_000,
 ) -> DataFrame:
     """Add each row's position and running sum within its report key.
 
@@ -91,6 +92,10 @@ def ordered_positions(
     ``_group_n`` (rows of the key) and, when ``value`` is given, ``_running``
     (sum of ``value`` over positions 1.._pos, NULLs skipped) and
     ``_group_total`` (sum over the key).
+
+    The bucket count is the larger of ``n / rows_per_bucket`` and the
+    cluster's default parallelism, the latter only while each bucket keeps
+    at least ``min_rows_per_bucket`` rows.
     """
     if value is not None:
         df = df.withColumn("_value", F.col(value) if isinstance(value, str) else value)
@@ -102,7 +107,8 @@ def ordered_positions(
     keyed = df.withColumn("_sk", F.struct(*[f.alias(f"k{i}") for i, f in enumerate(fields)]))
 
     n = keyed.count()
-    k = max(1, math.ceil(n / rows_per_bucket))
+    parallel = df.sparkSession.sparkContext.defaultParallelism
+    k = max(1, math.ceil(n / rows_per_bucket), min(parallel, n // max(1, min_rows_per_bucket)))
     if k > 1:
         fraction = min(1.0, k * oversample / n)
         sample = (keyed.select("_sk").sample(False, fraction, seed)

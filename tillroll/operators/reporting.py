@@ -157,15 +157,15 @@ def analysis_payload(sales: DataFrame, cust: DataFrame, as_of, base_year: int, y
         tiers_raw, key, [F.col("total_spend").isNull(), -F.coalesce(F.col("total_spend"), F.lit(0.0)),
                          F.col("membership_tier")],
         [F.col("membership_tier").alias("tier"), F.col("customer_count").alias("customers"),
-         F.col("pct_of_customers"), F.col("pct_of_revenue").alias("revenue_pct"),
+         F.col("pct_of_customers").alias("pct_customers"), F.col("pct_of_revenue").alias("revenue_pct"),
          F.col("avg_lifetime_spend").alias("avg_ltv")], "customer_tiers")
     act = _ordered_list(
         C.activity_status(cust, as_of, by=key), key, [F.col("activity_status")],
         [F.col("activity_status").alias("status"), F.col("customers"), F.col("pct"),
          F.col("total_value_at_risk").alias("value_at_risk")], "customer_activity")
-    risk_rows = C.high_value_at_risk(cust, as_of, k=10, by=key)
+    risk_rows = C.high_value_at_risk(cust, as_of, k=10, by=key, keep_position=True)
     risk = _ordered_list(
-        risk_rows, key, [-F.col("lifetime_spend"), F.col("customer_id")],
+        risk_rows, key, [F.col("_r")],
         [F.col("customer_id"), F.concat_ws(" ", F.col("first_name"), F.col("last_name")).alias("name"),
          F.col("membership_tier").alias("tier"), F.col("lifetime_spend").alias("ltv"),
          F.col("days_since_visit").alias("days_inactive")], "high_value_at_risk")
@@ -331,8 +331,9 @@ def assemble_reports(cards: DataFrame, insights: DataFrame, commentary: DataFram
     ``cards``: the seven ``(card, label, value)`` rows shared by every
     report. ``insights``: one row per key with ``run_id`` and ``insights``.
     ``commentary``: ``(run_id, file_name, commentary)``. ``assets``:
-    ``(report_key, file_name, content)``. Charts appear in fixed order; a
-    missing chart shows a placeholder and has no commentary.
+    ``(asset_path, content)``; a key's chart is the asset at
+    ``reports/<key>/<file>``. Charts appear in fixed order; a missing chart
+    shows a placeholder and has no commentary.
     """
     spark = insights.sparkSession
     card_html = (cards.orderBy("card").groupBy()
@@ -343,9 +344,10 @@ def assemble_reports(cards: DataFrame, insights: DataFrame, commentary: DataFram
                                         F.lit("</div></div>"))), "").alias("_cards")))
     chart_rows = spark.createDataFrame([(i + 1, f, t) for i, (f, t, _) in enumerate(CHARTS)],
                                        "ord int, file_name string, title string")
-    slots = insights.select("report_key", "run_id").crossJoin(F.broadcast(chart_rows))
-    slots = (slots.join(assets.select("report_key", "file_name", "content"),
-                        on=["report_key", "file_name"], how="left")
+    slots = (insights.select("report_key", "run_id").crossJoin(F.broadcast(chart_rows))
+             .withColumn("asset_path", F.concat(F.lit("reports/"), F.col("report_key"), F.lit("/"),
+                                                F.col("file_name"))))
+    slots = (slots.join(assets.select("asset_path", "content"), on="asset_path", how="left")
              .join(commentary.select("run_id", "file_name", "commentary"),
                    on=["run_id", "file_name"], how="left"))
     has_img = F.col("content").isNotNull()

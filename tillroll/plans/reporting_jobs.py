@@ -291,7 +291,7 @@ def render_reports(spark: SparkSession, sales: DataFrame, cust: DataFrame, histo
     newest_runs = latest.filter(F.col("run_id").isNotNull()).select("run_id", "report_key", "insights")
     commentary = R.extract_commentary(newest_runs)
     reports = R.assemble_reports(cards, latest.select("report_key", "run_id", "insights"), commentary,
-                                 assets.select("report_key", "file_name", "content"))
+                                 assets.select("asset_path", "content"))
     store = TableStore(spark, out_root)
     store.save(reports, "executive_reports")
     written = store.read("executive_reports")
@@ -342,7 +342,7 @@ def full_reporting_run(spark: SparkSession, data_dir: str, client_factory: Calla
     history = given.select("run_id", "report_key", "insights", "model_used", "generated_at").unionByName(
         new_rows.select(F.abs(F.xxhash64("report_key", "generated_at")).alias("run_id"), "report_key", "insights",
                         "model_used", "generated_at"))
-    no_assets = spark.createDataFrame([], "report_key string, file_name string, content binary")
+    no_assets = spark.createDataFrame([], "asset_path string, report_key string, content binary")
     render_reports(spark, sales, cust, history, no_assets, f"{out}/reports", as_of, base_year, year,
                    premium_tier, run_ts)
     steps.append((5, "report", f"{out}/reports", ["executive_reports"]))
