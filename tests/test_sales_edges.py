@@ -67,3 +67,12 @@ def test_rounding_is_half_away_from_zero(spark):
     rows = [(1, d(2025, 1), "A", 2.675, 1, 1), (2, d(2025, 1), "A", -2.675, 1, 1)]
     out = {r.store_id: r.avg_basket for r in S.store_performance(_sales(spark, rows)).collect()}
     assert out == {1: pytest.approx(2.68), 2: pytest.approx(-2.68)}
+
+
+def test_store_month_gaps(spark):
+    stores = spark.createDataFrame([(1, d(2024, 1)), (2, dt.date(2024, 3, 15)), (3, None), (4, d(2026, 1))],
+                                   "store_id bigint, opened_date date")
+    rows = [(1, d(2024, 1), "A", 1.0, 1, 1), (1, d(2024, 4), "A", 1.0, 1, 1), (2, d(2024, 3), "A", 1.0, 1, 1),
+            (2, d(2024, 4), "B", 1.0, 1, 1), (3, d(2024, 2), "A", 1.0, 1, 1)]
+    out = [(r.store_id, r.month) for r in S.store_month_gaps(_sales(spark, rows), stores).collect()]
+    assert out == [(1, d(2024, 2)), (1, d(2024, 3)), (3, d(2024, 1)), (3, d(2024, 3)), (3, d(2024, 4))]

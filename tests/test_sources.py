@@ -82,3 +82,11 @@ def test_read_assets(spark, scratch):
         open(path, "wb").write(data)
     out = {r.name: (r.size, bytes(r.content)) for r in read_assets(spark, os.path.join(scratch, "assets")).collect()}
     assert out == {k: (len(v), v) for k, v in files.items() if v}
+
+
+def test_upload_file_summary(spark):
+    lines = spark.createDataFrame(LINES, "file_name string, line_number bigint, store_id string, month string, "
+                                         "category string, revenue string, transaction_count string, "
+                                         "units_sold string")
+    out = {r.file_name: tuple(r)[1:] for r in CSV.upload_file_summary(lines).collect()}
+    assert out == {"f1": (10, 9, 1, 3, 6), "f2": (1, 1, 0, 0, 1)}

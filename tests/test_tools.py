@@ -68,3 +68,23 @@ def test_decision_summary_counts_each_event_once(spark):
     out = {(r.tool, r.risk, r.decision): (r.requests, r.deletes_flagged)
            for r in T.tool_decision_summary(_events(spark, rows), _policy(spark)).collect()}
     assert out == {("files", "medium", "block"): (1, 1), ("files", "medium", "allow"): (1, 0)}
+
+
+def test_tool_call_latency(spark):
+    t0 = dt.datetime(2025, 6, 1, 12, 0, 0)
+    rows = [  # made-up hook events: one paired call, one late post-only call, one pre-only call
+        (1, "s1", 1, "PreToolUse", "Bash", "u1", None, None, None, t0, t0),
+        (2, "s1", 2, "PostToolUse", "Bash", "u1", None, "ok", None, t0 + dt.timedelta(milliseconds=1500),
+         t0 + dt.timedelta(seconds=2)),
+        (2, "s1", 2, "PostToolUse", "Bash", "u1", None, "ok", None, t0 + dt.timedelta(milliseconds=1500),
+         t0 + dt.timedelta(seconds=2)),
+        (3, "s1", 3, "PostToolUse", "Bash", "u2", None, "ok", None, t0, t0 + dt.timedelta(hours=2)),
+        (4, "s2", 1, "PreToolUse", "Read", "u3", None, None, None, t0, t0),
+        (5, "s2", 2, "Stop", None, None, None, None, None, t0, t0),
+    ]
+    out = {r.tool: r for r in T.tool_call_latency(_events(spark, rows)).collect()}
+    b = out["Bash"]
+    assert (b.calls, b.paired_calls, b.pre_only, b.post_only, b.avg_latency_ms, b.max_latency_ms, b.late_events) == (
+        2, 1, 0, 1, 1500.0, 1500.0, 1)
+    r = out["Read"]
+    assert (r.calls, r.paired_calls, r.pre_only, r.post_only, r.avg_latency_ms) == (1, 0, 1, 0, None)

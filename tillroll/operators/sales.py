@@ -253,3 +253,25 @@ def peak_periods(sales: DataFrame, threshold: float = 115_000_000.0) -> DataFram
                         F.concat(F.col("y").cast("string"), F.lit("-Q"), F.col("q").cast("string")).alias("period"),
                         "revenue", (F.col("q") == 4).alias("is_peak")))
     return months.unionByName(quarters).orderBy("grain", "period")
+
+
+def store_month_gaps(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """Store-months with no sales rows inside the store's open period.
+
+    The window is the sales table's first to last month; a store is open
+    from the month of its ``opened_date`` (the whole window when unknown).
+    Each store's expected months are generated with ``sequence`` on its own
+    row, and the months present are removed with an anti-join, so no grid
+    of every store against every month is ever shuffled as pairs.
+    """
+    bounds = sales.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return sales.sparkSession.createDataFrame([], "store_id bigint, month date")
+    lo, hi = F.lit(bounds["lo"]), F.lit(bounds["hi"])
+    start = F.greatest(lo, F.coalesce(F.trunc(F.col("opened_date"), "month"), lo))
+    expected = (stores.filter(F.col("store_id").isNotNull())
+                .select("store_id", F.explode(F.when(start <= hi, F.sequence(start, hi, F.expr("interval 1 month")))
+                                              .otherwise(F.array().cast("array<date>"))).alias("month")))
+    present = sales.select("store_id", "month").distinct()
+    return (expected.join(present, on=["store_id", "month"], how="left_anti")
+            .orderBy("store_id", "month"))

@@ -150,3 +150,34 @@ def tool_audit(events: DataFrame, policy: DataFrame, preview: int = 100,
         F.when(is_pre, F.col("risk")).alias("risk"),
         F.when(is_pre, F.col("decision")).alias("decision"),
         F.when(is_pre, F.col("reason")).alias("reason"))
+
+
+def tool_call_latency(events: DataFrame, late_after_seconds: int = 300) -> DataFrame:
+    """Per tool: calls, paired and unpaired hook events, latency and late deliveries.
+
+    Pre- and post-use events of one call share ``tool_use_id``. One
+    aggregation per call takes the earliest pre and post event times (no
+    self-join), a second aggregation per tool sums them up. Latency is post
+    minus pre event time in milliseconds, over paired calls. An event is
+    late when it was received more than ``late_after_seconds`` after it
+    happened.
+    """
+    ev = distinct_events(events, [PRE, POST]).filter(F.col("tool_use_id").isNotNull())
+    is_pre = F.col("hook_event_name") == PRE
+    lag = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("event_time"))
+    calls = ev.groupBy("tool_use_id").agg(
+        F.coalesce(F.max(F.when(is_pre, F.col("tool_name"))), F.max("tool_name"), F.lit("unknown")).alias("tool"),
+        F.min(F.when(is_pre, F.unix_micros(F.col("event_time")))).alias("_pre"),
+        F.min(F.when(~is_pre, F.unix_micros(F.col("event_time")))).alias("_post"),
+        F.count_if(lag > late_after_seconds * 1_000_000).alias("_late"))
+    paired = F.col("_pre").isNotNull() & F.col("_post").isNotNull()
+    latency = F.when(paired, (F.col("_post") - F.col("_pre")) / 1000.0)
+    return (calls.groupBy("tool").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_if(paired).alias("paired_calls"),
+        F.count_if(F.col("_post").isNull()).alias("pre_only"),
+        F.count_if(F.col("_pre").isNull()).alias("post_only"),
+        F.avg(latency).alias("avg_latency_ms"),
+        F.max(latency).alias("max_latency_ms"),
+        F.sum("_late").alias("late_events"))
+        .orderBy("tool"))

@@ -112,13 +112,17 @@ def message_type_counts(messages: DataFrame) -> DataFrame:
 
 
 def numbered_turns(messages: DataFrame, **kw) -> DataFrame:
-    """Messages with ``turn``: how many questions of the session start at or before them.
+    """User and assistant messages with their text and ``turn``.
 
-    A question is a user message with at least one text block; messages
-    before the first question get turn 0.
+    ``turn`` counts the questions of the session at or before the message
+    (a question is a user message with at least one text block); messages
+    before the first question get turn 0. Only the joined text travels
+    through the shuffle, not the block lists.
     """
     is_q = ((F.col("kind") == "user") & _has_text_block()).cast("long")
-    base = messages.select("session_id", "seq", "message_id", "kind", "blocks", is_q.alias("_is_q"))
+    base = (messages.filter(F.col("kind").isin("user", "assistant"))
+            .select("session_id", "seq", "message_id", "kind", is_q.alias("_is_q"),
+                    message_text().alias("_text")))
     pos = ordered_positions(base, order=[("seq", False), ("message_id", False)],
                             by=["session_id"], value="_is_q", **kw)
     return pos.withColumn("turn", F.col("_running").cast("long")).drop("_pos", "_running", "_group_n",
@@ -126,24 +130,25 @@ def numbered_turns(messages: DataFrame, **kw) -> DataFrame:
 
 
 def turn_pairs(messages: DataFrame, **kw) -> DataFrame:
-    """One ``(question, response)`` row per user question, in conversation order."""
+    """One ``(question, response)`` row per user question, in conversation order.
+
+    A single aggregation per turn takes the question row's text and gathers
+    the turn's assistant texts; no join is needed.
+    """
     turns = numbered_turns(messages, **kw)
-    questions = (turns.filter(F.col("_is_q") == 1)
-                 .select("session_id", "turn", message_text().alias("question")))
-    replies = (turns.filter((F.col("kind") == "assistant") & (F.col("turn") > 0))
-               .groupBy("session_id", "turn")
-               .agg(F.collect_list(F.struct(F.col("seq").alias("s"), F.col("message_id").alias("m"),
-                                            message_text().alias("t"))).alias("_texts")))
-    return (questions.join(replies, on=["session_id", "turn"], how="left")
-            .select("session_id", "turn", "question",
-                    F.coalesce(_joined_in_order(F.col("_texts")), F.lit("")).alias("response")))
+    kept = turns.filter((F.col("turn") > 0) & ((F.col("_is_q") == 1) | (F.col("kind") == "assistant")))
+    is_asst = F.col("kind") == "assistant"
+    return (kept.groupBy("session_id", "turn")
+            .agg(F.max(F.when(F.col("_is_q") == 1, F.col("_text"))).alias("question"),
+                 F.collect_list(F.when(is_asst, F.struct(F.col("seq").alias("s"), F.col("message_id").alias("m"),
+                                                          F.col("_text").alias("t")))).alias("_texts"))
+            .select("session_id", "turn", "question", _joined_in_order(F.col("_texts")).alias("response")))
 
 
 def session_questions(messages: DataFrame, **kw) -> DataFrame:
     """The questions of each session with their 1-based turn, for replaying."""
     turns = numbered_turns(messages, **kw)
-    return (turns.filter(F.col("_is_q") == 1)
-            .select("session_id", "turn", "seq", message_text().alias("question")))
+    return turns.filter(F.col("_is_q") == 1).select("session_id", "turn", "seq", F.col("_text").alias("question"))
 
 
 def first_user_prompts(messages: DataFrame) -> DataFrame:

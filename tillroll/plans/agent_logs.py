@@ -75,6 +75,33 @@ def tool_decision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return TL.tool_decision_summary(load_events(spark, data_dir), load_policy(spark, data_dir))
 
 
+def tool_call_latency(spark: SparkSession, data_dir: str, late_after_seconds: int = 300) -> DataFrame:
+    """Per tool: calls, unpaired hook events, latency and late deliveries."""
+    return TL.tool_call_latency(load_events(spark, data_dir), late_after_seconds)
+
+
+TOOL_CALL_LATENCY_SQL = """
+WITH e AS (
+  SELECT DISTINCT ON (event_id) * FROM tool_events
+  WHERE hook_event_name IN ('PreToolUse', 'PostToolUse') AND tool_use_id IS NOT NULL ORDER BY event_id),
+c AS (
+  SELECT tool_use_id,
+         coalesce(max(CASE WHEN hook_event_name = 'PreToolUse' THEN tool_name END), max(tool_name), 'unknown') AS tool,
+         min(CASE WHEN hook_event_name = 'PreToolUse' THEN epoch_us(event_time) END) AS pre,
+         min(CASE WHEN hook_event_name = 'PostToolUse' THEN epoch_us(event_time) END) AS post,
+         count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(event_time) > 300000000) AS late
+  FROM e GROUP BY tool_use_id)
+SELECT tool, count(*) AS calls,
+       count(*) FILTER (WHERE pre IS NOT NULL AND post IS NOT NULL) AS paired_calls,
+       count(*) FILTER (WHERE post IS NULL) AS pre_only,
+       count(*) FILTER (WHERE pre IS NULL) AS post_only,
+       avg(CASE WHEN pre IS NOT NULL AND post IS NOT NULL THEN (post - pre) / 1000.0 END) AS avg_latency_ms,
+       max(CASE WHEN pre IS NOT NULL AND post IS NOT NULL THEN (post - pre) / 1000.0 END) AS max_latency_ms,
+       CAST(sum(late) AS BIGINT) AS late_events
+FROM c GROUP BY tool ORDER BY tool
+"""
+
+
 def audit_log(spark: SparkSession, data_dir: str, preview: int = 100) -> DataFrame:
     """Audit records of tool use."""
     return TL.audit_log(load_events(spark, data_dir), preview)

@@ -40,3 +40,8 @@ def table_metadata_report(spark: SparkSession, data_dir: str) -> DataFrame:
     S.sales_profile(sales).show(truncate=False)
     C.customer_profile(members).show(truncate=False)
     return describe_columns(sales, "store_month_sales").unionByName(describe_columns(members, "member_profiles"))
+
+
+def upload_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per uploaded file: lines received, repeats, loaded and quarantined lines."""
+    return CSV.upload_file_summary(TableStore(spark, data_dir).read("sales_upload"))

@@ -172,3 +172,22 @@ SELECT coalesce(s.region, c.region) AS region, s.total_revenue, s.revenue_2025,
        coalesce(c.active_customers, 0) AS active_customers, coalesce(c.at_risk_customers, 0) AS at_risk_customers
 FROM s FULL OUTER JOIN c ON s.region = c.region
 """
+
+
+def store_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store-months inside each store's open period that have no sales rows."""
+    return S.store_month_gaps(load_sales(spark, data_dir), load_stores(spark, data_dir))
+
+
+STORE_MONTH_GAPS_SQL = """
+WITH w AS (SELECT min(month) AS lo, max(month) AS hi FROM store_month_sales),
+e AS (
+  SELECT d.store_id, CAST(g.m AS DATE) AS month
+  FROM store_directory d, w,
+       generate_series(greatest(w.lo, coalesce(CAST(date_trunc('month', d.opened_date) AS DATE), w.lo)),
+                       w.hi, INTERVAL 1 MONTH) g(m)
+  WHERE d.store_id IS NOT NULL)
+SELECT store_id, month FROM e
+WHERE NOT EXISTS (SELECT 1 FROM store_month_sales s WHERE s.store_id = e.store_id AND s.month = e.month)
+ORDER BY store_id, month
+"""

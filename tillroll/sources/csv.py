@@ -104,3 +104,17 @@ def load_sales_upload(lines: DataFrame, out_root: str, preview_rows: int = 3) ->
     print(f"loaded lines: {loaded.count()}; quarantined lines: {quarantined.count()}")
     loaded.orderBy("file_name", "line_number").show(preview_rows, truncate=False)
     return loaded
+
+
+def upload_file_summary(lines: DataFrame) -> DataFrame:
+    """Per uploaded file: lines received, distinct lines, repeats, loaded and quarantined."""
+    raw = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines_received"))
+    checked = validate_sales_lines(lines).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("distinct_lines"),
+        F.count_if(F.col("reason").isNull()).alias("loaded_lines"),
+        F.count_if(F.col("reason").isNotNull()).alias("quarantined_lines"))
+    return (raw.join(checked, on="file_name", how="inner")
+            .select("file_name", "lines_received", "distinct_lines",
+                    (F.col("lines_received") - F.col("distinct_lines")).alias("repeated_lines"),
+                    "loaded_lines", "quarantined_lines")
+            .orderBy("file_name"))
