@@ -137,3 +137,18 @@ def test_assemble_reports_counts(spark):
     assert "Seasonality Index (chart not available)" in a.html
     assert a.html.index("Monthly Revenue Trend") < a.html.index("Revenue by Category")
     assert (out["east"].charts_embedded, out["east"].charts_missing) == (0, 7)
+
+
+def test_regional_payloads_match_region_slices(spark, sf001):
+    from tillroll.plans import regional_reports
+    rows = {r.region: json.loads(r.payload) for r in regional_reports.regional_payloads(spark, sf001).collect()}
+    stores = spark.read.parquet(sf001 + "/store_directory.parquet")
+    assert set(rows) == {r.region for r in stores.select("region").distinct().collect()}
+    sales = spark.read.parquet(sf001 + "/store_month_sales.parquet").join(stores.select("store_id", "region"),
+                                                                           "store_id")
+    for region, doc in rows.items():
+        total = sales.filter(F.col("region") == region).agg(F.sum("revenue")).first()[0]
+        assert abs(doc["executive_summary"]["total_revenue"] - total) < 1e-6 * max(1.0, abs(total))
+        region_stores = {r.store_id for r in sales.filter(F.col("region") == region)
+                         .select("store_id").distinct().collect()}
+        assert {s["store_id"] for s in doc["top_stores"]} <= region_stores

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
+DEFAULT_MAX_BUCKETS = 4096
 
 
 def _zero(dtype: T.DataType) -> Column:
@@ -82,6 +83,7 @@ def ordered_positions(
     oversample: int = 32,
     seed: int = 17,
     min_rows_per_bucket: int = 2_000,
+    max_buckets: int = DEFAULT_MAX_BUCKETS,
 ) -> DataFrame:
     """Add each row's position and running sum within its report key.
 
@@ -95,7 +97,10 @@ def ordered_positions(
 
     The bucket count is the larger of ``n / rows_per_bucket`` and the
     cluster's default parallelism, the latter only while each bucket keeps
-    at least ``min_rows_per_bucket`` rows.
+    at least ``min_rows_per_bucket`` rows. It is capped at ``max_buckets``
+    so the boundary search stays a small expression (depth log2 of the
+    count); past the cap buckets grow instead, and the per-bucket window
+    spills to disk as Spark windows do.
     """
     if value is not None:
         df = df.withColumn("_value", F.col(value) if isinstance(value, str) else value)
@@ -109,6 +114,7 @@ def ordered_positions(
     n = keyed.count()
     parallel = df.sparkSession.sparkContext.defaultParallelism
     k = max(1, math.ceil(n / rows_per_bucket), min(parallel, n // max(1, min_rows_per_bucket)))
+    k = min(k, max_buckets)
     if k > 1:
         fraction = min(1.0, k * oversample / n)
         sample = (keyed.select("_sk").sample(False, fraction, seed)

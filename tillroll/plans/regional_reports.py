@@ -191,3 +191,10 @@ SELECT store_id, month FROM e
 WHERE NOT EXISTS (SELECT 1 FROM store_month_sales s WHERE s.store_id = e.store_id AND s.month = e.month)
 ORDER BY store_id, month
 """
+
+
+def regional_payloads(spark: SparkSession, data_dir: str, as_of: str = AS_OF, base_year: int = BASE_YEAR,
+                      year: int = YEAR, premium_tier: str = "Elite") -> DataFrame:
+    """One narrative payload JSON per region, for per-region executive narratives."""
+    return R.analysis_payload(sales_with_region(spark, data_dir), members_with_region(spark, data_dir),
+                              as_of, base_year, year, premium_tier, by=["region"])
