@@ -14,8 +14,8 @@ growth. :func:`ordered_positions` computes the same numbers in parallel:
    the boundaries cover the *whole* key, a value shared by a third of all
    rows is still split between buckets by the tie-break columns.
 4. Rank rows inside each bucket with a window partitioned by the bucket.
-5. Count and sum each bucket (partial aggregation), prefix-sum that small
-   table per report key, and add the offsets back with an equi-join.
+5. Count and sum each bucket on the same shuffled rows, prefix-sum that
+   small table per report key, and add the offsets back with an equi-join.
 
 The result is exact whatever the boundaries are; only the balance between
 tasks depends on the sample.
@@ -104,9 +104,15 @@ def ordered_positions(
     """
     if value is not None:
         df = df.withColumn("_value", F.col(value) if isinstance(value, str) else value)
+    # Never-NULL stand-ins for the report keys: partitioning, aggregation and
+    # the offsets join all use them, so one hash partitioning serves all three.
+    group_cols: list[str] = []
     fields: list[Column] = []
-    for b in by:
-        fields += _sort_fields(df, F.col(b), False)
+    for i, b in enumerate(by):
+        flag, val = _sort_fields(df, F.col(b), False)
+        df = df.withColumn(f"_g{i}n", flag).withColumn(f"_g{i}v", val)
+        group_cols += [f"_g{i}n", f"_g{i}v"]
+        fields += [F.col(f"_g{i}n"), F.col(f"_g{i}v")]
     for c, descending in order:
         fields += _sort_fields(df, F.col(c) if isinstance(c, str) else c, descending)
     keyed = df.withColumn("_sk", F.struct(*[f.alias(f"k{i}") for i, f in enumerate(fields)]))
@@ -131,7 +137,7 @@ def ordered_positions(
     else:
         keyed = keyed.withColumn("_bucket", F.lit(0))
 
-    local_w = Window.partitionBy("_bucket", *by).orderBy("_sk")
+    local_w = Window.partitionBy("_bucket", *group_cols).orderBy("_sk")
     local = keyed.withColumn("_local_pos", F.row_number().over(local_w))
     aggs = [F.count(F.lit(1)).alias("_bn")]
     if value is not None:
@@ -139,33 +145,25 @@ def ordered_positions(
         local = local.withColumn("_local_sum", F.sum("_value").over(running_w))
         aggs.append(F.sum("_value").alias("_bs"))
 
-    stats = keyed.groupBy("_bucket", *by).agg(*aggs)
-    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*by)
+    # Counted from the window's input partitioning, so the shuffle is reused, not repeated.
+    stats = local.groupBy("_bucket", *group_cols).agg(*aggs)
+    before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group_cols)
     off_cols = [F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off_n"),
                 F.sum("_bn").over(whole).alias("_group_n")]
     if value is not None:
         off_cols += [F.sum("_bs").over(before).alias("_off_s"),
                      F.sum("_bs").over(whole).alias("_group_total")]
-    offsets = stats.select("_bucket", *[F.col(b).alias(f"_o_{b}") for b in by], *off_cols)
+    offsets = stats.select("_bucket", *group_cols, *off_cols)
 
-    right = offsets.withColumnRenamed("_bucket", "_o_bucket")
-    joined = local.join(right, on=_join_cond(local, right, by), how="inner")
+    joined = local.join(offsets, on=["_bucket", *group_cols], how="inner")
     out = joined.withColumn("_pos", (F.col("_off_n") + F.col("_local_pos")).cast("long"))
     if value is not None:
         out = out.withColumn(
             "_running",
             F.when(F.col("_off_s").isNull() & F.col("_local_sum").isNull(), F.lit(None))
             .otherwise(F.coalesce(F.col("_off_s"), F.lit(0.0)) + F.coalesce(F.col("_local_sum"), F.lit(0.0))))
-    drop = ["_sk", "_bucket", "_o_bucket", "_local_pos", "_off_n", "_bn"] + [f"_o_{b}" for b in by]
+    drop = ["_sk", "_bucket", "_local_pos", "_off_n", "_bn", *group_cols]
     if value is not None:
         drop += ["_local_sum", "_off_s", "_value"]
     return out.drop(*[c for c in drop if c in out.columns])
-
-
-def _join_cond(left: DataFrame, right: DataFrame, by: Sequence[str]) -> Column:
-    cond = left["_bucket"] == right["_o_bucket"]
-    for b in by:
-        cond = cond & left[b].eqNullSafe(right[f"_o_{b}"])
-    return cond
-
