@@ -40,6 +40,17 @@ def distinct_events(events: DataFrame, hooks: Sequence[str] | None = None) -> Da
     return out.dropDuplicates(["event_id"])
 
 
+def _one_per_event(rows: DataFrame) -> DataFrame:
+    """Keep one row per ``event_id`` of already-projected rows.
+
+    Copies of an event are identical, so their projections are too; the
+    operators project first and de-duplicate the narrow result, so the
+    shuffle carries the output columns rather than whole events with their
+    tool results.
+    """
+    return rows.dropDuplicates(["event_id"])
+
+
 def screen_expr(command: Column, patterns: Sequence[str] = tuple(BLOCKED_PATTERNS)) -> tuple[Column, Column]:
     """``(decision, reason)`` for a command: block on the first listed pattern found."""
     reason = None
@@ -59,11 +70,12 @@ def shell_command(tool_name: str = "tool_name", tool_input: str = "tool_input")
 def screen_commands(events: DataFrame, patterns: Sequence[str] = tuple(BLOCKED_PATTERNS),
                     deduplicate: bool = True) -> DataFrame:
     """Screen shell commands of pre-use events against dangerous substrings."""
-    pre = distinct_events(events, [PRE]) if deduplicate else events.filter(F.col("hook_event_name") == PRE)
+    pre = events.filter(F.col("hook_event_name") == PRE)
     cmd = pre.withColumn("command", shell_command())
     decision, reason = screen_expr(F.col("command"), patterns)
-    return cmd.select("event_id", "session_id", "seq", "tool_name", "command",
-                      decision.alias("decision"), reason.alias("reason"))
+    out = cmd.select("event_id", "session_id", "seq", "tool_name", "command",
+                     decision.alias("decision"), reason.alias("reason"))
+    return _one_per_event(out) if deduplicate else out
 
 
 def _policy_side(policy: DataFrame) -> DataFrame:
@@ -98,9 +110,9 @@ def risk_decision_columns(events: DataFrame, policy: DataFrame) -> DataFrame:
 
 def tool_risk_decisions(events: DataFrame, policy: DataFrame) -> DataFrame:
     """Decide each permission request by tool risk and the recorded user answer."""
-    pre = distinct_events(events, [PRE])
-    return risk_decision_columns(pre, policy).select(
-        "event_id", "tool", "risk", "decision", "reason", "delete_flag")
+    pre = events.filter(F.col("hook_event_name") == PRE)
+    return _one_per_event(risk_decision_columns(pre, policy).select(
+        "event_id", "tool", "risk", "decision", "reason", "delete_flag"))
 
 
 def tool_decision_summary(events: DataFrame, policy: DataFrame) -> DataFrame:
@@ -127,9 +139,9 @@ def audit_columns(events: DataFrame, preview: int = 100) -> DataFrame:
 
 def audit_log(events: DataFrame, preview: int = 100) -> DataFrame:
     """Audit records: inputs of pre-use events and shortened results of post-use events."""
-    ev = distinct_events(events, [PRE, POST])
-    return audit_columns(ev, preview).select(
-        "event_id", "session_id", "seq", "event", "tool", "input", "result_preview")
+    ev = events.filter(F.col("hook_event_name").isin(PRE, POST))
+    return _one_per_event(audit_columns(ev, preview).select(
+        "event_id", "session_id", "seq", "event", "tool", "input", "result_preview"))
 
 
 def tool_audit(events: DataFrame, policy: DataFrame, preview: int = 100,
@@ -162,9 +174,11 @@ def tool_call_latency(events: DataFrame, late_after_seconds: int = 300) -> DataF
     late when it was received more than ``late_after_seconds`` after it
     happened.
     """
-    ev = distinct_events(events, [PRE, POST]).filter(F.col("tool_use_id").isNotNull())
     is_pre = F.col("hook_event_name") == PRE
     lag = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("event_time"))
+    ev = _one_per_event(events.filter(F.col("hook_event_name").isin(PRE, POST) & F.col("tool_use_id").isNotNull())
+                        .select("event_id", "tool_use_id", "hook_event_name", "tool_name", "event_time",
+                                "received_at"))
     calls = ev.groupBy("tool_use_id").agg(
         F.coalesce(F.max(F.when(is_pre, F.col("tool_name"))), F.max("tool_name"), F.lit("unknown")).alias("tool"),
         F.min(F.when(is_pre, F.unix_micros(F.col("event_time")))).alias("_pre"),
