@@ -9,6 +9,7 @@ computed once, then read back.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -246,7 +247,7 @@ def record_insights(spark: SparkSession, sales: DataFrame, cust: DataFrame, hist
         payloads = payloads.withColumn("report_key", F.col(by[0]).cast("string"))
     prompts = R.build_prompts(payloads.select("report_key", "payload"))
     store = TableStore(spark, history_root)
-    run_name = "insight_run_" + run_ts.strftime("%Y%m%dT%H%M%S")
+    run_name = "insight_run_" + run_ts.strftime("%Y%m%dT%H%M%S") + "_" + uuid.uuid4().hex[:8]
     replies = I.generate_text(prompts.withColumnRenamed("report_key", "request_id"),
                               client_factory, model, system_prompt)
     store.save(replies, run_name)
@@ -282,7 +283,8 @@ def render_reports(spark: SparkSession, sales: DataFrame, cust: DataFrame, histo
 
     Keys are those found in the chart assets or the narrative history. The
     HTML of each key is written as one text file under
-    ``<out_root>/html/report_key=<key>/``.
+    ``<out_root>/html/report_key=<key>/``. ``out_root`` should be a new
+    folder: existing reports there are an error, never replaced.
     """
     run_ts = run_ts or R.run_timestamp()
     summary = R.exec_summary(sales, cust, as_of, base_year, year, premium_tier, run_ts=run_ts)
@@ -296,7 +298,7 @@ def render_reports(spark: SparkSession, sales: DataFrame, cust: DataFrame, histo
     store.save(reports, "executive_reports")
     written = store.read("executive_reports")
     (written.select("report_key", "html").repartition("report_key")
-     .write.mode("overwrite").partitionBy("report_key").text(f"{out_root}/html"))
+     .write.partitionBy("report_key").text(f"{out_root}/html"))
     return written
 
 

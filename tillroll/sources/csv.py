@@ -12,13 +12,14 @@ SALES_SCHEMA = ("store_id bigint, month date, category string, revenue double, "
 SALES_COLUMNS = ["store_id", "month", "category", "revenue", "transaction_count", "units_sold"]
 
 
-def export_csv(df: DataFrame, path: str) -> str:
+def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write ``df`` as headed CSV part files in the folder ``path``.
 
     Dates are ``yyyy-MM-dd``; NULL is an empty field; doubles are written in
-    Java's shortest round-trip form so they read back to the same value.
+    Java's shortest round-trip form so they read back to the same value. An
+    existing folder is an error unless ``mode`` says otherwise.
     """
-    (df.write.mode("overwrite")
+    (df.write.mode(mode)
        .option("header", True)
        .option("dateFormat", "yyyy-MM-dd")
        .option("nullValue", "")

@@ -41,11 +41,13 @@ class TableStore:
         except AnalysisException:
             return False
 
-    def save(self, df: DataFrame, name: str, mode: str = "overwrite",
+    def save(self, df: DataFrame, name: str, mode: str = "errorifexists",
              partition_by: Sequence[str] = ()) -> str:
         """Write ``df`` as table ``name``.
 
-        ``overwrite`` replaces data and schema; ``append`` adds rows. The
+        By default an existing table is an error, never silently replaced.
+        ``overwrite`` replaces data and schema (jobs whose purpose is to
+        republish a table ask for it explicitly); ``append`` adds rows. The
         namespace folder is created on first write. Spark's commit protocol
         makes a retried task leave no second copy of its rows.
         """
@@ -61,7 +63,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return TableStore(spark, root).read(name)
 
 
-def save_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") -> str:
+def save_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists") -> str:
     return TableStore(df.sparkSession, root).save(df, name, mode)
 
 
