@@ -71,3 +71,20 @@ def test_same_result_for_any_partitioning(spark):
     pb = ordered_positions(b, [("spend", True), ("cid", False)], rows_per_bucket=20).select("cid", "_pos")
     assert sorted(pa.collect()) == sorted(pb.collect())
     assert pa.agg(F.countDistinct("_pos")).first()[0] == 300
+
+
+def test_hot_key_is_spread_over_buckets(spark):
+    n, hot = 60_000, 20_000
+    df = spark.range(n).select(
+        F.when(F.col("id") < hot, F.lit("hot")).otherwise(F.concat(F.lit("s"), (F.col("id") % 997).cast("string")))
+        .alias("session"),
+        (F.col("id") * 7 % 100_003).alias("seq"),
+        F.lit(1).alias("one"))
+    out = ordered_positions(df, [("seq", False)], by=["session"], value="one", rows_per_bucket=5_000,
+                            keep_bucket=True).cache()
+    sizes = [r["count"] for r in out.groupBy("_bucket", "session").count().collect()]
+    assert max(sizes) <= 2 * 5_000
+    hot_rows = out.filter(F.col("session") == "hot")
+    assert hot_rows.select("_bucket").distinct().count() >= 3
+    assert hot_rows.agg(F.max("_pos"), F.max("_running"), F.countDistinct("_pos")).first() == (hot, hot, hot)
+    out.unpersist()

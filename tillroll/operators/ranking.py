@@ -84,6 +84,7 @@ def ordered_positions(
     seed: int = 17,
     min_rows_per_bucket: int = 2_000,
     max_buckets: int = DEFAULT_MAX_BUCKETS,
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Add each row's position and running sum within its report key.
 
@@ -100,7 +101,8 @@ def ordered_positions(
     at least ``min_rows_per_bucket`` rows. It is capped at ``max_buckets``
     so the boundary search stays a small expression (depth log2 of the
     count); past the cap buckets grow instead, and the per-bucket window
-    spills to disk as Spark windows do.
+    spills to disk as Spark windows do. ``keep_bucket`` keeps the bucket
+    number as ``_bucket`` for inspecting how rows were spread.
     """
     if value is not None:
         df = df.withColumn("_value", F.col(value) if isinstance(value, str) else value)
@@ -163,7 +165,7 @@ def ordered_positions(
             "_running",
             F.when(F.col("_off_s").isNull() & F.col("_local_sum").isNull(), F.lit(None))
             .otherwise(F.coalesce(F.col("_off_s"), F.lit(0.0)) + F.coalesce(F.col("_local_sum"), F.lit(0.0))))
-    drop = ["_sk", "_bucket", "_local_pos", "_off_n", "_bn", *group_cols]
+    drop = ["_sk", "_local_pos", "_off_n", "_bn", *group_cols] + ([] if keep_bucket else ["_bucket"])
     if value is not None:
         drop += ["_local_sum", "_off_s", "_value"]
     return out.drop(*[c for c in drop if c in out.columns])
