@@ -88,3 +88,25 @@ def test_tool_call_latency(spark):
         2, 1, 0, 1, 1500.0, 1500.0, 1)
     r = out["Read"]
     assert (r.calls, r.paired_calls, r.pre_only, r.post_only, r.avg_latency_ms) == (1, 0, 1, 0, None)
+
+
+def test_session_tool_latency_percentiles(spark):
+    import math
+    t0 = dt.datetime(2025, 6, 1)
+    latencies = [5, 1, 9, 3, 7, 2, 8, 4, 6, 10, 30]  # made-up millisecond gaps
+    rows = []
+    for i, ms in enumerate(latencies):
+        rows.append((2 * i, "s1", 2 * i, "PreToolUse", "Bash", f"u{i}", None, None, None, t0, t0))
+        post = t0 + dt.timedelta(milliseconds=ms)
+        rows.append((2 * i + 1, "s1", 2 * i + 1, "PostToolUse", "Bash", f"u{i}", None, "ok", None, post, post))
+    rows.append((100, "s2", 1, "PreToolUse", "Read", "v1", None, None, None, t0, t0))
+    out = {(r.session_id, r.tool): r for r in T.session_tool_latency(_events(spark, rows)).collect()}
+    s1 = out[("s1", "Bash")]
+    ordered = sorted(latencies)
+
+    def nearest_rank(p):
+        return float(ordered[max(0, math.ceil(p * len(ordered)) - 1)])
+    assert (s1.calls, s1.paired_calls, s1.max_latency_ms) == (11, 11, 30.0)
+    assert (s1.p50_latency_ms, s1.p95_latency_ms) == (nearest_rank(0.5), nearest_rank(0.95))
+    s2 = out[("s2", "Read")]
+    assert (s2.calls, s2.paired_calls, s2.p50_latency_ms) == (1, 0, None)

@@ -174,24 +174,52 @@ def tool_call_latency(events: DataFrame, late_after_seconds: int = 300) -> DataF
     late when it was received more than ``late_after_seconds`` after it
     happened.
     """
+    calls = _calls(events, late_after_seconds)
+    paired = F.col("_pre").isNotNull() & F.col("_post").isNotNull()
+    latency = F.when(paired, (F.col("_post") - F.col("_pre")) / 1000.0)
+    return (calls.groupBy("tool").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_if(paired).alias("paired_calls"),
+        F.count_if(F.col("_post").isNull()).alias("pre_only"),
+        F.count_if(F.col("_pre").isNull()).alias("post_only"),
+        F.avg(latency).alias("avg_latency_ms"),
+        F.max(latency).alias("max_latency_ms"),
+        F.sum("_late").alias("late_events"))
+        .orderBy("tool"))
+
+
+def _calls(events: DataFrame, late_after_seconds: int) -> DataFrame:
+    """One row per tool call (``tool_use_id``): tool, session, pre and post times, late events."""
     is_pre = F.col("hook_event_name") == PRE
     lag = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("event_time"))
     ev = _one_per_event(events.filter(F.col("hook_event_name").isin(PRE, POST) & F.col("tool_use_id").isNotNull())
-                        .select("event_id", "tool_use_id", "hook_event_name", "tool_name", "event_time",
-                                "received_at"))
-    calls = ev.groupBy("tool_use_id").agg(
+                        .select("event_id", "session_id", "tool_use_id", "hook_event_name", "tool_name",
+                                "event_time", "received_at"))
+    return ev.groupBy("tool_use_id").agg(
         F.coalesce(F.max(F.when(is_pre, F.col("tool_name"))), F.max("tool_name"), F.lit("unknown")).alias("tool"),
+        F.coalesce(F.max(F.when(is_pre, F.col("session_id"))), F.max("session_id")).alias("session_id"),
         F.min(F.when(is_pre, F.unix_micros(F.col("event_time")))).alias("_pre"),
         F.min(F.when(~is_pre, F.unix_micros(F.col("event_time")))).alias("_post"),
         F.count_if(lag > late_after_seconds * 1_000_000).alias("_late"))
+
+
+def session_tool_latency(events: DataFrame, late_after_seconds: int = 300,
+                         accuracy: int = 10_000) -> DataFrame:
+    """Per session and tool: calls, paired calls, median, 95th percentile and maximum latency.
+
+    Percentiles come from ``percentile_approx``, whose per-group sketch has a
+    bounded size and merges across partial aggregates, so a session holding
+    a large share of all events is still summarised without gathering its
+    latencies in one place; with fewer values than ``accuracy`` it is exact.
+    """
+    calls = _calls(events, late_after_seconds)
     paired = F.col("_pre").isNotNull() & F.col("_post").isNotNull()
     latency = F.when(paired, (F.col("_post") - F.col("_pre")) / 1000.0)
-    return (calls.groupBy("tool").agg(
+    return (calls.groupBy("session_id", "tool").agg(
         F.count(F.lit(1)).alias("calls"),
         F.count_if(paired).alias("paired_calls"),
-        F.count_if(F.col("_post").isNull()).alias("pre_only"),
-        F.count_if(F.col("_pre").isNull()).alias("post_only"),
-        F.avg(latency).alias("avg_latency_ms"),
+        F.percentile_approx(latency, 0.5, accuracy).alias("p50_latency_ms"),
+        F.percentile_approx(latency, 0.95, accuracy).alias("p95_latency_ms"),
         F.max(latency).alias("max_latency_ms"),
         F.sum("_late").alias("late_events"))
-        .orderBy("tool"))
+        .orderBy("session_id", "tool"))

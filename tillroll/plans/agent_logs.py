@@ -102,6 +102,11 @@ FROM c GROUP BY tool ORDER BY tool
 """
 
 
+def session_tool_latency(spark: SparkSession, data_dir: str, late_after_seconds: int = 300) -> DataFrame:
+    """Per session and tool: calls, paired calls and latency percentiles."""
+    return TL.session_tool_latency(load_events(spark, data_dir), late_after_seconds)
+
+
 def audit_log(spark: SparkSession, data_dir: str, preview: int = 100) -> DataFrame:
     """Audit records of tool use."""
     return TL.audit_log(load_events(spark, data_dir), preview)
