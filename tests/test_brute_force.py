@@ -5,7 +5,6 @@ import base64
 import datetime as dt
 import re
 
-import pandas as pd
 import pytest
 
 from tillroll.operators import reporting as R

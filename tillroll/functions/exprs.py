@@ -64,7 +64,3 @@ def total_over(col: Column | str, by: Sequence[str] = ()) -> Column:
 def days_idle(as_of, last_visit: str = "last_visit_date") -> Column:
     """Days from ``last_visit`` to ``as_of``; negative for a future visit."""
     return F.datediff(as_date(as_of), F.col(last_visit))
-
-
-def first_of_month(col: Column) -> Column:
-    return F.trunc(col, "month")

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.exprs import days_idle, pct, to_py_date
+from tillroll.functions.exprs import days_idle, pct
 from tillroll.operators import customers as C
 from tillroll.operators import sales as S
 
@@ -379,9 +379,5 @@ def assemble_reports(cards: DataFrame, insights: DataFrame, commentary: DataFram
             .select("report_key", doc.alias("html"), "charts_embedded", "charts_missing", "comments"))
 
 
-def report_date_text(as_of) -> str:
-    return to_py_date(as_of).isoformat()
-
-
 def run_timestamp() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
