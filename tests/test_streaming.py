@@ -32,3 +32,25 @@ def test_stream_equals_batch_and_restarts_cleanly(spark, odd_dir, scratch):
     got = sorted(tuple(r) for r in out.select(*cols).collect())
     want = sorted(tuple(r) for r in batch.select(*cols).collect())
     assert len(got) == len(want) and got == want
+
+
+def test_bounded_dedup_horizon_drops_copies_and_keeps_late_events(spark, scratch):
+    import datetime as dt
+    t0 = dt.datetime(2025, 6, 1)
+    schema = ("event_id bigint, session_id string, seq bigint, hook_event_name string, tool_name string, "
+              "tool_use_id string, tool_input string, tool_result string, user_response string, "
+              "event_time timestamp, received_at timestamp")
+    policy = spark.createDataFrame([("Bash", "low")], "tool_name string, risk string")
+
+    def ev(i, received, happened=None):  # made-up hook events
+        return (i, "s", i, "PreToolUse", "Bash", f"u{i}", '{"command": "ls"}', None, None,
+                happened or received, received)
+    landing, sink, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ck"))
+    spark.createDataFrame([ev(1, t0), ev(2, t0 + dt.timedelta(minutes=1))], schema).write.parquet(landing + "/batch=a")
+    run_tool_audit(spark, landing, policy, sink, ckpt, dedup_horizon="1 hour")
+    # a copy of event 2 within the horizon, and an event that happened days before it arrived
+    spark.createDataFrame([ev(2, t0 + dt.timedelta(minutes=1)),
+                           ev(3, t0 + dt.timedelta(minutes=5), t0 - dt.timedelta(days=3))], schema) \
+        .write.parquet(landing + "/batch=b")
+    out = run_tool_audit(spark, landing, policy, sink, ckpt, dedup_horizon="1 hour")
+    assert sorted(r.event_id for r in out.collect()) == [1, 2, 3]

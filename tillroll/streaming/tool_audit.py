@@ -45,6 +45,9 @@ def start_tool_audit(spark: SparkSession, source: str, policy: DataFrame, sink:
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the audit stream from Parquet event files under ``source``.
 
+    Files land directly in ``source`` or in ``key=value`` sub-folders (one
+    per delivery, for example ``delivery=2025-06-01``).
+
     ``available_now`` processes everything present and stops (a scheduled
     incremental run); otherwise the query keeps running on new files.
     """
