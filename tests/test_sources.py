@@ -90,3 +90,14 @@ def test_upload_file_summary(spark):
                                          "units_sold string")
     out = {r.file_name: tuple(r)[1:] for r in CSV.upload_file_summary(lines).collect()}
     assert out == {"f1": (10, 9, 1, 3, 6), "f2": (1, 1, 0, 0, 1)}
+
+
+def test_csv_round_trip_keeps_awkward_values(spark, scratch):
+    rows = [  # made-up rows with text and numbers that CSV handles badly by default
+        (1, dt.date(2025, 1, 1), "", 1.0, 1, 1), (2, dt.date(2025, 1, 1), None, -0.0, None, 2),
+        (3, dt.date(2025, 1, 1), "a,b", 1e-320, 3, 3), (4, dt.date(2025, 1, 1), 'say "hi"', 1.7976931348623157e308, 4, 4),
+        (5, dt.date(2025, 1, 1), "line\nbreak", 0.1 + 0.2, 5, 5), (6, dt.date(2025, 1, 1), "back\\slash", None, 6, 6),
+        (7, None, " padded ", float("nan"), 7, None)]
+    df = spark.createDataFrame(rows, CSV.SALES_SCHEMA)
+    back = CSV.export_sales_csv(df, os.path.join(scratch, "awkward"))
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))

@@ -15,25 +15,46 @@ SALES_COLUMNS = ["store_id", "month", "category", "revenue", "transaction_count"
 def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write ``df`` as headed CSV part files in the folder ``path``.
 
-    Dates are ``yyyy-MM-dd``; NULL is an empty field; doubles are written in
-    Java's shortest round-trip form so they read back to the same value. An
-    existing folder is an error unless ``mode`` says otherwise.
+    Dates are ``yyyy-MM-dd``; NULL is an empty field and an empty string a
+    quoted ``""``; doubles are written in Java's shortest round-trip form so
+    they read back to the same value; text keeps its surrounding spaces and
+    may hold quotes, commas and line breaks. An existing folder is an error
+    unless ``mode`` says otherwise.
     """
     (df.write.mode(mode)
        .option("header", True)
        .option("dateFormat", "yyyy-MM-dd")
        .option("nullValue", "")
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
        .csv(path))
     return path
 
 
+# Stands in for a quoted empty field while reading, so it is not taken for NULL.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_typed_csv(spark: SparkSession, path: str, schema: str = SALES_SCHEMA) -> DataFrame:
-    """Read headed CSV files with declared column types; empty fields are NULL."""
-    return (spark.read.option("header", True)
-            .option("dateFormat", "yyyy-MM-dd")
-            .option("mode", "FAILFAST")
-            .schema(schema)
-            .csv(path))
+    """Read headed CSV files with declared column types.
+
+    An empty field is NULL and a quoted ``""`` is the empty string. Quoted
+    fields may span lines, so each file is parsed as a whole; the writer
+    produces one file per partition, which keeps reads parallel.
+    """
+    raw = (spark.read.option("header", True)
+           .option("dateFormat", "yyyy-MM-dd")
+           .option("multiLine", True)
+           .option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False)
+           .option("emptyValue", _EMPTY_MARK)
+           .option("mode", "FAILFAST")
+           .schema(schema)
+           .csv(path))
+    return raw.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType.simpleString() == "string" else F.col(f.name)
+        for f in raw.schema.fields])
 
 
 def export_sales_csv(sales: DataFrame, path: str) -> DataFrame:
