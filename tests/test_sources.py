@@ -101,3 +101,18 @@ def test_csv_round_trip_keeps_awkward_values(spark, scratch):
     df = spark.createDataFrame(rows, CSV.SALES_SCHEMA)
     back = CSV.export_sales_csv(df, os.path.join(scratch, "awkward"))
     assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+
+
+def test_table_details(spark, sf001, scratch):
+    from tillroll.sources.tables import table_details
+    store = TableStore(spark, scratch)
+    store.save(spark.range(1000).repartition(3), "numbers")
+    out = {r.table_name: r for r in table_details(spark, scratch, ["numbers", "absent"]).collect()}
+    assert set(out) == {"numbers"}
+    r = out["numbers"]
+    files = [f for f in os.listdir(os.path.join(scratch, "numbers.parquet")) if f.endswith(".parquet")]
+    assert (r.files, r.row_count, r.columns) == (len(files), 1000, 1)
+    assert r.bytes == sum(os.path.getsize(os.path.join(scratch, "numbers.parquet", f)) for f in files)
+    sales = {r.table_name: r for r in table_details(spark, sf001, ["store_month_sales"]).collect()}
+    assert sales["store_month_sales"].files == 1
+    assert sales["store_month_sales"].bytes == os.path.getsize(os.path.join(sf001, "store_month_sales.parquet"))

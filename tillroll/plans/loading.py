@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import customers as C
 from tillroll.operators import sales as S
 from tillroll.sources import csv as CSV
-from tillroll.sources.tables import TableStore, describe_columns, table_counts as _table_counts, work_folder
+from tillroll.sources.tables import TableStore, describe_columns, table_details as _table_details, work_folder
+from tillroll.sources.tables import table_counts as _table_counts
 
 
 def export_sales_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -45,3 +46,11 @@ def table_metadata_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per uploaded file: lines received, repeats, loaded and quarantined lines."""
     return CSV.upload_file_summary(TableStore(spark, data_dir).read("sales_upload"))
+
+
+def table_details(spark: SparkSession, data_dir: str,
+                  names: Sequence[str] = ("store_month_sales", "member_profiles", "store_directory",
+                                          "sales_upload", "insight_history", "chart_assets", "report_markdown",
+                                          "chat_messages", "tool_events", "tool_policy")) -> DataFrame:
+    """Location, file count, bytes, rows and column count of each named table."""
+    return _table_details(spark, data_dir, names)

@@ -95,6 +95,36 @@ def describe_columns(df: DataFrame, table_name: str) -> DataFrame:
         rows, "table_name string, ordinal int, column_name string, data_type string")
 
 
+def table_details(spark: SparkSession, root: str, names: Iterable[str]) -> DataFrame:
+    """Storage details of the named tables that exist.
+
+    One row per table: ``table_name``, ``location``, ``files`` and
+    ``bytes`` of its Parquet data, ``row_count`` and ``columns``. File sizes
+    come from the binary file source with only the ``length`` column
+    selected, so no file content is read; rows come from Parquet metadata
+    through a plain count.
+    """
+    store = TableStore(spark, root)
+    parts = []
+    for n in names:
+        if not store.exists(n):
+            continue
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                 .option("pathGlobFilter", "*.parquet").load(store.path(n))
+                 .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")))
+        rows = store.read(n).agg(F.count(F.lit(1)).alias("row_count"))
+        parts.append(files.crossJoin(rows).select(
+            F.lit(n).alias("table_name"), F.lit(store.path(n)).alias("location"), "files", "bytes",
+            "row_count", F.lit(len(store.read(n).columns)).alias("columns")))
+    if not parts:
+        return spark.createDataFrame(
+            [], "table_name string, location string, files bigint, bytes bigint, row_count bigint, columns int")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def preview(df: DataFrame, n: int = 3, columns: Sequence[str] | None = None,
             order_by: Sequence[str] | None = None) -> DataFrame:
     """The first ``n`` rows of chosen columns, in a repeatable order when given."""
