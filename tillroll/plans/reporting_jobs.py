@@ -293,7 +293,8 @@ def render_reports(spark: SparkSession, sales: DataFrame, cust: DataFrame, histo
     newest_runs = latest.filter(F.col("run_id").isNotNull()).select("run_id", "report_key", "insights")
     commentary = R.extract_commentary(newest_runs)
     reports = R.assemble_reports(cards, latest.select("report_key", "run_id", "insights"), commentary,
-                                 assets.select("asset_path", "content"))
+                                 assets.select("asset_path", "content",
+                                               *(["mime"] if "mime" in assets.columns else [])))
     store = TableStore(spark, out_root)
     store.save(reports, "executive_reports")
     written = store.read("executive_reports")
@@ -319,10 +320,11 @@ def full_reporting_run(spark: SparkSession, data_dir: str, client_factory: Calla
 
     Steps, in order: generate the base tables for the stores of
     ``store_directory``; publish the eight summaries; record the narrative
-    with the caller's model; write the chart data; render the HTML reports
-    from the narrative history (the given ``insight_history`` plus this
-    run's rows). Charts are delivered as data, not drawn, so rendered
-    reports show each chart's placeholder.
+    with the caller's model; write the chart data and draw the report
+    charts as SVG from it; render the HTML reports from the narrative
+    history (the given ``insight_history`` plus this run's rows). Reports
+    of the company-wide key embed the drawn charts; other keys show
+    placeholders.
     """
     from tillroll.plans.generation_jobs import build_tables, load_store_directory
     out = out_dir or work_folder(spark, "reporting-run")
@@ -337,16 +339,17 @@ def full_reporting_run(spark: SparkSession, data_dir: str, client_factory: Calla
     record_insights(spark, sales, cust, f"{out}/insights", client_factory, model, as_of, base_year, year,
                     premium_tier, run_ts=run_ts)
     steps.append((3, "narrate", f"{out}/insights", ["ai_executive_insights"]))
-    TableStore(spark, f"{out}/charts").save(chart_data(sales, cust, as_of, base_year, year), "chart_series")
-    steps.append((4, "charts", f"{out}/charts", ["chart_series"]))
+    charts = TableStore(spark, f"{out}/charts")
+    charts.save(chart_data(sales, cust, as_of, base_year, year), "chart_series")
+    charts.save(R.chart_images(charts.read("chart_series")), "chart_images")
+    steps.append((4, "charts", f"{out}/charts", ["chart_series", "chart_images"]))
     new_rows = TableStore(spark, f"{out}/insights").read("ai_executive_insights")
     given = TableStore(spark, data_dir).read("insight_history")
     history = given.select("run_id", "report_key", "insights", "model_used", "generated_at").unionByName(
         new_rows.select(F.abs(F.xxhash64("report_key", "generated_at")).alias("run_id"), "report_key", "insights",
                         "model_used", "generated_at"))
-    no_assets = spark.createDataFrame([], "asset_path string, report_key string, content binary")
-    render_reports(spark, sales, cust, history, no_assets, f"{out}/reports", as_of, base_year, year,
-                   premium_tier, run_ts)
+    render_reports(spark, sales, cust, history, charts.read("chart_images"), f"{out}/reports", as_of, base_year,
+                   year, premium_tier, run_ts)
     steps.append((5, "report", f"{out}/reports", ["executive_reports"]))
     parts = [table_counts(spark, root, names).select(F.lit(i).alias("step"), F.lit(name).alias("step_name"),
                                                      "table_name", "row_count")
