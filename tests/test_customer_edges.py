@@ -77,3 +77,15 @@ def test_top_customers_ties_and_nulls(spark):
     rows = [_member(3, spend=10.0), _member(1, spend=10.0), _member(2, spend=None), _member(4, spend=20.0)]
     out = [r.customer_id for r in C.top_customers(_cust(spark, rows), k=4).collect()]
     assert out == ["C0004", "C0001", "C0003", "C0002"]
+
+
+def test_empty_customer_table(spark):
+    empty = _cust(spark, [])
+    assert C.pareto_curve(empty).count() == 0
+    assert C.pareto_points(empty).count() == 0
+    assert C.revenue_concentration(empty).count() == 0
+    assert C.tier_summary(empty).count() == 0
+    assert C.activity_status(empty, AS_OF).count() == 0
+    assert C.high_value_at_risk(empty, AS_OF).count() == 0
+    row = C.customer_overview(empty).first()
+    assert row.total_customers == 0 and row.avg_lifetime_spend is None

@@ -95,3 +95,10 @@ def test_message_type_counts(spark):
         assert got[sid]["tool_use_blocks"] == sum(b[0] == "tool_use" for m in msgs if m[4] == "assistant"
                                                   for b in m[5])
         assert got[sid]["tool_result_blocks"] == 0
+
+
+def test_empty_message_table(spark):
+    empty = spark.createDataFrame([], SCHEMA)
+    assert TR.turn_pairs(empty).count() == 0
+    assert TR.request_digest(empty).count() == 0
+    assert TR.message_type_counts(empty).count() == 0
