@@ -72,7 +72,11 @@ def run_tool_audit(spark: SparkSession, source: str, policy: DataFrame, sink: st
 
 
 def stream_tool_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Audit the ``tool_events`` table of ``data_dir`` as a stream into a sink table."""
+    """Audit the ``tool_events`` table of ``data_dir`` as a stream into a sink table.
+
+    The table must be a folder of Parquet files (as Spark writes tables);
+    each run processes the files present and resumes from its checkpoint.
+    """
     store = TableStore(spark, data_dir)
     out = out_dir or work_folder(spark, "tool-audit")
     return run_tool_audit(spark, store.path("tool_events"), store.read("tool_policy"),
