@@ -45,6 +45,8 @@ CATEGORY_SEASONS = [
 ]
 
 REVENUE_PER_SQFT = 35.0
+# Largest months table that is broadcast to the generator; a longer one is joined without it.
+MONTHS_BROADCAST_ROWS = 100_000
 AVG_TICKET = 85.0
 GAS_TICKET = 45.0
 
@@ -165,8 +167,12 @@ def gen_monthly_sales(stores: DataFrame, months: DataFrame, seed: int = 42,
     """
     spark = stores.sparkSession
     cats = _category_table(spark)
+    month_side = months.select("month")
+    if month_side.count() <= MONTHS_BROADCAST_ROWS:
+        month_side = F.broadcast(month_side)
+    # The output is the store x month x category grid itself; both small sides are replicated.
     grid = (stores.filter(F.col(area_col).isNotNull()).select("store_id", F.col(area_col).alias("_area"))
-            .crossJoin(F.broadcast(months.select("month")))
+            .crossJoin(month_side)
             .crossJoin(F.broadcast(cats)))
     sk, mk, ck = F.col("store_id"), F.col("month").cast("string"), F.col("category")
     e = expected_revenue(F.col("_area").cast("double"), F.col("month"))

@@ -65,6 +65,7 @@ def exec_summary(sales: DataFrame, cust: DataFrame, as_of, base_year: int, year:
             "total_customers", "active_customers", "at_risk_customers") else F.col(x)
             for x in out.columns if x not in by])
     else:
+        # both sides are one-row global aggregates
         out = s.crossJoin(c)
     if with_timestamp:
         ts = F.current_timestamp() if run_ts is None else F.lit(run_ts).cast("timestamp")
@@ -345,6 +346,7 @@ def assemble_reports(cards: DataFrame, insights: DataFrame, commentary: DataFram
                                         F.lit("</div></div>"))), "").alias("_cards")))
     chart_rows = spark.createDataFrame([(i + 1, f, t) for i, (f, t, _) in enumerate(CHARTS)],
                                        "ord int, file_name string, title string")
+    # each report key gets the seven fixed chart slots
     slots = (insights.select("report_key", "run_id").crossJoin(F.broadcast(chart_rows))
              .withColumn("asset_path", F.concat(F.lit("reports/"), F.col("report_key"), F.lit("/"),
                                                 F.col("file_name"))))
@@ -379,6 +381,7 @@ def assemble_reports(cards: DataFrame, insights: DataFrame, commentary: DataFram
         F.lit('</section><section class="insights"><h2>Insights</h2><div>'), narrative,
         F.lit('</div></section><section class="charts"><h2>Charts</h2>'), F.col("_charts"),
         F.lit("</section></body></html>"))
+    # card_html is a single row shared by every report
     return (insights.join(charts, on="report_key", how="left").crossJoin(card_html)
             .select("report_key", doc.alias("html"), "charts_embedded", "charts_missing", "comments"))
 

@@ -113,7 +113,7 @@ def table_details(spark: SparkSession, root: str, names: Iterable[str]) -> DataF
                  .option("pathGlobFilter", "*.parquet").load(store.path(n))
                  .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")))
         rows = store.read(n).agg(F.count(F.lit(1)).alias("row_count"))
-        parts.append(files.crossJoin(rows).select(
+        parts.append(files.crossJoin(rows).select(  # two one-row aggregates
             F.lit(n).alias("table_name"), F.lit(store.path(n)).alias("location"), "files", "bytes",
             "row_count", F.lit(len(store.read(n).columns)).alias("columns")))
     if not parts:
