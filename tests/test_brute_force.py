@@ -120,5 +120,5 @@ def test_turn_pairs_match_pandas(spark, request, which):
             elif kind == "assistant" and turn > 0:
                 want[(sid, turn)][1] += text
     got = {(r.session_id, r.turn): (r.question, r.response)
-           for r in TR.turn_pairs(msgs, rows_per_bucket=500).collect()}
+           for r in TR.turn_pairs(msgs, partitions=7).collect()}
     assert got == {k: tuple(v) for k, v in want.items()}

@@ -46,7 +46,7 @@ def test_high_value_at_risk_bounds_are_strict(spark):
 
 def test_concentration_with_equal_spend(spark):
     df = _cust(spark, [_member(i, idle=1, spend=50.0) for i in range(100)])
-    out = C.revenue_concentration(df, rows_per_bucket=7).collect()
+    out = C.revenue_concentration(df, partitions=7).collect()
     assert [(r.segment, r.customers) for r in out] == [
         ("Top 1%", 1), ("Top 5%", 4), ("Top 10%", 5), ("Top 20%", 10), ("Bottom 80%", 80)]
     assert sum(r.pct_of_total for r in out) == 100.0
@@ -66,7 +66,7 @@ def test_pareto_points_one_past_the_cut(spark):
 
 def test_pareto_curve_ends_at_100(spark):
     rows = [_member(i, idle=1, spend=float(i % 17) * 3.5) for i in range(200)] + [_member(500, spend=None)]
-    curve = C.pareto_curve(_cust(spark, rows), rows_per_bucket=13)
+    curve = C.pareto_curve(_cust(spark, rows), partitions=7)
     last = curve.orderBy(F.col("rank").desc()).first()
     assert last.rank == 200 and abs(last.cum_spend_pct - 100.0) < 1e-9
     values = [r.cum_spend_pct for r in curve.orderBy("rank").collect()]

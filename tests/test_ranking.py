@@ -1,4 +1,4 @@
-"""The bucketed ranking equals a global window, whatever the bucket count."""
+"""The bucketed ranking equals a global window, whatever the number of partitions."""
 
 import random
 
@@ -37,13 +37,13 @@ def _brute(rows, by):
     return {r.cid: (r.pos, r.n, r.running) for r in df.itertuples()}, keys
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 37, 5])
+@pytest.mark.parametrize("partitions", [None, 1, 13, 100])
 @pytest.mark.parametrize("by", [False, True])
-def test_positions_equal_brute_force(spark, rows_per_bucket, by):
+def test_positions_equal_brute_force(spark, partitions, by):
     rows = _rows()
     df = spark.createDataFrame(rows, "cid string, region string, spend double")
     out = ordered_positions(df, [("spend", True), ("cid", False)], by=["region"] if by else [],
-                            value="spend", rows_per_bucket=rows_per_bucket)
+                            value="spend", partitions=partitions)
     want, _ = _brute(rows, by)
     got = {r.cid: (r._pos, r._group_n, r._running) for r in out.collect()}
     assert set(got) == set(want)
@@ -56,19 +56,20 @@ def test_positions_equal_brute_force(spark, rows_per_bucket, by):
             assert grun == pytest.approx(run, rel=1e-12, abs=1e-9)
 
 
-def test_no_window_without_partition(spark):
+def test_no_task_numbers_all_rows(spark):
     df = spark.createDataFrame(_rows(), "cid string, region string, spend double")
-    out = ordered_positions(df, [("spend", True), ("cid", False)], value="spend", rows_per_bucket=50)
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "SinglePartition" not in plan or "_bn" in plan
+    out = ordered_positions(df, [("spend", True), ("cid", False)], partitions=10, keep_bucket=True)
+    sizes = [r["count"] for r in out.groupBy("_bucket").count().collect()]
+    assert len(sizes) == 10
+    assert max(sizes) <= 3 * 500 / 10
 
 
 def test_same_result_for_any_partitioning(spark):
     rows = _rows(300, seed=9)
     a = spark.createDataFrame(rows, "cid string, region string, spend double").repartition(1)
     b = spark.createDataFrame(rows, "cid string, region string, spend double").repartition(13)
-    pa = ordered_positions(a, [("spend", True), ("cid", False)], rows_per_bucket=20).select("cid", "_pos")
-    pb = ordered_positions(b, [("spend", True), ("cid", False)], rows_per_bucket=20).select("cid", "_pos")
+    pa = ordered_positions(a, [("spend", True), ("cid", False)], partitions=9).select("cid", "_pos")
+    pb = ordered_positions(b, [("spend", True), ("cid", False)], partitions=9).select("cid", "_pos")
     assert sorted(pa.collect()) == sorted(pb.collect())
     assert pa.agg(F.countDistinct("_pos")).first()[0] == 300
 
@@ -80,7 +81,7 @@ def test_hot_key_is_spread_over_buckets(spark):
         .alias("session"),
         (F.col("id") * 7 % 100_003).alias("seq"),
         F.lit(1).alias("one"))
-    out = ordered_positions(df, [("seq", False)], by=["session"], value="one", rows_per_bucket=5_000,
+    out = ordered_positions(df, [("seq", False)], by=["session"], value="one", partitions=12,
                             keep_bucket=True).cache()
     sizes = [r["count"] for r in out.groupBy("_bucket", "session").count().collect()]
     assert max(sizes) <= 2 * 5_000

@@ -49,7 +49,7 @@ def _text(blocks):
 def test_turn_pairs_equal_plain_python(spark):
     rows = _conversations()
     df = spark.createDataFrame(rows, SCHEMA)
-    got = {(r.session_id, r.turn): (r.question, r.response) for r in TR.turn_pairs(df, rows_per_bucket=16).collect()}
+    got = {(r.session_id, r.turn): (r.question, r.response) for r in TR.turn_pairs(df, partitions=7).collect()}
     want = {}
     by_session = {}
     for r in sorted(rows, key=lambda r: (r[1], r[3])):

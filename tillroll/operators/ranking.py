@@ -1,77 +1,27 @@
 """Exact global positions and running sums without a single-partition window.
 
 ``row_number().over(Window.orderBy(...))`` with no ``partitionBy`` moves every
-row to one task. For customer-grain rankings (Pareto curve, revenue
-concentration, turns of a very long session) that does not survive data
-growth. :func:`ordered_positions` computes the same numbers in parallel:
-
-1. Build one ascending-comparable sort key per row (report keys first, then
-   the ordering columns, with NULLs placed last).
-2. Count rows (one small job) and choose ``k`` buckets so that each holds
-   about ``rows_per_bucket`` rows.
-3. Sample the sort keys (``k x oversample`` rows at most, sorted by Spark),
-   keep ``k - 1`` evenly spaced boundaries and pin them as literals. Because
-   the boundaries cover the *whole* key, a value shared by a third of all
-   rows is still split between buckets by the tie-break columns.
-4. Rank rows inside each bucket with a window partitioned by the bucket.
-5. Count and sum each bucket on the same shuffled rows, prefix-sum that
-   small table per report key, and add the offsets back with an equi-join.
-
-The result is exact whatever the boundaries are; only the balance between
-tasks depends on the sample.
+row to one task, and with a ``partitionBy`` a key that holds a third of the
+rows does nearly the same. :func:`ordered_positions` computes the same numbers
+in parallel:
+
+1. Range-partition the rows on the report key and the *whole* sort key, so
+   that a hot key, or a value shared by many rows, is split by its tie-break.
+   The partitions are written to the checkpoint folder once, with their
+   number: nothing later depends on sampling the boundaries again.
+2. Number and sum the rows inside each partition and report key.
+3. Count and sum each partition, add up the partitions before it (a table with
+   one row per partition and key) and join these offsets back.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-DEFAULT_ROWS_PER_BUCKET = 1_000_000
-DEFAULT_MAX_BUCKETS = 4096
-
-
-def _zero(dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.StringType):
-        return F.lit("")
-    if isinstance(dtype, T.BooleanType):
-        return F.lit(False)
-    if isinstance(dtype, T.DateType):
-        return F.lit(_dt.date(1970, 1, 1))
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.lit(_dt.datetime(1970, 1, 1)).cast(dtype)
-    return F.lit(0).cast(dtype)
-
-
-def _sort_fields(df: DataFrame, col: Column, descending: bool) -> list[Column]:
-    """Ascending, never-NULL fields that order ``col`` with NULLs last."""
-    dtype = df.select(col).schema.fields[0].dataType
-    if descending:
-        if not isinstance(dtype, T.NumericType):
-            raise TypeError(f"descending order needs a numeric column, got {dtype}")
-        value = F.coalesce(-col, _zero(dtype))
-    else:
-        value = F.coalesce(col, _zero(dtype))
-    return [col.isNull(), value]
-
 
-def _literal(row: T.Row, dtype: T.StructType) -> Column:
-    return F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
-                      for v, f in zip(row, dtype.fields)])
-
-
-def _bucket_expr(key: Column, bounds: list[Column]) -> Column:
-    """Number of boundaries not greater than ``key``, by binary search."""
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < bounds[mid], build(lo, mid)).otherwise(build(mid + 1, hi))
-    return build(0, len(bounds))
+from tillroll.functions.checkpoints import checkpointed
 
 
 def ordered_positions(
@@ -79,11 +29,7 @@ def ordered_positions(
     order: Sequence[tuple[Column | str, bool]],
     by: Sequence[str] = (),
     value: Column | str | None = None,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    oversample: int = 32,
-    seed: int = 17,
-    min_rows_per_bucket: int = 2_000,
-    max_buckets: int = DEFAULT_MAX_BUCKETS,
+    partitions: int | None = None,
     keep_bucket: bool = False,
 ) -> DataFrame:
     """Add each row's position and running sum within its report key.
@@ -96,76 +42,45 @@ def ordered_positions(
     (sum of ``value`` over positions 1.._pos, NULLs skipped) and
     ``_group_total`` (sum over the key).
 
-    The bucket count is the larger of ``n / rows_per_bucket`` and the
-    cluster's default parallelism, the latter only while each bucket keeps
-    at least ``min_rows_per_bucket`` rows. It is capped at ``max_buckets``
-    so the boundary search stays a small expression (depth log2 of the
-    count); past the cap buckets grow instead, and the per-bucket window
-    spills to disk as Spark windows do. ``keep_bucket`` keeps the bucket
-    number as ``_bucket`` for inspecting how rows were spread.
+    ``partitions`` sets the number of range partitions; by default Spark
+    decides, from ``spark.sql.shuffle.partitions`` and the measured size.
+    ``keep_bucket`` keeps the partition number as ``_bucket``. The rows are
+    computed when this function is called, and read twice by Spark's range
+    partitioner: pass narrow rows that are cheap to compute.
     """
     if value is not None:
         df = df.withColumn("_value", F.col(value) if isinstance(value, str) else value)
-    # Never-NULL stand-ins for the report keys: partitioning, aggregation and
-    # the offsets join all use them, so one hash partitioning serves all three.
-    group_cols: list[str] = []
-    fields: list[Column] = []
-    for i, b in enumerate(by):
-        flag, val = _sort_fields(df, F.col(b), False)
-        df = df.withColumn(f"_g{i}n", flag).withColumn(f"_g{i}v", val)
-        group_cols += [f"_g{i}n", f"_g{i}v"]
-        fields += [F.col(f"_g{i}n"), F.col(f"_g{i}v")]
+    sort = []
     for c, descending in order:
-        fields += _sort_fields(df, F.col(c) if isinstance(c, str) else c, descending)
-    keyed = df.withColumn("_sk", F.struct(*[f.alias(f"k{i}") for i, f in enumerate(fields)]))
-
-    n = keyed.count()
-    parallel = df.sparkSession.sparkContext.defaultParallelism
-    k = max(1, math.ceil(n / rows_per_bucket), min(parallel, n // max(1, min_rows_per_bucket)))
-    k = min(k, max_buckets)
-    if k > 1:
-        fraction = min(1.0, k * oversample / n)
-        sample = (keyed.select("_sk").sample(False, fraction, seed)
-                  .orderBy("_sk").collect())
-        sk_type = keyed.schema["_sk"].dataType
-        picks = []
-        for i in range(1, k):
-            if sample:
-                row = sample[min(len(sample) - 1, i * len(sample) // k)]["_sk"]
-                if not picks or picks[-1] != tuple(row):
-                    picks.append(tuple(row))
-        bounds = [_literal(p, sk_type) for p in picks]
-        keyed = keyed.withColumn("_bucket", _bucket_expr(F.col("_sk"), bounds))
-    else:
-        keyed = keyed.withColumn("_bucket", F.lit(0))
-
-    local_w = Window.partitionBy("_bucket", *group_cols).orderBy("_sk")
-    local = keyed.withColumn("_local_pos", F.row_number().over(local_w))
-    aggs = [F.count(F.lit(1)).alias("_bn")]
+        c = F.col(c) if isinstance(c, str) else c
+        sort.append(c.desc_nulls_last() if descending else c.asc_nulls_last())
+    keys = [F.col(b).asc_nulls_last() for b in by] + sort
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    ranged = checkpointed(ranged.withColumn("_bucket", F.spark_partition_id()))
+
+    inside = Window.partitionBy("_bucket", *by).orderBy(*sort)
+    numbered = ranged.withColumn("_local_n", F.row_number().over(inside))
+    sizes = [F.count(F.lit(1)).alias("_n")]
     if value is not None:
-        running_w = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = local.withColumn("_local_sum", F.sum("_value").over(running_w))
-        aggs.append(F.sum("_value").alias("_bs"))
-
-    # Counted from the window's input partitioning, so the shuffle is reused, not repeated.
-    stats = local.groupBy("_bucket", *group_cols).agg(*aggs)
-    before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*group_cols)
-    off_cols = [F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off_n"),
-                F.sum("_bn").over(whole).alias("_group_n")]
+        so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        numbered = numbered.withColumn("_local_sum", F.sum("_value").over(so_far))
+        sizes.append(F.sum("_value").alias("_sum"))
+
+    earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*by)
+    offsets = [F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before_n"),
+               F.sum("_n").over(whole).alias("_group_n")]
     if value is not None:
-        off_cols += [F.sum("_bs").over(before).alias("_off_s"),
-                     F.sum("_bs").over(whole).alias("_group_total")]
-    offsets = stats.select("_bucket", *group_cols, *off_cols)
+        offsets += [F.sum("_sum").over(earlier).alias("_before_sum"), F.sum("_sum").over(whole).alias("_group_total")]
+    at = ranged.groupBy("_bucket", *by).agg(*sizes).select(
+        F.col("_bucket").alias("_at"), *[F.col(b).alias(f"_by{i}") for i, b in enumerate(by)], *offsets)
 
-    joined = local.join(offsets, on=["_bucket", *group_cols], how="inner")
-    out = joined.withColumn("_pos", (F.col("_off_n") + F.col("_local_pos")).cast("long"))
-    if value is not None:
-        out = out.withColumn(
-            "_running",
-            F.when(F.col("_off_s").isNull() & F.col("_local_sum").isNull(), F.lit(None))
-            .otherwise(F.coalesce(F.col("_off_s"), F.lit(0.0)) + F.coalesce(F.col("_local_sum"), F.lit(0.0))))
-    drop = ["_sk", "_local_pos", "_off_n", "_bn", *group_cols] + ([] if keep_bucket else ["_bucket"])
+    same = F.col("_bucket") == F.col("_at")
+    for i, b in enumerate(by):
+        same = same & F.col(b).eqNullSafe(F.col(f"_by{i}"))
+    out = numbered.join(at, same).withColumn("_pos", (F.col("_before_n") + F.col("_local_n")).cast("long"))
     if value is not None:
-        drop += ["_local_sum", "_off_s", "_value"]
-    return out.drop(*[c for c in drop if c in out.columns])
+        out = out.withColumn("_running", F.coalesce(F.col("_before_sum") + F.col("_local_sum"),
+                                                    F.col("_before_sum"), F.col("_local_sum")))
+    return out.drop("_at", "_local_n", "_local_sum", "_before_n", "_before_sum", "_value",
+                    *[f"_by{i}" for i in range(len(by))], *([] if keep_bucket else ["_bucket"]))
