@@ -1,10 +1,5 @@
-import glob
-import math
 import os
-import datetime as dt
-import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -12,17 +7,17 @@ DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     builder = (SparkSession.builder.master("local[4]")
                .appName("tillroll-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+               .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tillroll-ckpt-"))
     yield session
 
 
@@ -47,30 +42,3 @@ def odd_dir():
 @pytest.fixture()
 def scratch(tmp_path):
     return str(tmp_path)
-
-
-def duck(data_dir):
-    con = duckdb.connect()
-    for p in glob.glob(os.path.join(data_dir, "*.parquet")):
-        name = os.path.basename(p)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{p}')")
-    con.execute("SET TimeZone='UTC'")
-    return con
-
-
-def norm(v, places=6):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, places)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, (bytes, bytearray)):
-        return bytes(v)
-    return v
-
-
-def rows_of(df, places=6):
-    return [tuple(norm(x, places) for x in r) for r in df.collect()]
-
-
-def sorted_rows(rows):
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))

@@ -4,7 +4,7 @@ import importlib
 
 import pytest
 
-from conftest import duck, norm, sorted_rows
+from tables import duck, norm, sorted_rows
 
 MODULES = ["sales_reports", "customer_reports", "regional_reports", "agent_logs", "reporting_jobs"]
 SKIP = {"latest_insight", "exec_summary"}  # these carry the run time; compared in their own tests
