@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import mixing, sharding, simhash
+from tillroll.llm import contamination, language, mixing, quality, sharding, simhash
+from tillroll.llm.samples import fold
 from tillroll.sources import read_table
 
 #: Shards that a corpus is dealt into.
@@ -32,3 +33,26 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     shards = sharding.numbered_shards(read_table(spark, data_dir, "documents"), SHARDS)
     return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that each document contains, with up to a tenth of their characters edited."""
+    return contamination.contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    network = language.train(docs.where(fold("doc_id", 4) != 2))
+    found = docs.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"),
+                        language.language(F.col("text"), network).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from four fifths of the labels."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    neighbours = quality.train(docs, labels.where(fold("doc_id", 5) != 0))
+    scored = docs.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"),
+                         quality.quality(F.col("text"), neighbours).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
