@@ -5,13 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import contamination, language, mixing, quality, sharding, simhash
+from tillroll.llm import (
+    contamination,
+    language,
+    likelihood,
+    mixing,
+    pages,
+    quality,
+    sharding,
+    simhash,
+    urls,
+    vectors,
+)
 from tillroll.llm.samples import fold
 from tillroll.sources import read_table
 
 #: Shards that a corpus is dealt into.
 SHARDS = 24
 
+#: Hosts and paths whose pages are wanted or not; the longest that fits decides.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes.
@@ -56,3 +70,27 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = docs.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"),
                          quality.quality(F.col("text"), neighbours).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    found = read_table(spark, data_dir, "pages").select("page_id", "url", pages.extracted(F.col("html")).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and the rule that says so, if any."""
+    judged = urls.judged(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings with equal labels."""
+    return vectors.near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log-likelihood of every document under a word model learned from nine tenths of them."""
+    found = likelihood.scored(read_table(spark, data_dir, "documents"), fold("doc_id", 10) != 0)
+    return found.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        "base_score", "score")
