@@ -7,13 +7,14 @@ that its own words need.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.checkpoints import checkpointed
@@ -57,9 +58,10 @@ class Chain:
         """
         states = len(self.start)
         of_words, of_moves, of_starts = np.zeros_like(weights), np.zeros((states, states)), np.zeros(states)
+        padded = np.append(weights, np.ones((1, states)), axis=0)
         for at in range(0, len(rows), 2048):
             part = rows[at:at + 2048].T
-            chance = np.where(part[..., None] < 0, 1.0, weights[part])
+            chance, shares = padded[part], np.empty((*part.shape, states))
             ahead = np.empty((len(part) + 1, part.shape[1], states))
             ahead[0] = self.start
             for t, seen in enumerate(chance):
@@ -69,14 +71,16 @@ class Chain:
             for t in range(len(part) - 1, -1, -1):
                 real = part[t] >= 0
                 both = ahead[t + 1] * back
-                share = both / both.sum(axis=1, keepdims=True)
-                for s in range(states):
-                    of_words[:, s] += np.bincount(part[t][real], share[real, s], len(weights))
+                shares[t] = both / both.sum(axis=1, keepdims=True)
                 after = chance[t] * back
                 before = after @ self.moves.T
                 scale = (ahead[t] * before).sum(axis=1, keepdims=True)
                 of_moves += self.moves * ((ahead[t] / scale * real[:, None]).T @ after)
                 back = np.where(real[:, None], before / before.sum(axis=1, keepdims=True), 1.0)
+            seen, place = np.unique(part, return_inverse=True)
+            for s in range(states):
+                counted = np.bincount(place.ravel(), shares[..., s].ravel())
+                of_words[seen[seen >= 0], s] += counted[seen >= 0]
             both = ahead[0] * back
             of_starts += (both / both.sum(axis=1, keepdims=True)).sum(axis=0)
         return of_words, of_moves, of_starts
@@ -196,10 +200,10 @@ def scored(docs: DataFrame, learn: Column, id: str = "doc_id", text: str = "text
             for i in range(0, len(held), 1000):
                 part = held[i:i + 1000]
                 yield pd.DataFrame({"block": [number] * len(part), "id": pd.Series([h[0] for h in part], dtype=object),
-                                    "learned": [h[1] for h in part], "codes": [h[2].tobytes() for h in part]})
+                                    "learned": [h[1] for h in part], "codes": [zlib.compress(h[2].tobytes(), 1) for h in part]})
             for i in range(0, len(words), LISTED):
                 row = {"block": [number], "at": [i], "words": [b"\n".join(words[i:i + LISTED]).decode("utf-8", "replace")],
-                       "counts": [count[i:i + LISTED]]}
+                       "counts": [count[i:i + LISTED].astype(np.int32)]}
                 row |= {s: [found[i:i + LISTED, k].astype(np.float32)] for k, s in enumerate(sums)}
                 yield pd.DataFrame(row | {"moves": [np.append(starts, moves) if i == 0 else None]})
 
@@ -216,17 +220,17 @@ def scored(docs: DataFrame, learn: Column, id: str = "doc_id", text: str = "text
         if held:
             yield from closed()
 
-    schema = (f"block long, id {kind}, learned boolean, codes binary, at long, words string, counts array<long>, "
+    schema = (f"block long, id {kind}, learned boolean, codes binary, at long, words string, counts array<int>, "
               + "".join(f"{s} array<float>, " for s in sums) + "moves array<double>")
     source = docs.select(F.col(id).alias("id"), learn.alias("learned"), F.col(text).alias("text"))
     kept = checkpointed(source.mapInPandas(lambda parts: (d.reindex(columns=names).astype(object).where(lambda x: x.notna(), None) for d in blocks(parts)), schema))
     lists = kept.where("words is not null").select(
         "block", "at", F.posexplode(F.arrays_zip(F.split("words", "\n").alias("word"), "counts", *sums)).alias("place", "w"))
     listed = lists.select("block", (F.col("at") + F.col("place")).alias("at"), "w.word", F.col("w.counts").alias("n"),
-                          *[F.col(f"w.{s}").cast("double").alias(s) for s in sums])
-    table = checkpointed(listed.where("n > 0").groupBy("word").agg(*[F.sum(c).alias(c) for c in ("n", *sums)]))
-    total = table.agg(F.count("*"), *[F.coalesce(F.sum(c), F.lit(0)) for c in ("n", *sums)]).first()
-    distinct, learned_tokens, per_state = total[0], int(total[1]), np.array(total[2:], float)
+                          *[F.col(f"w.{s}").alias(s) for s in sums])
+    distinct = listed.where("n > 0").select("word").distinct().count()
+    total = listed.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n", *sums)]).first()
+    learned_tokens, per_state = int(total[0]), np.array(total[1:], float)
     cells = states * (states + 1)
     moved = kept.agg(*[F.coalesce(F.sum(F.col("moves")[i]), F.lit(0.0)) for i in range(cells)]).first()
     chain = normal(np.array(moved[:states]), np.array(moved[states:]).reshape(states, states))
@@ -234,15 +238,17 @@ def scored(docs: DataFrame, learn: Column, id: str = "doc_id", text: str = "text
     def score(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         words = words.sort_values("at")
         count = words["n"].to_numpy()
-        codes = [np.frombuffer(c, np.int32) for c in texts["codes"]]
-        chances = smoothed(words[sums].to_numpy(), per_state, distinct)
+        codes = [np.frombuffer(zlib.decompress(c), np.int32) for c in texts["codes"]]
+        chances = smoothed(words[sums].to_numpy(np.float64), per_state, distinct)
         base = np.log10((count + EXTRA) / (learned_tokens + EXTRA * (distinct + 1)))
         return pd.DataFrame({"id": texts["id"], "learned": texts["learned"], "n_tokens": [len(c) for c in codes],
                              "n_known": [int((count[c] > 0).sum()) for c in codes], "train_tokens": learned_tokens,
                              "base_score": [base[c].sum() for c in codes], "score": chain.log10(codes, chances)})
 
-    known = (listed.select("block", "at", "word").join(table, "word", "left").drop("word")
-             .fillna(0, ["n"]).fillna(0.0, sums))
+    # A word has one row in each block at most, so even the most frequent word is a small group.
+    everywhere = Window.partitionBy("word")
+    known = listed.select("block", "at", F.sum("n").over(everywhere).alias("n"),
+                          *[F.sum(s).over(everywhere).cast("float").alias(s) for s in sums])
     texts = kept.where("codes is not null").select(F.col("block").alias("_block"), "id", "learned", "codes")
     found = texts.groupBy("_block").cogroup(known.groupBy("block")).applyInPandas(
         score, f"id {kind}, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
