@@ -15,17 +15,32 @@ from tillroll.sources.tables import TableStore
 DIRS = ["sf001", "odd_dir"]
 
 
-def _py_commentary(text):
-    if text is None or "Chart Commentary" not in text:
-        return {}
-    section = text.split("Chart Commentary", 1)[1]
-    out = {}
-    for file_name, _, keyword in R.CHARTS:
-        pattern = r"\*\*" + re.escape(keyword) + r"[^:]*:\*\*\s*(.+?)(?=\*\*[A-Z]|\Z)"
-        m = re.search(pattern, section, re.DOTALL | re.IGNORECASE)
-        if m:
-            out[file_name] = re.sub(r"\n+", " ", m.group(1).strip()).strip()
-    return out
+def comments_in(text):
+    """The comment under each chart's label, found by walking from one pair of asterisks to the next."""
+    start = (text or "").find(R.COMMENTARY_MARKER)
+    section = text[start + len(R.COMMENTARY_MARKER):] if start >= 0 else ""
+    found = {}
+    for file_name, _, label in R.CHARTS:
+        at = section.lower().find("**" + label.lower())
+        while at >= 0 and file_name not in found:
+            colon = section.find(":", at + 2 + len(label))
+            if colon >= 0 and section.startswith(":**", colon):
+                rest = section[colon + 3:].lstrip()
+                stop = rest.find("**", 1)
+                while stop >= 0 and not rest[stop + 2:stop + 3].isalpha():
+                    stop = rest.find("**", stop + 1)
+                comment = (rest if stop < 0 else rest[:stop]).strip()
+                if comment:
+                    found[file_name] = " ".join(line for line in comment.split("\n") if line)
+            at = section.lower().find("**" + label.lower(), at + 1)
+    return found
+
+
+def test_comment_ends_at_any_bold_letter(spark):
+    label = R.CHARTS[0][2]
+    text = f"{R.COMMENTARY_MARKER}\n**{label}:** Sales rose by **5%** there. **Été** was calm."
+    rows = R.extract_commentary(spark.createDataFrame([(1, "all", text)], "run_id long, report_key string, insights string"))
+    assert [r.commentary for r in rows.collect()] == ["Sales rose by **5%** there."]
 
 
 @pytest.mark.parametrize("which", DIRS)
@@ -34,7 +49,7 @@ def test_commentary_matches_python(spark, request, which):
     got = {(r.run_id, r.file_name): r.commentary for r in R.extract_commentary(hist).collect()}
     want = {}
     for r in hist.select("run_id", "insights").collect():
-        for f, c in _py_commentary(r.insights).items():
+        for f, c in comments_in(r.insights).items():
             want[(r.run_id, f)] = c
     assert got == want
 
@@ -46,16 +61,19 @@ def test_inline_images_match_python(spark, request, which):
     files = {r.asset_path: bytes(r.content) for r in assets.select("asset_path", "content").collect()}
     got = {r.doc_id: (r.markdown, r.inlined, r.unresolved) for r in R.inline_images(docs, assets).collect()}
     for r in docs.collect():
-        counts = [0, 0]
-
-        def swap(m):
-            if m.group(2) in files:
-                counts[0] += 1
-                return f"![{m.group(1)}](data:image/png;base64,{base64.b64encode(files[m.group(2)]).decode()})"
-            counts[1] += 1
-            return m.group(0)
-        text = re.sub(r"!\[([^\]]*)\]\(([^)]+)\)", swap, r.markdown)
-        assert got[r.doc_id] == (text, counts[0], counts[1])
+        text, known, unknown, left = "", 0, 0, r.markdown
+        while left:
+            before, mark, after = left.partition("![")
+            alt, middle, target = after.partition("]")
+            path, end, behind = target[1:].partition(")")
+            if mark and middle and end and path and target.startswith("("):
+                image = path in files
+                known, unknown = known + image, unknown + (not image)
+                shown = "data:image/png;base64," + base64.b64encode(files[path]).decode() if image else path
+                text, left = f"{text}{before}![{alt}]({shown})", behind
+            else:
+                text, left = text + before + mark[:1], mark[1:] + after
+        assert got[r.doc_id] == (text, known, unknown)
 
 
 _INT, _STORE = re.compile(r"[+-]?[0-9]+"), re.compile(r"-?[0-9]+")

@@ -241,7 +241,7 @@ def _trim_ws(c: Column) -> Column:
 
 def _commentary_pattern(keyword: str) -> str:
     """``**keyword...:**`` then the shortest text up to ``**`` and a letter, or the end."""
-    return r"(?isU)\*\*" + _quote(keyword) + r"[^:]*:\*\*\s*(.+?)(?=\*\*[A-Z]|\z)"
+    return r"(?isU)\*\*" + _quote(keyword) + r"[^:]*:\*\*\s*(.+?)(?=\*\*\p{L}|\z)"
 
 
 def extract_commentary(runs: DataFrame, text_col: str = "insights",
@@ -255,8 +255,7 @@ def extract_commentary(runs: DataFrame, text_col: str = "insights",
     trimmed and newline runs become one space. No match, no row.
     """
     txt = F.col(text_col)
-    section = F.substring(txt, F.instr(txt, F.lit(COMMENTARY_MARKER)) + F.lit(len(COMMENTARY_MARKER)),
-                          F.lit(1 << 30))
+    section = F.substr(txt, F.instr(txt, F.lit(COMMENTARY_MARKER)) + F.lit(len(COMMENTARY_MARKER)))
     found = F.array(*[F.struct(F.lit(f).alias("file_name"),
                                F.regexp_extract("_section", _commentary_pattern(kw), 1).alias("raw"))
                       for f, _, kw in charts])
