@@ -4,6 +4,7 @@ import sys
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from tillroll.operators import inference as I
 
@@ -38,6 +39,15 @@ def test_generate_text_rows_and_errors(spark):
     assert out["r3"].response == "m:1:"
 
 
+def test_calls_are_spread_over_the_tasks_asked_for(spark):
+    prompts = spark.range(300).selectExpr("cast(id as string) request_id", "'hi' prompt")
+    out = I.generate_text(prompts, make_client, "m", parallel_calls=8).withColumn("task", F.spark_partition_id())
+    assert out.count() == 300 and out.select("task").distinct().count() == 8
+    asked = prompts.selectExpr("request_id session_id", "1L turn", "prompt question")
+    out = I.generate_dialogues(asked, make_client, "m", parallel_calls=8).withColumn("task", F.spark_partition_id())
+    assert out.count() == 300 and out.select("task").distinct().count() == 8
+
+
 def test_dialogues_keep_history_and_survive_failures(spark):
     q = spark.createDataFrame([("s1", 2, "second"), ("s1", 1, "first"), ("s1", 3, "FAIL"), ("s1", 4, "fourth"),
                                ("s2", 1, "only")], "session_id string, turn long, question string")

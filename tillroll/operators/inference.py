@@ -35,11 +35,13 @@ def _error_text(exc: BaseException) -> str:
 
 def generate_text(prompts: DataFrame, client_factory: Callable[[], object], model: str,
                   system_prompt: str | None = None, id_col: str = "request_id",
-                  prompt_col: str = "prompt") -> DataFrame:
+                  prompt_col: str = "prompt", parallel_calls: int = 32) -> DataFrame:
     """Send each prompt row to the model once; one result row per input row.
 
-    One client per task (``mapInPandas``), never per row. A failed call
-    gives ``response`` NULL with the error text and kind.
+    Prompts are dealt over ``parallel_calls`` tasks, each with one client:
+    they are few bytes but long waits, so their size must not decide how many
+    tasks there are. A failed call gives ``response`` NULL with the error text
+    and kind.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
@@ -57,15 +59,15 @@ def generate_text(prompts: DataFrame, client_factory: Callable[[], object], mode
                                              "error", "error_type"]).astype(
                 {"duration_ms": "Int64", "cost_usd": "float64"})
 
-    return prompts.select(id_col, prompt_col).mapInPandas(run, TEXT_RESULT_SCHEMA)
+    return prompts.select(id_col, prompt_col).repartition(parallel_calls, id_col).mapInPandas(run, TEXT_RESULT_SCHEMA)
 
 
 def generate_dialogues(questions: DataFrame, client_factory: Callable[[], object], model: str,
-                       system_prompt: str | None = None) -> DataFrame:
+                       system_prompt: str | None = None, parallel_calls: int = 32) -> DataFrame:
     """Replay each session's questions in turn order through one conversation.
 
-    ``questions`` has ``session_id``, ``turn`` and ``question``. Sessions run
-    in parallel (``applyInPandas`` per session); inside a session each
+    ``questions`` has ``session_id``, ``turn`` and ``question``. Sessions are
+    dealt over ``parallel_calls`` tasks; inside a session each
     question is sent after the previous answer returns, so later answers see
     earlier turns. A failed turn is recorded and the session goes on.
     """
@@ -86,4 +88,4 @@ def generate_dialogues(questions: DataFrame, client_factory: Callable[[], object
         return pd.DataFrame(out, columns=["session_id", "turn", "question", "answer", "error"])
 
     return (questions.select("session_id", F.col("turn").cast("long"), "question")
-            .groupBy("session_id").applyInPandas(run, DIALOGUE_SCHEMA))
+            .repartition(parallel_calls, "session_id").groupBy("session_id").applyInPandas(run, DIALOGUE_SCHEMA))

@@ -152,7 +152,8 @@ def session_questions(messages: DataFrame, **kw) -> DataFrame:
 
 
 def first_user_prompts(messages: DataFrame) -> DataFrame:
-    """One prompt per request: the text of its lowest-seq user message."""
-    users = messages.filter(F.col("kind") == "user")
-    return (users.groupBy("request_id")
-            .agg(F.min_by(message_text(), F.struct("seq", "message_id")).alias("prompt")))
+    """One prompt per request: the text of its lowest-seq user message, empty if it has none."""
+    is_user = F.col("kind") == "user"
+    first = F.min_by(message_text(), F.when(is_user, F.struct("seq", "message_id")))
+    return (messages.filter(F.col("request_id").isNotNull() | is_user)
+            .groupBy("request_id").agg(F.coalesce(first, F.lit("")).alias("prompt")))
