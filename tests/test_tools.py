@@ -33,6 +33,27 @@ def test_screen_names_first_pattern_in_list_order(spark):
                    3: ("", "allow", None), 4: ("", "allow", None), 5: ("", "allow", None)}
 
 
+def test_text_after_a_json_object_makes_it_invalid(spark):
+    # Made-up inputs: one sound object, then objects followed by something else.
+    inputs = [' {"command": "sudo ls"} ', '{"command": "sudo ls"} trailing', '{"command": "sudo ls"}] [{}',
+              '{"command": "sudo ls"}} x', '{"command": "sudo ls"}, {"command": "ls"}', '[{"command": "sudo ls"}]']
+    rows = [_ev(i, inp=text) for i, text in enumerate(inputs)]
+    out = {r.event_id: r.command for r in T.screen_commands(_events(spark, rows)).collect()}
+    assert out == {0: "sudo ls"} | dict.fromkeys(range(1, 6), "")
+
+
+def test_latency_percentiles_are_exact_ranks(spark):
+    rows = []
+    for i in range(1, 41):
+        pre, post = _ev(2 * i), _ev(2 * i + 1, hook="PostToolUse")
+        rows += [(*pre[:5], f"u{i}", *pre[6:]),
+                 (*post[:5], f"u{i}", *post[6:9], NOW + dt.timedelta(milliseconds=i), NOW)]
+    rows.append(_ev(100))
+    row = T.session_tool_latency(_events(spark, rows)).first()
+    assert (row.calls, row.paired_calls) == (41, 40)
+    assert (row.p50_latency_ms, row.p95_latency_ms, row.max_latency_ms) == (20.0, 38.0, 40.0)
+
+
 def test_risk_decisions(spark):
     rows = [_ev(1, tool="files", answer=" Yes ", inp='{"action": "delete", "path": "/x"}'),
             _ev(2, tool="notify", answer="confirm"), _ev(3, tool="notify", answer=" CONFIRM\n"),

@@ -11,10 +11,15 @@ def json_string_field(col: str | Column, key: str) -> Column:
 
     Gives ``''`` when the text is NULL, is not valid JSON, is not an object,
     lacks the key, or holds a non-string value there (numbers, objects, null).
+
+    Spark's parser ignores what follows a complete value. Only a lone value
+    can be both an array's element and an object's field, so the text is
+    parsed as each.
     """
     c = F.col(col) if isinstance(col, str) else col
-    v = F.try_parse_json(c)
-    path = "$." + key if key.isidentifier() else "$['" + key.replace("'", "\\'") + "']"
+    v = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    alone = F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}"))).isNotNull()
+    path = "$[0]." + key if key.isidentifier() else "$[0]['" + key.replace("'", "\\'") + "']"
     field = F.try_variant_get(v, path, "variant")
     is_string = F.schema_of_variant(field) == F.lit("STRING")
-    return F.when(is_string, F.try_variant_get(v, path, "string")).otherwise(F.lit(""))
+    return F.when(is_string & alone, F.try_variant_get(v, path, "string")).otherwise(F.lit(""))

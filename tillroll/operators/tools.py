@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.jsonfields import json_string_field
+from tillroll.operators.ranking import ordered_positions
 
 # Substrings that make a shell command dangerous, checked in this order.
 BLOCKED_PATTERNS = ["rm -rf", "sudo", "> /dev/", "mkfs"]
@@ -26,19 +27,6 @@ REASON_MEDIUM = "User denied medium-risk tool"
 REASON_HIGH = "User did not confirm high-risk operation"
 REASON_UNKNOWN = "User denied unknown tool"
 
-# Largest permission policy that is joined by broadcast; a bigger one is shuffled.
-POLICY_BROADCAST_ROWS = 100_000
-
-
-def distinct_events(events: DataFrame, hooks: Sequence[str] | None = None) -> DataFrame:
-    """Events of the given hooks, one row per ``event_id``.
-
-    Copies are identical, so keeping any one is exact; the deduplication is
-    a hash aggregate on ``event_id`` with map-side reduction.
-    """
-    out = events if hooks is None else events.filter(F.col("hook_event_name").isin(list(hooks)))
-    return out.dropDuplicates(["event_id"])
-
 
 def _one_per_event(rows: DataFrame) -> DataFrame:
     """Keep one row per ``event_id`` of already-projected rows.
@@ -78,17 +66,11 @@ def screen_commands(events: DataFrame, patterns: Sequence[str] = tuple(BLOCKED_P
     return _one_per_event(out) if deduplicate else out
 
 
-def _policy_side(policy: DataFrame) -> DataFrame:
-    side = policy.select(F.col("tool_name").alias("_policy_tool"), F.col("risk").alias("_policy_risk"))
-    if policy.count() <= POLICY_BROADCAST_ROWS:
-        return F.broadcast(side)
-    return side
-
-
 def risk_decision_columns(events: DataFrame, policy: DataFrame) -> DataFrame:
     """Attach ``tool``, ``risk``, ``decision``, ``reason`` and ``delete_flag``."""
     tool = F.coalesce(F.col("tool_name"), F.lit("unknown"))
-    j = events.join(_policy_side(policy), events["tool_name"] == F.col("_policy_tool"), "left")
+    rules = policy.select(F.col("tool_name").alias("_policy_tool"), F.col("risk").alias("_policy_risk"))
+    j = events.join(rules, events["tool_name"] == F.col("_policy_tool"), "left")
     risk = F.coalesce(F.col("_policy_risk"), F.lit("unknown"))
     answer = F.regexp_replace(F.col("user_response"), r"(?U)^\s+|\s+$", "")
     yes = F.lower(answer).isin("y", "yes")
@@ -145,8 +127,8 @@ def audit_log(events: DataFrame, preview: int = 100) -> DataFrame:
 
 
 def tool_audit(events: DataFrame, policy: DataFrame, preview: int = 100,
-               patterns: Sequence[str] = tuple(BLOCKED_PATTERNS)) -> DataFrame:
-    """Audit rows with screening and permission decisions for pre-use events.
+               patterns: Sequence[str] = tuple(BLOCKED_PATTERNS), keep: Sequence[str] = ()) -> DataFrame:
+    """Audit rows with screening and permission decisions for pre-use events, and the columns in ``keep``.
 
     Works on batch and streaming input alike: every column is a per-row
     expression or a join with the small static policy table.
@@ -161,7 +143,7 @@ def tool_audit(events: DataFrame, policy: DataFrame, preview: int = 100,
         F.when(is_pre, reason).alias("screen_reason"),
         F.when(is_pre, F.col("risk")).alias("risk"),
         F.when(is_pre, F.col("decision")).alias("decision"),
-        F.when(is_pre, F.col("reason")).alias("reason"))
+        F.when(is_pre, F.col("reason")).alias("reason"), *keep)
 
 
 def tool_call_latency(events: DataFrame, late_after_seconds: int = 300) -> DataFrame:
@@ -203,23 +185,27 @@ def _calls(events: DataFrame, late_after_seconds: int) -> DataFrame:
         F.count_if(lag > late_after_seconds * 1_000_000).alias("_late"))
 
 
-def session_tool_latency(events: DataFrame, late_after_seconds: int = 300,
-                         accuracy: int = 10_000) -> DataFrame:
+def session_tool_latency(events: DataFrame, late_after_seconds: int = 300) -> DataFrame:
     """Per session and tool: calls, paired calls, median, 95th percentile and maximum latency.
 
-    Percentiles come from ``percentile_approx``, whose per-group sketch has a
-    bounded size and merges across partial aggregates, so a session holding
-    a large share of all events is still summarised without gathering its
-    latencies in one place; with fewer values than ``accuracy`` it is exact.
+    A percentile is the smallest latency that as many percent of the paired
+    calls don't exceed. It is read off exact ranks, which
+    :func:`ordered_positions` counts in parallel also within one large session.
     """
     calls = _calls(events, late_after_seconds)
     paired = F.col("_pre").isNotNull() & F.col("_post").isNotNull()
-    latency = F.when(paired, (F.col("_post") - F.col("_pre")) / 1000.0)
-    return (calls.groupBy("session_id", "tool").agg(
+    timed = calls.select("session_id", "tool", "_late", paired.cast("long").alias("_paired"),
+                         F.when(paired, (F.col("_post") - F.col("_pre")) / 1000.0).alias("_latency"))
+    ranked = ordered_positions(timed, order=[("_latency", False)], by=["session_id", "tool"], value="_paired")
+
+    def percentile(percent: int) -> Column:
+        return F.max(F.when(F.col("_pos") == F.ceil(F.col("_group_total") * percent / 100), F.col("_latency")))
+
+    return (ranked.groupBy("session_id", "tool").agg(
         F.count(F.lit(1)).alias("calls"),
-        F.count_if(paired).alias("paired_calls"),
-        F.percentile_approx(latency, 0.5, accuracy).alias("p50_latency_ms"),
-        F.percentile_approx(latency, 0.95, accuracy).alias("p95_latency_ms"),
-        F.max(latency).alias("max_latency_ms"),
+        F.sum("_paired").alias("paired_calls"),
+        percentile(50).alias("p50_latency_ms"),
+        percentile(95).alias("p95_latency_ms"),
+        F.max("_latency").alias("max_latency_ms"),
         F.sum("_late").alias("late_events"))
         .orderBy("session_id", "tool"))

@@ -31,13 +31,17 @@ AUDIT_COLUMNS = ["event_id", "session_id", "seq", "event", "tool", "input", "res
 
 def audit_stream(events: DataFrame, policy: DataFrame, dedup_horizon: str | None = None,
                  preview: int = 100) -> DataFrame:
-    """The audited stream: one row per distinct pre- or post-use event."""
+    """The audited stream: one row per distinct pre- or post-use event.
+
+    Copies are dropped from the finished rows, so other events never enter the
+    state and whole tool results are never shuffled.
+    """
     if dedup_horizon:
-        unique = (events.withWatermark("received_at", dedup_horizon)
-                  .dropDuplicatesWithinWatermark(["event_id"]))
+        rows = tool_audit(events, policy, preview, keep=["received_at"])
+        rows = rows.withWatermark("received_at", dedup_horizon).dropDuplicatesWithinWatermark(["event_id"])
     else:
-        unique = events.dropDuplicates(["event_id"])
-    return tool_audit(unique, policy, preview).select(*AUDIT_COLUMNS)
+        rows = tool_audit(events, policy, preview).dropDuplicates(["event_id"])
+    return rows.select(*AUDIT_COLUMNS)
 
 
 def start_tool_audit(spark: SparkSession, source: str, policy: DataFrame, sink: str, checkpoint: str,
@@ -75,7 +79,8 @@ def stream_tool_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Audit the ``tool_events`` table of ``data_dir`` as a stream into a sink table.
 
     The table must be a folder of Parquet files (as Spark writes tables);
-    each run processes the files present and resumes from its checkpoint.
+    each run processes the files present. With the same ``out_dir`` it resumes
+    from the last run's checkpoint; without one it starts anew in its own folder.
     """
     store = TableStore(spark, data_dir)
     out = out_dir or work_folder(spark, "tool-audit")
