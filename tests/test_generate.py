@@ -118,3 +118,12 @@ def test_build_retail_tables(spark, sf001, scratch):
     again = {r.table_name: r.row_count for r in generation_jobs.build_retail_tables(spark, sf001, scratch, m=600)
              .collect()}
     assert again == out
+
+
+def test_constant_labels_need_no_join_and_keep_their_shares(spark):
+    ids = spark.range(20_000).selectExpr("cast(id as string) id")
+    out = G.weighted_assign(ids, "id", [("a", 1), ("b", 2), ("c", 5)])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+    counts = {r.choice: r["count"] for r in out.groupBy("choice").count().collect()}
+    assert all(abs(counts[c] / 20_000 - w / 8) < 0.015 for c, w in (("a", 1), ("b", 2), ("c", 5)))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,8 +46,6 @@ CATEGORY_SEASONS = [
 ]
 
 REVENUE_PER_SQFT = 35.0
-# Largest months table that is broadcast to the generator; a longer one is joined without it.
-MONTHS_BROADCAST_ROWS = 100_000
 AVG_TICKET = 85.0
 GAS_TICKET = 45.0
 
@@ -163,16 +162,14 @@ def gen_monthly_sales(stores: DataFrame, months: DataFrame, seed: int = 42,
     Store-month noise N(1, 0.08) is shared by a store's categories in a
     month; row noise N(1, 0.05) is per row. Revenue is floored at zero;
     transactions are revenue / ticket x N(1, 0.1); units are 2.5-4.5 per
-    transaction. The months and categories sides are tiny and broadcast.
+    transaction. Every store row carries the list of months and is exploded.
     """
     spark = stores.sparkSession
     cats = _category_table(spark)
-    month_side = months.select("month")
-    if month_side.count() <= MONTHS_BROADCAST_ROWS:
-        month_side = F.broadcast(month_side)
-    # The output is the store x month x category grid itself; both small sides are replicated.
+    all_months = months.agg(F.collect_list("month").alias("_months"))
+    # The output is the store x month x category grid itself.
     grid = (stores.filter(F.col(area_col).isNotNull()).select("store_id", F.col(area_col).alias("_area"))
-            .crossJoin(month_side)
+            .crossJoin(all_months).select("store_id", "_area", F.explode("_months").alias("month"))
             .crossJoin(F.broadcast(cats)))
     sk, mk, ck = F.col("store_id"), F.col("month").cast("string"), F.col("category")
     e = expected_revenue(F.col("_area").cast("double"), F.col("month"))
@@ -216,16 +213,13 @@ def weighted_choice(df: DataFrame, key: str | Sequence[str], choices: DataFrame,
     return j.withColumnRenamed("_c", out_col).drop("_b", "_u", "_lo", "_hi")
 
 
-def choices_table(spark: SparkSession, pairs: Sequence[tuple[str, float]],
-                  choice_col: str = "choice", weight_col: str = "weight") -> DataFrame:
-    return spark.createDataFrame([(c, float(w)) for c, w in pairs], f"{choice_col} string, {weight_col} double")
-
-
 def weighted_assign(df: DataFrame, key: str, pairs: Sequence[tuple[str, float]], seed: int = 42,
                     out_col: str = "choice") -> DataFrame:
     """One of several labels per row, probability proportional to weight, repeatable per key."""
-    choices = choices_table(df.sparkSession, pairs, "_label", "_weight")
-    return weighted_choice(df, key, choices, "_label", "_weight", seed, "assign", out_col)
+    draw = uniform(seed, "assign", F.col(key)) * sum(w for _, w in pairs)
+    *ends, _ = accumulate(w for _, w in pairs)
+    label = F.coalesce(*[F.when(draw < end, F.lit(c)) for (c, _), end in zip(pairs, ends)], F.lit(pairs[-1][0]))
+    return df.withColumn(out_col, label)
 
 
 def gen_customers(spark: SparkSession, stores: DataFrame, as_of, m: int = 5000, seed: int = 42,
