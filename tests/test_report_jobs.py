@@ -1,12 +1,15 @@
 """Invariants of the report jobs over the sf0.01 tables."""
 
+import json
 import os
 import sys
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from tillroll.operators import reporting as R
 from tillroll.plans import reporting_jobs
 from tillroll.sources.tables import TableStore
 
@@ -44,6 +47,8 @@ def test_render_reports(spark, sf001, scratch):
     keys = {r.report_key for r in spark.read.parquet(sf001 + "/insight_history.parquet").select("report_key")
             .union(spark.read.parquet(sf001 + "/chart_assets.parquet").select("report_key")).distinct().collect()}
     assert {r.report_key for r in out} == keys
+    files = [f for f in Path(scratch, "html").glob("*/*") if not f.name.startswith((".", "_"))]
+    assert len(files) == len(keys) and {f.name for f in files} == {"report.html"}
     for r in out:
         assert r.charts_embedded + r.charts_missing == 7 and 0 <= r.comments <= r.charts_embedded
         assert r.html.count("data:image/png;base64,") == r.charts_embedded
@@ -100,3 +105,14 @@ def test_chart_images_are_svg_bar_charts(spark, sf001):
         assert len(bars) == series.filter((F.col("chart") == chart) & (F.col("series") == first)).count()
         assert row.asset_path == "reports/all/" + file_name and row.mime == "image/svg+xml"
     series.unpersist()
+
+
+def test_payload_of_empty_tables_and_members_without_a_name(spark, sf0001):
+    sales = spark.read.parquet(sf0001 + "/store_month_sales.parquet")
+    members = spark.read.parquet(sf0001 + "/member_profiles.parquet")
+    how = dict(as_of="2025-11-30", base_year=2024, year=2025, premium_tier="Elite")
+    empty = json.loads(R.analysis_payload(sales.limit(0), members.limit(0), **how).first().payload)
+    assert empty["executive_summary"]["total_customers"] == 0 and empty["top_stores"] == []
+    nameless = members.withColumn("last_name", F.lit(None).cast("string"))
+    found = json.loads(R.analysis_payload(sales, nameless, **how).first().payload)["high_value_at_risk"]
+    assert found and {r["name"] for r in found} == {None}

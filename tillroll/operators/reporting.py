@@ -134,8 +134,12 @@ def analysis_payload(sales: DataFrame, cust: DataFrame, as_of, base_year: int, y
         sales = sales.withColumn("report_key", F.lit("all"))
         cust = cust.withColumn("report_key", F.lit("all"))
         by = ["report_key"]
+        # A summary without a key has its row also where the tables are empty.
+        summ = exec_summary(sales, cust, as_of, base_year, year, premium_tier, with_timestamp=False)
+        summ = summ.withColumn("report_key", F.lit("all"))
+    else:
+        summ = exec_summary(sales, cust, as_of, base_year, year, premium_tier, by=by, with_timestamp=False)
     key = list(by)
-    summ = exec_summary(sales, cust, as_of, base_year, year, premium_tier, by=key, with_timestamp=False)
     summ = summ.select(*key, F.struct(*[c for c in summ.columns if c not in key]).alias("executive_summary"))
 
     stores = S.store_performance(sales, by=key)
@@ -167,7 +171,7 @@ def analysis_payload(sales: DataFrame, cust: DataFrame, as_of, base_year: int, y
     risk_rows = C.high_value_at_risk(cust, as_of, k=10, by=key, keep_position=True)
     risk = _ordered_list(
         risk_rows, key, [F.col("_r")],
-        [F.col("customer_id"), F.concat_ws(" ", F.col("first_name"), F.col("last_name")).alias("name"),
+        [F.col("customer_id"), F.concat("first_name", F.lit(" "), "last_name").alias("name"),
          F.col("membership_tier").alias("tier"), F.col("lifetime_spend").alias("ltv"),
          F.col("days_since_visit").alias("days_inactive")], "high_value_at_risk")
     season = _ordered_list(
@@ -386,7 +390,7 @@ def assemble_reports(cards: DataFrame, insights: DataFrame, commentary: DataFram
 
 
 def run_timestamp() -> _dt.datetime:
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    return _dt.datetime.now(_dt.timezone.utc)
 
 
 # Which chart series draws each report chart.

@@ -79,21 +79,20 @@ def build_prompts(spark: SparkSession, data_dir: str, as_of: str = AS_OF, base_y
 
 
 def chart_series(spark: SparkSession, data_dir: str, as_of: str = AS_OF, base_year: int = BASE_YEAR,
-                 year: int = YEAR, split: str = SPLIT, threshold: float = PEAK_THRESHOLD,
-                 pareto_points: int = 100) -> DataFrame:
+                 year: int = YEAR, split: str = SPLIT, threshold: float = PEAK_THRESHOLD) -> DataFrame:
     """Data behind the eleven report charts as one long table.
 
     Columns: ``chart``, ``series``, ``ordinal``, ``label``, ``value``,
     ``share_pct`` and ``flag``. Revenue is in millions and tenure spend in
-    thousands. The Pareto curve is thinned to ``pareto_points`` evenly
-    spaced ranks, so the table stays small whatever the customer count.
+    thousands. The revenue concentration gives the spend share of the best
+    1, 2, ... 100 percent of customers.
     """
     sales, cust = _tables(spark, data_dir)
-    return chart_data(sales, cust, as_of, base_year, year, split, threshold, pareto_points)
+    return chart_data(sales, cust, as_of, base_year, year, split, threshold)
 
 
 def chart_data(sales: DataFrame, cust: DataFrame, as_of=AS_OF, base_year: int = BASE_YEAR, year: int = YEAR,
-               split: str = SPLIT, threshold: float = PEAK_THRESHOLD, pareto_points: int = 100) -> DataFrame:
+               split: str = SPLIT, threshold: float = PEAK_THRESHOLD) -> DataFrame:
     """The long chart table of :func:`chart_series` from given sales and customer tables."""
 
     def rows(df: DataFrame, chart: str, series, ordinal, label, value, share=None, flag=None) -> DataFrame:
@@ -117,7 +116,7 @@ def chart_data(sales: DataFrame, cust: DataFrame, as_of=AS_OF, base_year: int =
     tenure = C.tenure_cohorts(cust, as_of)
     growth = S.category_growth(sales, split)
     n = cust.filter(F.col("lifetime_spend").isNotNull()).count()
-    marks = sorted({max(1, -(-n * j // pareto_points)) for j in range(1, pareto_points + 1)}) if n else []
+    marks = sorted({-(-n * percent // 100) for percent in range(1, 101)}) if n else []
     curve = C.pareto_curve(cust).filter(F.col("rank").isin(marks))
     parts = [
         rows(month, "monthly_revenue", "revenue", F.dense_rank().over(_w("period")), F.col("period"),
@@ -238,29 +237,33 @@ def record_insights(spark: SparkSession, sales: DataFrame, cust: DataFrame, hist
                     by=(), system_prompt: str | None = None, run_ts=None) -> DataFrame:
     """Ask the model for one narrative per report key and append it to the history.
 
-    Model replies are written to a per-run table first, then appended to
-    ``ai_executive_insights``; the run's rows are returned from the history.
+    The run has tables of its own for payloads, replies and finished rows: what
+    the history keeps is what the model was shown, and no call is repeated.
+    The rows are appended to ``ai_executive_insights`` and returned.
     """
     run_ts = run_ts or R.run_timestamp()
     payloads = R.analysis_payload(sales, cust, as_of, base_year, year, premium_tier, by=by)
     if by:
         payloads = payloads.withColumn("report_key", F.col(by[0]).cast("string"))
-    prompts = R.build_prompts(payloads.select("report_key", "payload"))
     store = TableStore(spark, history_root)
-    run_name = "insight_run_" + run_ts.strftime("%Y%m%dT%H%M%S") + "_" + uuid.uuid4().hex[:8]
+    run_name = "insight_run_" + run_ts.strftime("%Y%m%dT%H%M%S") + "_" + uuid.uuid4().hex
+    store.save(payloads.select("report_key", "payload"), f"{run_name}_payloads")
+    payloads = store.read(f"{run_name}_payloads")
+    prompts = R.build_prompts(payloads)
     replies = I.generate_text(prompts.withColumnRenamed("report_key", "request_id"),
                               client_factory, model, system_prompt)
-    store.save(replies, run_name)
-    done = store.read(run_name).withColumnRenamed("request_id", "report_key")
-    rows = (done.join(payloads.select("report_key", "payload"), on="report_key", how="inner")
+    store.save(replies, f"{run_name}_replies")
+    done = store.read(f"{run_name}_replies").withColumnRenamed("request_id", "report_key")
+    rows = (done.join(payloads, on="report_key", how="inner")
             .select("report_key",
                     F.lit(to_py_date(as_of).isoformat()).alias("report_date"),
                     F.lit(model).alias("model_used"),
                     F.coalesce(F.col("response"), F.col("error")).alias("insights"),
                     F.col("payload").alias("analysis_data_json"),
                     F.lit(run_ts).cast("timestamp").alias("generated_at")))
-    store.save(rows, "ai_executive_insights", mode="append")
-    return store.read("ai_executive_insights").filter(F.col("generated_at") == F.lit(run_ts).cast("timestamp"))
+    store.save(rows, run_name)
+    store.save(store.read(run_name), "ai_executive_insights", mode="append")
+    return store.read(run_name)
 
 
 def record_executive_insights(spark: SparkSession, data_dir: str, client_factory: Callable[[], object],
@@ -282,8 +285,8 @@ def render_reports(spark: SparkSession, sales: DataFrame, cust: DataFrame, histo
     """Render and write one HTML report per report key; return the report rows.
 
     Keys are those found in the chart assets or the narrative history. The
-    HTML of each key is written as one text file under
-    ``<out_root>/html/report_key=<key>/``. ``out_root`` should be a new
+    HTML of each key is written to
+    ``<out_root>/html/report_key=<key>/report.html``. ``out_root`` should be a new
     folder: existing reports there are an error, never replaced.
     """
     run_ts = run_ts or R.run_timestamp()
@@ -300,9 +303,19 @@ def render_reports(spark: SparkSession, sales: DataFrame, cust: DataFrame, histo
     written = store.read("executive_reports")
     (written.select("report_key", "html").repartition("report_key")
      .write.partitionBy("report_key").text(f"{out_root}/html"))
+    _rename_parts(spark, f"{out_root}/html/report_key=*", "report.html")
     return written
 
 
+def _rename_parts(spark: SparkSession, folders: str, name: str) -> None:
+    """Give the one part file that Spark wrote to each of ``folders`` a name of its own."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    parts = path(f"{folders}/part-*")
+    files = parts.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    for part in files.globStatus(parts):
+        files.rename(part.getPath(), path(part.getPath().getParent(), name))
+
+
 def render_executive_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             as_of: str = AS_OF, base_year: int = BASE_YEAR, year: int = YEAR,
                             premium_tier: str = PREMIUM_TIER) -> DataFrame:
