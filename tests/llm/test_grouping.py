@@ -72,13 +72,22 @@ def test_vectors_match_all_pairs(spark):
     odd = [(900, None, 1), (901, [0.0] * 16, 1), (902, [float("nan")] + [1.0] * 15, 1), (903, [None] + [1.0] * 15, 1),
            (904, made[0].tolist(), None), (905, [], 1), (906, [1.0, 2.0], 1), (907, [float("inf")] * 16, 1)]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int")
-    found = {r.vec_id: r for r in vectors.near_duplicates(table, cell_rows=10).collect()}
+    found = {r.vec_id: r for r in vectors.near_duplicates(table, cell_rows=3).collect()}
     unit = made / np.linalg.norm(made, axis=1, keepdims=True)
     links = [(a, b) for a, b in itertools.combinations(range(len(made)), 2) if rows[a][2] == rows[b][2] and unit[a] @ unit[b] >= 0.98]
     root = groups_of(range(len(made)), links)
     assert links and len(found) == len(rows) + len(odd)
-    assert sum(found[i].n_links for i in root) >= 0.98 * 2 * len(links)
-    assert all(found[i].n_links <= sum(i in x for x in links) for i in root)
-    assert np.mean([found[i].component_id == root[i] for i in root]) >= 0.98
+    assert all((found[i].n_links, found[i].component_id) == (sum(i in x for x in links), root[i]) for i in root)
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, *_ in odd)
     assert vectors.near_duplicates(table.limit(0)).count() == 0
+
+
+def test_links_across_cells_of_a_dense_family(spark):
+    draw = np.random.default_rng(5)
+    centre, along = np.linalg.qr(draw.normal(size=(64, 2)))[0].T
+    made = centre + np.linspace(-1, 1, 600)[:, None] * along + draw.normal(size=(600, 64)) * 0.002
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(made)], "vec_id long, embedding array<double>, label int")
+    found = vectors.near_duplicates(table, cell_rows=20).toPandas().set_index("vec_id").sort_index()
+    unit = made / np.linalg.norm(made, axis=1, keepdims=True)
+    assert found.n_links.tolist() == ((unit @ unit.T >= 0.98).sum(axis=1) - 1).tolist()
+    assert set(found.component_id) == {0}

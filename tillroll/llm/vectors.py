@@ -26,13 +26,13 @@ def unit(vectors: pd.Series) -> np.ndarray:
 
 
 def codebook(points: np.ndarray, codes: int, turns: int = 10) -> np.ndarray:
-    """Centres of ``points`` by k-means."""
+    """Centres of ``points`` by k-means, rounded so that borders between them can be told exactly enough."""
     centres = points[np.random.default_rng(6).choice(len(points), codes, replace=False)].copy()
     for _ in range(turns):
         nearest = squares(points, centres).argmin(axis=1)
         for c in np.unique(nearest):
             centres[c] = points[nearest == c].mean(axis=0)
-    return np.unique(centres, axis=0)
+    return np.unique(centres.round(4), axis=0)
 
 
 def squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -42,45 +42,38 @@ def squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 class MultiIndex:
     """Two codebooks, one for each half of a vector; their product is a grid of cells.
 
-    A vector's distance from a cell is that from the borders between the
-    cell and its own. Cells are visited from the nearest on, as far as
-    ``reach``. That is set so that for the share ``recall`` of the sampled
-    vectors, one at the least similarity in a random direction is found in the
-    cells visited.
+    A vector's distance from a cell is at least that from the borders between
+    the cell and the others. Every cell that may hold a vector of the least
+    similarity is visited, so no link is lost.
     """
 
-    def __init__(self, sample: np.ndarray, codes: int, similarity: float, recall: float):
+    def __init__(self, sample: np.ndarray, codes: int, similarity: float):
         self.half = sample.shape[1] // 2
         self.books = [codebook(half, min(codes, len(sample))) for half in self.halves(sample)]
-        moved = np.random.default_rng(8).normal(size=sample.shape)
-        moved -= (moved * sample).sum(axis=1, keepdims=True) * sample
-        moved /= np.maximum(np.linalg.norm(moved, axis=1, keepdims=True), 1e-12)
-        moved = similarity * sample + math.sqrt(max(0.0, 1 - similarity ** 2)) * moved
-        self.reach = float(np.quantile(self.distances(self.borders(sample), self.home(moved)), recall)) + 1e-9
+        # The squared distance of two unit vectors at the least similarity, and room for rounding.
+        self.reach = 2 * (1 - similarity) + 1e-6
 
     def halves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return vectors[:, :self.half], vectors[:, self.half:]
 
     def home(self, vectors: np.ndarray) -> np.ndarray:
-        return np.stack([squares(h, b).argmin(axis=1) for h, b in zip(self.halves(vectors), self.books)], axis=1)
+        """The cell of each vector."""
+        first, second = (squares(h, b).argmin(axis=1) for h, b in zip(self.halves(vectors), self.books))
+        return first * len(self.books[1]) + second
 
     def borders(self, vectors: np.ndarray) -> list[np.ndarray]:
-        """For each half, the squared distance of each vector from each code's region."""
+        """For each half, the least squared distance that each vector can have from each code's region."""
         found = []
         for half, book in zip(self.halves(vectors), self.books):
             far = squares(half, book)
-            own = far.argmin(axis=1)
-            apart = np.sqrt(np.maximum(squares(book, book), 1e-18))[own]
-            beyond = (far - far.min(axis=1, keepdims=True)) / (2 * apart)
-            beyond[np.arange(len(own)), own] = 0
+            apart = np.sqrt(np.maximum(squares(book, book), 0))
+            np.fill_diagonal(apart, np.inf)
+            beyond = np.zeros_like(far)
+            for code in range(len(book)):
+                np.maximum(beyond, (far - far[:, code, None]) / (2 * apart[code]), out=beyond)
             found.append(beyond ** 2)
         return found
 
-    @staticmethod
-    def distances(borders: list[np.ndarray], cells: np.ndarray) -> np.ndarray:
-        at = np.arange(len(cells))
-        return borders[0][at, cells[:, 0]] + borders[1][at, cells[:, 1]]
-
     def visits(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``(vector, cell)`` for all cells within reach, each vector's own included."""
         first, second = self.borders(vectors)
@@ -90,8 +83,7 @@ class MultiIndex:
 
 
 def near_duplicates(rows: DataFrame, id: str = "vec_id", vector: str = "embedding", label: str = "label",
-                    similarity: float = 0.98, recall: float = 0.999, sample: int = 20_000,
-                    cell_rows: int = 4000) -> DataFrame:
+                    similarity: float = 0.98, sample: int = 20_000, cell_rows: int = 4000) -> DataFrame:
     """``(id, n_links, component_id, kept)`` for every row of ``rows``.
 
     Vectors with equal labels and a cosine of ``similarity`` or more are
@@ -102,8 +94,9 @@ def near_duplicates(rows: DataFrame, id: str = "vec_id", vector: str = "embeddin
     link with nothing. Vectors of different lengths are never linked.
 
     Codebooks are fitted to about ``sample`` vectors and have one cell for
-    about ``cell_rows`` vectors; every vector is indexed. Crowded cells are
-    compared in blocks, each a group of its own.
+    about ``cell_rows`` vectors of the most frequent label; every vector is
+    indexed and every link is found. Crowded cells are compared in blocks, each
+    a group of its own.
     """
     value = F.transform(vector, lambda x: x.cast("double"))
     sound = (F.col(label).isNotNull() & (F.size(vector) > 0)
@@ -119,11 +112,12 @@ def near_duplicates(rows: DataFrame, id: str = "vec_id", vector: str = "embeddin
         .withColumn("length", F.size("vector")))
 
     links = None
-    for length, count in nodes.groupBy("length").count().orderBy("length").collect():
+    sizes = nodes.groupBy("length", "label").count().groupBy("length").agg(F.max("count"))
+    for length, count in sizes.orderBy("length").collect():
         some = nodes.where(F.col("length") == length)
         chosen = bounded_sample(some, "k1", sample).select("vector").toPandas()["vector"]
         chosen = chosen if len(chosen) else some.limit(1).select("vector").toPandas()["vector"]
-        index = MultiIndex(unit(chosen), math.ceil(math.sqrt(count / cell_rows)), similarity, recall)
+        index = MultiIndex(unit(chosen), math.ceil(math.sqrt(count / cell_rows)), similarity)
         found = _links(some, index, similarity)
         links = found if links is None else links.union(found)
     if links is None:
@@ -152,7 +146,7 @@ def _links(nodes: DataFrame, index: MultiIndex, similarity: float) -> DataFrame:
                 some = part.iloc[i:i + 1024]
                 vectors = unit(some["vector"])
                 row, cell = index.visits(vectors)
-                home = index.home(vectors) @ [len(index.books[1]), 1]
+                home = index.home(vectors)
                 yield some.iloc[row].assign(cell=cell, resident=home[row] == cell)
 
     kind = nodes.schema["label"].dataType.simpleString()
@@ -178,14 +172,11 @@ def _links(nodes: DataFrame, index: MultiIndex, similarity: float) -> DataFrame:
         one, two = np.nonzero(x @ y.T >= similarity)
         apart = a[one] != b[two]
         one, two = one[apart], two[apart]
-        # A resident whose own visits miss the visitor's cell has its link counted here as well.
-        home, (first, second) = index.home(x), index.borders(y)
-        missed = first[two, home[one, 0]] + second[two, home[one, 1]] > index.reach
+        # The resident's count comes from its own visit to the visitor's cell.
         count = np.bincount(one, there["n"].to_numpy()[two], len(a))
-        back = np.bincount(two[missed], here["n"].to_numpy()[one[missed]], len(b))
         u, v = star_links(a[one], b[two]) if len(one) else (a[:0], a[:0])
-        table = pd.DataFrame({"node": np.concatenate([a[count > 0], b[back > 0], u]),
-                              "links": np.concatenate([count[count > 0], back[back > 0], np.zeros(len(u))]).astype(np.int64)})
+        table = pd.DataFrame({"node": np.concatenate([a[count > 0], u]),
+                              "links": np.concatenate([count[count > 0], np.zeros(len(u))]).astype(np.int64)})
         table["other"] = pd.array([None] * (len(table) - len(u)) + v.tolist(), dtype="Int64")
         return table
 
