@@ -57,6 +57,28 @@ def test_forward_recursion_and_likelihoods(spark):
     assert likelihood.scored(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_expected_counts_run_through_whole_texts():
+    draw = np.random.default_rng(6)
+    chain = likelihood.Chain(draw.dirichlet([1] * 3), draw.dirichlet([1] * 3, 3))
+    chances = draw.dirichlet([1] * 9, 3).T
+    texts = [draw.integers(0, 9, n) for n in (1, 128, 300, 5)]
+    of_words, of_moves, of_starts = np.zeros((9, 3)), np.zeros((3, 3)), np.zeros(3)
+    for text in texts:
+        ahead, back = [chain.start], [np.ones(3)]
+        for word in text:
+            ahead.append((ahead[-1] @ chain.moves) * chances[word])
+        for word in text[::-1]:
+            back.insert(0, chain.moves @ (chances[word] * back[0]))
+        whole = ahead[-1].sum()
+        of_starts += ahead[0] * back[0] / whole
+        for t, word in enumerate(text):
+            of_words[word] += ahead[t + 1] * back[t + 1] / whole
+            of_moves += ahead[t][:, None] * chain.moves * chances[word] * back[t + 1] / whole
+    found = chain.expected(texts, chances)
+    assert np.allclose(found[0], of_words) and np.allclose(found[1], of_moves) and np.allclose(found[2], of_starts)
+    assert found[3] == pytest.approx(chain.log10(texts, chances).sum())
+
+
 def test_passages_with_edits(spark):
     item = "a benchmark question about the colour of seven quiet mountains at dawn"
     changed = item.replace("seven", "sevem").replace("quiet ", "quet  ").upper()

@@ -26,6 +26,8 @@ END = b""
 EXTRA = 0.1
 #: Words of a text that are worked on as one row of a matrix.
 STRETCH = 128
+#: Rows that are worked on at a time.
+ROWS = 1024
 #: Tokens of a block of texts, and words in one row of its list of words.
 BLOCK, LISTED = 4_000_000, 4096
 
@@ -51,69 +53,92 @@ class Chain:
     def __init__(self, start: np.ndarray, moves: np.ndarray):
         self.start, self.moves = start, moves
 
-    def expected(self, rows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Baum-Welch counts over rows of words: of states per word, of moves, and of states before a row.
+    def steps(self, rows: np.ndarray, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The product of each row's steps as a matrix, up to a factor, and the factor's logarithm.
 
-        ``weights`` has each word's chance in each state, up to a factor of the word's own.
+        The end of a short row counts as words that are certain in every state; they change no result.
         """
         states = len(self.start)
-        of_words, of_moves, of_starts = np.zeros_like(weights), np.zeros((states, states)), np.zeros(states)
-        padded = np.append(weights, np.ones((1, states)), axis=0)
-        for at in range(0, len(rows), 2048):
-            part = rows[at:at + 2048].T
-            chance, shares = padded[part], np.empty((*part.shape, states))
-            ahead = np.empty((len(part) + 1, part.shape[1], states))
-            ahead[0] = self.start
-            for t, seen in enumerate(chance):
-                now = (ahead[t] @ self.moves) * seen
-                ahead[t + 1] = now / now.sum(axis=1, keepdims=True)
-            back = np.ones(ahead.shape[1:])
-            for t in range(len(part) - 1, -1, -1):
-                real = part[t] >= 0
-                both = ahead[t + 1] * back
-                shares[t] = both / both.sum(axis=1, keepdims=True)
-                after = chance[t] * back
-                before = after @ self.moves.T
-                scale = (ahead[t] * before).sum(axis=1, keepdims=True)
-                of_moves += self.moves * ((ahead[t] / scale * real[:, None]).T @ after)
-                back = np.where(real[:, None], before / before.sum(axis=1, keepdims=True), 1.0)
-            seen, place = np.unique(part, return_inverse=True)
-            for s in range(states):
-                counted = np.bincount(place.ravel(), shares[..., s].ravel())
-                of_words[seen[seen >= 0], s] += counted[seen >= 0]
-            both = ahead[0] * back
-            of_starts += (both / both.sum(axis=1, keepdims=True)).sum(axis=0)
-        return of_words, of_moves, of_starts
-
-    def log10(self, texts: list[np.ndarray], chances: np.ndarray) -> np.ndarray:
-        """The exact log-likelihood of each text by the scaled forward recursion.
-
-        Each row of a text gives the product of its steps as a matrix; the
-        rows of a text are then run through in turn.
-        """
-        rows, first = stretches(texts)
-        states = len(self.start)
-        steps, scales = np.empty((len(rows), states, states)), np.zeros(len(rows))
-        for at in range(0, len(rows), 2048):
-            part = rows[at:at + 2048]
-            product = np.tile(np.eye(states), (len(part), 1, 1))
-            for column in part.T:
-                on = np.flatnonzero(column >= 0)
-                now = (product[on].reshape(-1, states) @ self.moves).reshape(-1, states, states)
-                now *= chances[column[on], None]
-                size = now.max(axis=(1, 2))
-                product[on] = now / size[:, None, None]
-                scales[at + on] += np.log10(size)
-            steps[at:at + 2048] = product
-        last = np.append(first[1:], len(rows))
-        state, total = np.tile(self.start, (len(texts), 1)), np.zeros(len(texts))
+        products, scales = np.empty((len(rows), states, states)), np.zeros(len(rows))
+        for at in range(0, len(rows), ROWS):
+            seen = by_place(rows[at:at + ROWS], chances)
+            now = np.repeat(np.eye(states)[:, :, None], seen.shape[2], axis=2)
+            for t, chance in enumerate(seen):
+                now = (self.moves.T @ now.reshape(states, -1)).reshape(now.shape) * chance[:, None]
+                if t % 8 == 7 or t == len(seen) - 1:
+                    size = now.max(axis=(0, 1))
+                    now /= size
+                    scales[at:at + ROWS] += np.log10(size)
+            products[at:at + ROWS] = now.transpose(2, 1, 0)
+        return products, scales
+
+    def through(self, first: np.ndarray, products: np.ndarray, scales: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The states before each row, run through text by text, and the log-likelihood of each text."""
+        last = np.append(first[1:], len(products))
+        state, total = np.tile(self.start, (len(first), 1)), np.zeros(len(first))
+        before = np.empty((len(products), len(self.start)))
         for turn in range(int((last - first).max(initial=0))):
             on = np.flatnonzero(first + turn < last)
-            now = np.einsum("ns,nst->nt", state[on], steps[first[on] + turn])
+            before[first[on] + turn] = state[on]
+            now = np.einsum("ns,nst->nt", state[on], products[first[on] + turn])
             size = now.sum(axis=1)
             state[on] = now / size[:, None]
             total[on] += np.log10(size) + scales[first[on] + turn]
-        return total
+        return before, total
+
+    def expected(self, texts: list[np.ndarray], chances: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+        """Baum-Welch counts over whole texts, and the texts' log-likelihood.
+
+        Counted are the states per word, the moves, and the states before a text.
+        ``chances`` has each word's chance in each state, up to a factor of the word's own.
+        """
+        rows, first = stretches(texts)
+        products, scales = self.steps(rows, chances)
+        before, total = self.through(first, products, scales)
+        last = np.append(first[1:], len(rows))
+        after = np.ones_like(before)
+        for turn in range(int((last - first).max(initial=0)) - 1, 0, -1):
+            on = first[first + turn < last] + turn
+            now = np.einsum("nst,nt->ns", products[on], after[on])
+            after[on - 1] = now / now.sum(axis=1, keepdims=True)
+        states = len(self.start)
+        of_words, of_moves, of_starts = np.zeros((states, len(chances) + 1)), np.zeros((states, states)), np.zeros(states)
+        opens = np.zeros(len(rows), bool)
+        opens[first] = True
+        for at in range(0, len(rows), ROWS):
+            part, seen = rows[at:at + ROWS].T, by_place(rows[at:at + ROWS], chances)
+            ahead = np.empty((len(seen) + 1, *seen.shape[1:]))
+            ahead[0] = before[at:at + ROWS].T
+            for t, chance in enumerate(seen):
+                now = (self.moves.T @ ahead[t]) * chance
+                size = now.sum(axis=0)
+                np.divide(now, size, out=ahead[t + 1])
+                chance /= size
+            back = after[at:at + ROWS].T / (ahead[-1] * after[at:at + ROWS].T).sum(axis=0)
+            shares = np.empty_like(seen)
+            for t in range(len(seen) - 1, -1, -1):
+                np.multiply(ahead[t + 1], back, out=shares[t])
+                seen[t] *= back
+                back = self.moves @ seen[t]
+            of_starts += (ahead[0] * back)[:, opens[at:at + ROWS]].sum(axis=1)
+            seen *= (part >= 0)[:, None]
+            of_moves += self.moves * (ahead[:-1] @ seen.transpose(0, 2, 1)).sum(axis=0)
+            place = np.where(part >= 0, part, len(chances)).ravel()
+            for s in range(states):
+                of_words[s] += np.bincount(place, shares[:, s].ravel(), len(chances) + 1)
+        return of_words[:, :-1].T, of_moves, of_starts, float(total.sum())
+
+    def log10(self, texts: list[np.ndarray], chances: np.ndarray) -> np.ndarray:
+        """The exact log-likelihood of each text by the scaled forward recursion."""
+        rows, first = stretches(texts)
+        return self.through(first, *self.steps(rows, chances))[1]
+
+
+def by_place(rows: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """The chances of the words of ``rows`` by place, state and row; 1 where a row has ended."""
+    found = chances[rows.T]
+    found[rows.T < 0] = 1
+    return np.ascontiguousarray(found.transpose(0, 2, 1), np.float64)
 
 
 def smoothed(counts: np.ndarray, sums: np.ndarray, words: int) -> np.ndarray:
@@ -137,7 +162,7 @@ class FirstModel:
         self.chain = Chain(np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states))
         self.weights = draw.uniform(0.5, 1.5, (len(self.words), states))
         for _ in range(turns if texts else 0):
-            counts, moves, starts = self.chain.expected(stretches(coded)[0], self.weights)
+            counts, moves, starts, _ = self.chain.expected(coded, self.weights)
             self.chain = normal(starts, moves)
             self.weights = smoothed(counts, counts.sum(axis=0), len(self.words))
 
@@ -196,7 +221,7 @@ def scored(docs: DataFrame, learn: Column, id: str = "doc_id", text: str = "text
             count = np.bincount(np.concatenate(known), minlength=len(words)) if known else np.zeros(len(words), np.int64)
             found, moves, starts = np.zeros((len(words), states)), np.zeros((states, states)), np.zeros(states)
             if known:
-                found, moves, starts = model.chain.expected(stretches(known)[0], model.weigh(words))
+                found, moves, starts, _ = model.chain.expected(known, model.weigh(words))
             for i in range(0, len(held), 1000):
                 part = held[i:i + 1000]
                 yield pd.DataFrame({"block": [number] * len(part), "id": pd.Series([h[0] for h in part], dtype=object),
