@@ -79,6 +79,15 @@ def test_expected_counts_run_through_whole_texts():
     assert found[3] == pytest.approx(chain.log10(texts, chances).sum())
 
 
+def test_states_are_learned_from_words_outside_the_sample(spark):
+    draw = np.random.default_rng(7)
+    rows = [(i, " ".join(f"{'ab'[i % 2]}{n}" for n in draw.integers(0, 400, 40))) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = likelihood.scored(docs, F.lit(True), states=2, sample=6).toPandas()
+    # Whoever knows a text's half of the 800 words is right about each of them with a chance of 1 in 400.
+    assert found.score.sum() / found.n_tokens.sum() > -np.log10(400) - 0.01
+
+
 def test_passages_with_edits(spark):
     item = "a benchmark question about the colour of seven quiet mountains at dawn"
     changed = item.replace("seven", "sevem").replace("quiet ", "quet  ").upper()

@@ -7,6 +7,7 @@ that its own words need.
 
 from __future__ import annotations
 
+import logging
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.checkpoints import checkpointed
 from tillroll.llm.samples import bounded_sample
 
+log = logging.getLogger(__name__)
+
 #: The token after the last word of a text; no word is empty.
 END = b""
 #: Added to the count of every word, and to that of an unknown one.
@@ -189,13 +192,13 @@ def first_model(docs: DataFrame, id: str, text: str, states: int, sample: int) -
 
 
 def scored(docs: DataFrame, learn: Column, id: str = "doc_id", text: str = "text", states: int = 4,
-           sample: int = 2000) -> DataFrame:
+           sample: int = 2000, least_gain: float = 0.001) -> DataFrame:
     """The likelihood of every text under a model learned from the rows where ``learn`` holds.
 
-    A model of about ``sample`` texts tells the hidden states apart. One
-    Baum-Welch pass over all texts to learn from then counts every word in
-    every state; the counts are summed across partitions and make the model
-    that scores. Gives one row per document: the id, ``learned``,
+    A model of about ``sample`` texts is the start. Baum-Welch passes over all
+    texts to learn from then count every word in every state, and the summed
+    counts make the next model, until a pass raises the log10 likelihood by less
+    than ``least_gain`` per token. Gives one row per document: the id, ``learned``,
     ``n_tokens`` (words and the end), ``n_known`` (those that occur in the
     learned texts), ``train_tokens``, ``base_score`` (log10 probability by the
     words' frequencies alone) and ``score`` (by the model). A NULL text is
@@ -207,6 +210,13 @@ def scored(docs: DataFrame, learn: Column, id: str = "doc_id", text: str = "text
     kind = docs.schema[id].dataType.simpleString()
     names = ["block", "id", "learned", "codes", "at", "words", "counts", *sums, "moves"]
 
+    def word_lists(number: int, words: list[str], count: np.ndarray, found: np.ndarray, moves: np.ndarray) -> Iterator[dict]:
+        for i in range(0, len(words), LISTED):
+            row = {"block": [number], "at": [i], "words": ["\n".join(words[i:i + LISTED])],
+                   "counts": [count[i:i + LISTED].astype(np.int32)]}
+            row |= {s: [found[i:i + LISTED, k].astype(np.float32)] for k, s in enumerate(sums)}
+            yield row | {"moves": [moves if i == 0 else None]}
+
     def blocks(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number, held, size = TaskContext.get().partitionId() << 32, [], 0
 
@@ -226,11 +236,9 @@ def scored(docs: DataFrame, learn: Column, id: str = "doc_id", text: str = "text
                 part = held[i:i + 1000]
                 yield pd.DataFrame({"block": [number] * len(part), "id": pd.Series([h[0] for h in part], dtype=object),
                                     "learned": [h[1] for h in part], "codes": [zlib.compress(h[2].tobytes(), 1) for h in part]})
-            for i in range(0, len(words), LISTED):
-                row = {"block": [number], "at": [i], "words": [b"\n".join(words[i:i + LISTED]).decode("utf-8", "replace")],
-                       "counts": [count[i:i + LISTED].astype(np.int32)]}
-                row |= {s: [found[i:i + LISTED, k].astype(np.float32)] for k, s in enumerate(sums)}
-                yield pd.DataFrame(row | {"moves": [np.append(starts, moves) if i == 0 else None]})
+            # The first model knows only some words, so its likelihood can't be compared with that of later ones.
+            yield from map(pd.DataFrame, word_lists(number, [w.decode("utf-8", "replace") for w in words], count, found,
+                                                      np.concatenate([starts, moves.ravel(), [-np.inf]])))
 
         index = fresh()
         for part in parts:
@@ -245,36 +253,71 @@ def scored(docs: DataFrame, learn: Column, id: str = "doc_id", text: str = "text
         if held:
             yield from closed()
 
-    schema = (f"block long, id {kind}, learned boolean, codes binary, at long, words string, counts array<int>, "
-              + "".join(f"{s} array<float>, " for s in sums) + "moves array<double>")
+    of_lists = "at long, words string, counts array<int>, " + "".join(f"{s} array<float>, " for s in sums) + "moves array<double>"
+    schema = f"block long, id {kind}, learned boolean, codes binary, {of_lists}"
     source = docs.select(F.col(id).alias("id"), learn.alias("learned"), F.col(text).alias("text"))
     kept = checkpointed(source.mapInPandas(lambda parts: (d.reindex(columns=names).astype(object).where(lambda x: x.notna(), None) for d in blocks(parts)), schema))
-    lists = kept.where("words is not null").select(
-        "block", "at", F.posexplode(F.arrays_zip(F.split("words", "\n").alias("word"), "counts", *sums)).alias("place", "w"))
-    listed = lists.select("block", (F.col("at") + F.col("place")).alias("at"), "w.word", F.col("w.counts").alias("n"),
-                          *[F.col(f"w.{s}").alias(s) for s in sums])
-    distinct = listed.where("n > 0").select("word").distinct().count()
-    total = listed.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n", *sums)]).first()
-    learned_tokens, per_state = int(total[0]), np.array(total[1:], float)
-    cells = states * (states + 1)
-    moved = kept.agg(*[F.coalesce(F.sum(F.col("moves")[i]), F.lit(0.0)) for i in range(cells)]).first()
-    chain = normal(np.array(moved[:states]), np.array(moved[states:]).reshape(states, states))
+    texts = kept.where("codes is not null").select(F.col("block").alias("_block"), "id", "learned", "codes")
+    lists = kept.where("words is not null").select("block", "at", "words", "counts", *sums, "moves")
+    listed = _listed(lists, sums)
+    distinct = listed.where("here > 0").select("word").distinct().count()
+    learned_tokens = listed.agg(F.coalesce(F.sum("here"), F.lit(0))).first()[0]
+
+    def unpacked(texts: pd.DataFrame) -> list[np.ndarray]:
+        return [np.frombuffer(zlib.decompress(c), np.int32) for c in texts["codes"]]
+
+    def count(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+        words = words.sort_values("at")
+        found, moves, total = np.zeros((len(words), states)), np.zeros(states * (states + 1)), 0.0
+        if len(texts):
+            chances = smoothed(words[sums].to_numpy(np.float64), per_state, distinct)
+            found, moves, starts, total = chain.expected(unpacked(texts), chances)
+            moves = np.append(starts, moves)
+        return pd.concat(map(pd.DataFrame, word_lists(int(words["block"].iloc[0]), words["word"].tolist(),
+                                                      words["here"].to_numpy(), found, np.append(moves, total))))
+
+    before = -np.inf
+    while True:
+        per_state, moved, likelihood = _totals(lists, sums)
+        chain = normal(moved[:states], moved[states:].reshape(states, states))
+        if np.isfinite(likelihood):
+            log.info("log10 likelihood per token: %.5f", likelihood / max(1, learned_tokens))
+        # A word has one row in each block at most, so even the most frequent word is a small group.
+        everywhere = Window.partitionBy("word")
+        known = _listed(lists, sums).select("block", "at", "word", "here", F.sum("here").over(everywhere).alias("n"),
+                                            *[F.sum(s).over(everywhere).cast("float").alias(s) for s in sums])
+        if not learned_tokens or likelihood - before < least_gain * learned_tokens:
+            break
+        before = likelihood
+        lists = checkpointed(texts.where("learned").groupBy("_block").cogroup(known.groupBy("block")).applyInPandas(
+            count, f"block long, {of_lists}"))
 
     def score(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         words = words.sort_values("at")
-        count = words["n"].to_numpy()
-        codes = [np.frombuffer(zlib.decompress(c), np.int32) for c in texts["codes"]]
+        count, codes = words["n"].to_numpy(), unpacked(texts)
         chances = smoothed(words[sums].to_numpy(np.float64), per_state, distinct)
         base = np.log10((count + EXTRA) / (learned_tokens + EXTRA * (distinct + 1)))
         return pd.DataFrame({"id": texts["id"], "learned": texts["learned"], "n_tokens": [len(c) for c in codes],
                              "n_known": [int((count[c] > 0).sum()) for c in codes], "train_tokens": learned_tokens,
                              "base_score": [base[c].sum() for c in codes], "score": chain.log10(codes, chances)})
 
-    # A word has one row in each block at most, so even the most frequent word is a small group.
-    everywhere = Window.partitionBy("word")
-    known = listed.select("block", "at", F.sum("n").over(everywhere).alias("n"),
-                          *[F.sum(s).over(everywhere).cast("float").alias(s) for s in sums])
-    texts = kept.where("codes is not null").select(F.col("block").alias("_block"), "id", "learned", "codes")
-    found = texts.groupBy("_block").cogroup(known.groupBy("block")).applyInPandas(
+    found = texts.groupBy("_block").cogroup(known.drop("word", "here").groupBy("block")).applyInPandas(
         score, f"id {kind}, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return found.withColumnRenamed("id", id)
+
+
+def _listed(lists: DataFrame, sums: list[str]) -> DataFrame:
+    """One row for each word of each block: its place, its count ``here`` and its counts in each state."""
+    rows = lists.select("block", "at", F.posexplode(
+        F.arrays_zip(F.split("words", "\n").alias("word"), "counts", *sums)).alias("place", "w"))
+    return rows.select("block", (F.col("at") + F.col("place")).alias("at"), "w.word", F.col("w.counts").alias("here"),
+                       *[F.col(f"w.{s}").alias(s) for s in sums])
+
+
+def _totals(lists: DataFrame, sums: list[str]) -> tuple[np.ndarray, np.ndarray, float]:
+    """All words' counts in each state, the counts of starts and moves, and the log-likelihood."""
+    states = len(sums)
+    added = [F.aggregate(s, F.lit(0.0), lambda a, x: a + x) for s in sums]
+    moves = [F.col("moves")[i] for i in range(states * (states + 1) + 1)]
+    found = lists.agg(*[F.coalesce(F.sum(c), F.lit(0.0)) for c in added + moves]).first()
+    return np.array(found[:states]), np.array(found[states:-1]), found[-1]
