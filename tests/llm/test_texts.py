@@ -26,6 +26,15 @@ def test_language_of_unseen_texts(spark):
     assert language.in_known_language(docs, None).count() == 0
 
 
+def test_rare_languages_are_learned(spark):
+    rows = texts(3000) + [(5000 + i, "et aqua lapis lux domus silentium", "la") for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    network = language.train(docs, sample=100)
+    assert network.labels == ["de", "en", "la"]
+    found = docs.where("lang = 'la'").select(language.language(F.col("text"), network).alias("found")).collect()
+    assert {r.found.lang for r in found} == {"la"}
+
+
 def test_quality_of_unseen_texts(spark):
     rows = [(i, t if i % 3 else "$$$ ### BUY!!! " * (i % 7 + 2), None) for i, t, _ in texts(300)]
     docs = spark.createDataFrame(rows + [(900, None, None), (901, "", None)], "doc_id long, text string, label string")

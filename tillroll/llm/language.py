@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.samples import bounded_sample
+from tillroll.llm.samples import sample_of_each
 
 UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
@@ -112,12 +112,13 @@ def train(labelled: DataFrame, id: str = "doc_id", text: str = "text", lang: str
           sample: int = 4000, windows: int = 4, length: int = 256) -> ByteNetwork | None:
     """A network fitted to about ``sample`` labelled texts, up to ``windows`` windows from each.
 
+    Every label has texts in the sample, however rare it is.
     One window of each text is cut short, so that short texts are known too.
     Rows without a text or label are skipped; without any others there is no
     network.
     """
     usable = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    rows = bounded_sample(usable, id, sample).select(F.col(lang).alias("lang"), F.col(text).alias("text")).collect()
+    rows = sample_of_each(usable, id, lang, sample).select(F.col(lang).alias("lang"), F.col(text).alias("text")).collect()
     if not rows:
         return None
     labels, draw, x, y = sorted({r.lang for r in rows}), np.random.default_rng(1), [], []
