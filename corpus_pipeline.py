@@ -17,7 +17,7 @@ from tillroll.sources import read_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in one of the labelled languages."""
+    """Documents with text that a labelled language can be found for: all that have a letter."""
     return language.in_known_language(docs, language.train(docs.where(fold("doc_id", 4) != 2)))
 
 

@@ -23,7 +23,8 @@ def test_language_of_unseen_texts(spark):
         "doc_id", "lang", language.language(F.col("text"), network).alias("found")).collect()}
     assert np.mean([found[i].found.lang == found[i].lang for i in range(300, 400)]) > 0.97
     assert {found[i].found.lang for i in (900, 901, 902)} == {"und"}
-    assert language.in_known_language(docs, None).count() == 0
+    for known in (network, None):
+        assert {r.doc_id for r in language.in_known_language(docs, known).collect()} == set(range(400))
 
 
 def test_rare_languages_are_learned(spark):

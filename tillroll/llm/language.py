@@ -152,9 +152,13 @@ def language(text: Column, network: ByteNetwork | None) -> Column:
 
 
 def in_known_language(docs: DataFrame, network: ByteNetwork | None, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text is in one of the network's languages, with all their columns.
+    """The rows of ``docs`` whose text can be in one of the network's languages, with all their columns.
 
-    Texts that are NULL or have no letter are in none and go.
+    Only texts that are NULL or have no letter go: the network gives every
+    other text the nearest of its languages. Without a network, all texts with
+    a letter stay.
     """
+    if network is None:
+        return docs.where(F.col(text).rlike(r"\p{L}"))
     return (docs.select(F.struct("*").alias("_row"), language(F.col(text), network).alias("_found"))
             .where(F.col("_found.lang") != UNDETERMINED).select("_row.*"))
