@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
+    centroids,
     contamination,
     language,
     likelihood,
@@ -14,11 +18,13 @@ from tillroll.llm import (
     quality,
     sharding,
     simhash,
+    tokens,
     urls,
     vectors,
+    whitening,
 )
 from tillroll.llm.samples import fold
-from tillroll.sources import read_table
+from tillroll.sources import read_table, work_folder
 
 #: Shards that a corpus is dealt into.
 SHARDS = 24
@@ -94,3 +100,30 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     found = likelihood.scored(read_table(spark, data_dir, "documents"), fold("doc_id", 10) != 0)
     return found.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                         "base_score", "score")
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each document's ids stand in the token files written from all documents, and their checksum.
+
+    ``tokenizers`` is the folder of the tokenizer's file, by default the one that ``TOKENIZER_DIR`` names.
+    Id 2 ends a document.
+    """
+    definition = Path(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    path = work_folder(spark, "tokens")
+    tokens.write_tokens(read_table(spark, data_dir, "documents"), path, definition, end=2)
+    found = tokens.read_tokens(spark, path)
+    return found.select(F.col("id").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.crc32("ids").alias("ids_crc32"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding after five rounds of k-means from 40 vectors chosen by hash."""
+    points = centroids.whole_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", length=64, scale=256)
+    found = centroids.clustered(points, centroids.smallest_hashes(points, 40, seed=2), rounds=5)
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the 16 components that hold most variance."""
+    return whitening.whitened(read_table(spark, data_dir, "embeddings")).withColumnRenamed("id", "vec_id")
