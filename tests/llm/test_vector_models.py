@@ -91,7 +91,7 @@ def test_whitened_vectors_match_numpy(spark):
 
 
 def test_deviation_beyond_a_long_is_null(spark):
-    rows = spark.createDataFrame([(1, [0.0, 1e13]), (2, [1.0, 0.0]), (3, [0.0, 0.0])], "vec_id long, embedding array<double>")
+    rows = spark.createDataFrame([(1, [0.0, 3e7]), (2, [1.0, 0.0]), (3, [0.0, 0.0])], "vec_id long, embedding array<double>")
     assert {r.id: r.deviation for r in whitening.whitened(rows).collect()}[1] is None
 
 

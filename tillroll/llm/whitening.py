@@ -85,23 +85,26 @@ def components(matrix: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _added_up(rows: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """The sum over all rows of ``part``, which turns a block of vectors into numbers to add up.
+    """The sum over all rows of ``part``, which turns a block of vectors into an array of ``kind``.
 
-    Each task sends one sum per number; Spark adds up those of all tasks.
+    Each task adds up its own rows, 16 tasks add up what those found, and the
+    driver adds the last 16 sums.
     """
-    def add(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = None
-        for block in parts:
-            if len(block):
-                found = part(np.stack(block["x"])).ravel()
-                total = found if total is None else total + found
-        if total is not None:
-            yield pd.DataFrame({"at": np.arange(len(total)), "value": total})
-
-    sums = rows.select("x").mapInPandas(add, f"at int, value {kind}")
-    exact = "decimal(38,0)" if kind == "long" else kind
-    found = sums.groupBy("at").agg(F.sum(F.col("value").cast(exact)).alias("value")).orderBy("at").collect()
-    return np.array([r["value"] for r in found], object if kind == "long" else float)
+    def add(column: str, part: Callable[[np.ndarray], np.ndarray]) -> Callable:
+        def run(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = None
+            for block in blocks:
+                if len(block):
+                    found = part(np.stack(block[column])).ravel()
+                    total = found if total is None else total + found
+            if total is not None:
+                yield pd.DataFrame({"sums": [total]})
+        return run
+
+    schema = f"sums array<{kind}>"
+    by_task = rows.select("x").mapInPandas(add("x", part), schema)
+    found = by_task.repartition(16).mapInPandas(add("sums", lambda sums: sums.sum(axis=0)), schema).collect()
+    return np.sum([np.array(r["sums"], object if kind == "long" else float) for r in found], axis=0)
 
 
 def whitened(rows: DataFrame, id: str = "vec_id", vector: str = "embedding", most: int = 16, scale: int = 64,
@@ -117,14 +120,14 @@ def whitened(rows: DataFrame, id: str = "vec_id", vector: str = "embedding", mos
     ``identity_error`` is how far the covariance of the whitened vectors is from
     the identity at most.
 
-    Vectors that are NULL, empty or hold NULL or non-finite entries are left
-    out, and so are those of another length than most. Components without
+    Vectors that are NULL, empty or hold NULL or non-finite entries (or scaled
+    ones of 2 ** 31 or more) are left out, and so are those of another length than most. Components without
     variance are left out too, so an empty table or one with equal vectors
     only gives no rows. The covariance must fit into memory: its size
     depends on the vectors' length alone.
     """
     scaled = F.transform(vector, lambda c: c.cast("double") * scale)
-    sound = (F.size(vector) > 0) & F.forall(scaled, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < 2.0 ** 52))
+    sound = (F.size(vector) > 0) & F.forall(scaled, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < 2.0 ** 31))
     given = rows.where(sound).select(F.col(id).alias("id"), F.transform(scaled, lambda c: F.floor(c) + offset).alias("x"))
     kind = rows.schema[id].dataType.simpleString()
     schema = (f"id {kind}, component int, n long, deviation long, whitened double, explained double, "
