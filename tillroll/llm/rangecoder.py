@@ -19,7 +19,7 @@ BLOCK = 4096
 #: Blocks coded side by side, and the cells that their tables may have.
 LANES, CELLS = 1024, 1 << 23
 
-_HEAD = struct.Struct("<4sQII")
+_HEAD = "<4sQII"
 _MAGIC = b"TRC1"
 _WORD = 31
 _MASK = (1 << _WORD) - 1
@@ -167,7 +167,7 @@ def encode(ids: np.ndarray) -> bytes:
     levels = np.frexp(counts[known])[1].astype(np.uint8) - np.uint8(1)
     blocks = -(-len(ids) // BLOCK)
     steps = -(-len(ids) // max(1, blocks))
-    out = [_HEAD.pack(_MAGIC, len(ids), blocks, len(known)), known.astype("<u4").tobytes(), levels.tobytes()]
+    out = [struct.pack(_HEAD, _MAGIC, len(ids), blocks, len(known)), known.astype("<u4").tobytes(), levels.tobytes()]
     if not blocks:
         return b"".join(out)
     number = np.zeros(len(counts), np.int64)
@@ -194,10 +194,10 @@ def encode(ids: np.ndarray) -> bytes:
 
 def decode(data: bytes) -> np.ndarray:
     """The ids in ``data``; a block that doesn't fit its checksum is an error."""
-    magic, length, blocks, distinct = _HEAD.unpack_from(data)
+    magic, length, blocks, distinct = struct.unpack_from(_HEAD, data)
     if magic != _MAGIC:
         raise ValueError("not a token file")
-    at = _HEAD.size
+    at = struct.calcsize(_HEAD)
 
     def take(kind: str, n: int) -> np.ndarray:
         nonlocal at
