@@ -22,7 +22,7 @@ from tillroll.operators import reporting as R
 from tillroll.operators import sales as S
 from tillroll.plans.customer_reports import AS_OF, load_members
 from tillroll.plans.sales_reports import BASE_YEAR, PEAK_THRESHOLD, SPLIT, YEAR, load_sales
-from tillroll.sources.tables import TableStore, table_counts, work_folder
+from tillroll.sources.tables import TableStore, open_store, table_counts, work_folder
 
 PREMIUM_TIER = "Elite"
 SUMMARY_TABLES = ["exec_summary", "store_performance_summary", "category_performance_summary",
@@ -209,14 +209,14 @@ def summary_results(sales: DataFrame, cust: DataFrame, as_of=AS_OF, base_year: i
 def publish_summaries(sales: DataFrame, cust: DataFrame, out_root: str, as_of=AS_OF,
                       base_year: int = BASE_YEAR, year: int = YEAR, premium_tier: str = PREMIUM_TIER,
                       run_ts=None) -> DataFrame:
-    """Overwrite the eight summary tables under ``out_root``; return their row counts.
+    """Overwrite the eight summary tables in ``out_root``; return their row counts.
 
-    Overwrite (not append) makes a rerun replace each table. A Parquet
-    overwrite is not atomic, so readers should not read a table while it
-    is being replaced.
+    ``out_root`` is a ``catalog.schema`` or a folder. Overwrite (not append) makes
+    a rerun replace each table. In a folder that isn't atomic, so readers should
+    not read a table there while it is being replaced.
     """
     spark = sales.sparkSession
-    store = TableStore(spark, out_root)
+    store = open_store(spark, out_root)
     for name, df in summary_results(sales, cust, as_of, base_year, year, premium_tier, run_ts).items():
         store.save(df, name, mode="overwrite")
     return table_counts(spark, out_root, SUMMARY_TABLES)

@@ -1,14 +1,14 @@
-"""Named Parquet tables under one root folder.
+"""Named Parquet tables in a folder or in a schema of Spark's catalog.
 
-A *namespace* is a folder (local, HDFS, S3, ...) and a table named ``t`` is
-the Parquet data at ``<root>/t.parquet`` -- one file or a folder of part
-files, both of which ``spark.read.parquet`` reads. This keeps the library
-independent of any metastore while letting every scan prune columns and
-push filters into Parquet.
+A place is either a folder (local, HDFS, S3, ...), where table ``t`` is the
+Parquet data at ``<root>/t.parquet`` -- one file or a folder of part files --
+or a ``catalog.schema``, where it is ``catalog.schema.t``. Either way every
+scan prunes columns and pushes filters into Parquet.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable, Sequence
 
@@ -58,13 +58,70 @@ class TableStore:
         return self.path(name)
 
 
+class CatalogStore:
+    """Reads and writes the tables of one schema, such as ``spark_catalog.sales``.
+
+    It has the methods of :class:`TableStore`. Every version of a table is
+    written to a folder of its own beside the schema's tables, and the table
+    is pointed to it only once all rows are there. So readers see the old rows
+    or the new ones, a run that fails midway leaves the old ones, and a table
+    may be overwritten with rows that are read from it. The folders of earlier
+    versions are kept.
+    """
+
+    def __init__(self, spark: SparkSession, schema: str):
+        self.spark = spark
+        self.schema = schema
+
+    def path(self, name: str) -> str:
+        return f"{self.schema}.{name}"
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.table(self.path(name))
+
+    def exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.path(name))
+
+    def save(self, df: DataFrame, name: str, mode: str = "errorifexists") -> str:
+        """Write ``df`` as table ``name``; the schema is created if missing.
+
+        ``mode`` is ``errorifexists``, ``overwrite`` (replaces rows and columns) or
+        ``append`` (adds rows to a table with the same columns).
+        """
+        table = self.path(name)
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema}")
+        found = self.exists(name)
+        if found and mode == "append":
+            df.select(self.read(name).columns).write.insertInto(table)
+            return table
+        if found and mode != "overwrite":
+            raise ValueError(f"table {table} exists")
+        folder = f"{self.spark.catalog.getDatabase(self.schema).locationUri}/{name}-{uuid.uuid4().hex}"
+        df.write.parquet(folder)
+        written = self.spark.read.parquet(folder)
+        if found and self.read(name).schema == written.schema:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+            self.spark.catalog.refreshTable(table)
+            return table
+        if found:
+            self.spark.sql(f"DROP TABLE {table}")
+        self.spark.catalog.createTable(table, path=folder, source="parquet")
+        return table
+
+
+def open_store(spark: SparkSession, place: str) -> TableStore | CatalogStore:
+    """The tables at ``place``: a ``catalog.schema`` name or else a folder."""
+    named = re.fullmatch(r"\w+\.\w+", place)
+    return CatalogStore(spark, place) if named else TableStore(spark, place)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan table ``name`` of the namespace at ``root``."""
-    return TableStore(spark, root).read(name)
+    """Scan table ``name`` of the folder or ``catalog.schema`` ``root``."""
+    return open_store(spark, root).read(name)
 
 
 def save_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists") -> str:
-    return TableStore(df.sparkSession, root).save(df, name, mode)
+    return open_store(df.sparkSession, root).save(df, name, mode)
 
 
 def table_counts(spark: SparkSession, root: str, names: Iterable[str]) -> DataFrame:
@@ -73,7 +130,7 @@ def table_counts(spark: SparkSession, root: str, names: Iterable[str]) -> DataFr
     A missing table gives no row and no error. Each count is a distributed
     aggregate; the per-table one-row results are unioned lazily.
     """
-    store = TableStore(spark, root)
+    store = open_store(spark, root)
     parts = [
         store.read(n).agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(n).alias("table_name"), "row_count")
