@@ -18,12 +18,16 @@ does not add rows.
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.files import read_file, write_file
+
 TEXT_RESULT_SCHEMA = ("request_id string, response string, duration_ms bigint, cost_usd double, "
                       "error string, error_type string")
 DIALOGUE_SCHEMA = "session_id string, turn bigint, question string, answer string, error string"
@@ -89,3 +93,38 @@ def generate_dialogues(questions: DataFrame, client_factory: Callable[[], object
 
     return (questions.select("session_id", F.col("turn").cast("long"), "question")
             .repartition(parallel_calls, "session_id").groupBy("session_id").applyInPandas(run, DIALOGUE_SCHEMA))
+
+
+def ask_once(requests: DataFrame, client_factory: Callable[[], object], model: str, answers: str,
+             system_prompt: str | None = None, parallel_calls: int = 32) -> DataFrame:
+    """``requests`` with ``response`` and ``error``, sending no prompt whose answer is saved in ``answers``.
+
+    ``requests`` has ``request_id`` and ``prompt``; a NULL prompt isn't sent.
+    ``answers`` is a folder shared by all tasks. Each answer is saved there as a
+    file of its own as soon as it comes, so neither a repeated task nor a later
+    run after a crash pays for it again. Failed calls aren't saved.
+    """
+    names = requests.columns
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        client = client_factory()
+        for rows in batches:
+            out = []
+            for request, prompt in zip(rows["request_id"], rows["prompt"]):
+                response = error = None
+                if prompt is not None:
+                    name = hashlib.sha256(json.dumps([request, prompt]).encode()).hexdigest()
+                    saved = read_file(answers, name)
+                    try:
+                        if saved is None:
+                            reply = client.ask([{"role": "user", "text": prompt}], model=model, system_prompt=system_prompt)
+                            saved = "".join(t for t in reply.text_blocks if t is not None).encode()
+                            write_file(answers, name, saved)
+                        response = saved.decode()
+                    except Exception as exc:
+                        error = _error_text(exc)
+                out.append((response, error))
+            yield rows.assign(response=[r for r, _ in out], error=[e for _, e in out])[[*names, "response", "error"]]
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in requests.schema)
+    return requests.repartition(parallel_calls, "request_id").mapInPandas(run, f"{schema}, response string, error string")

@@ -146,6 +146,40 @@ def tool_audit(events: DataFrame, policy: DataFrame, preview: int = 100,
         F.when(is_pre, F.col("reason")).alias("reason"), *keep)
 
 
+def blocked_calls_that_ran(events: DataFrame, policy: DataFrame, preview: int = 100) -> DataFrame:
+    """Tool calls that a rule blocks although a result was recorded for them, with the earliest result.
+
+    A call and its results share ``session_id`` and ``tool_use_id``. Results are
+    reduced to the earliest of each call before they are joined, and both sides
+    are spread by call, so a session with most of the events is no hot key.
+    """
+    screened, command_reason = screen_expr(shell_command())
+    calls = risk_decision_columns(events.where(F.col("hook_event_name") == PRE), policy)
+    blocked = _one_per_event(calls.where((F.col("decision") == "block") | (screened == "block")).select(
+        "event_id", "session_id", "tool_use_id", "tool", command_reason.alias("command_reason"),
+        F.col("reason").alias("permission_reason")))
+    results = audit_columns(events.where((F.col("hook_event_name") == POST) & F.col("tool_use_id").isNotNull()), preview)
+    earliest = results.groupBy("session_id", "tool_use_id").agg(
+        F.min_by(F.struct("event_id", "result_preview"), F.struct("event_time", "event_id")).alias("_first"))
+    return blocked.join(earliest, ["session_id", "tool_use_id"]).select(
+        "event_id", "session_id", "tool", "command_reason", "permission_reason",
+        F.col("_first.event_id").alias("result_event_id"), F.col("_first.result_preview").alias("result_preview"))
+
+
+def usage_counts(events: DataFrame) -> DataFrame:
+    """Calls, finished calls and blocked commands for each UTC hour of ``event_time`` and tool.
+
+    Copies of events must have been dropped.
+    """
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 3600) * 3600)
+    is_pre = F.col("hook_event_name") == PRE
+    screened, _ = screen_expr(shell_command())
+    return (events.where(F.col("hook_event_name").isin(PRE, POST))
+            .groupBy(hour.alias("hour"), F.coalesce("tool_name", F.lit("unknown")).alias("tool"))
+            .agg(F.count_if(is_pre).alias("calls"), F.count_if(~is_pre).alias("finished_calls"),
+                 F.count_if(is_pre & (screened == "block")).alias("blocked_commands")))
+
+
 def tool_call_latency(events: DataFrame, late_after_seconds: int = 300) -> DataFrame:
     """Per tool: calls, paired and unpaired hook events, latency and late deliveries.
 

@@ -157,3 +157,18 @@ def first_user_prompts(messages: DataFrame) -> DataFrame:
     first = F.min_by(message_text(), F.when(is_user, F.struct("seq", "message_id")))
     return (messages.filter(F.col("request_id").isNotNull() | is_user)
             .groupBy("request_id").agg(F.coalesce(first, F.lit("")).alias("prompt")))
+
+
+def unanswered_requests(messages: DataFrame) -> DataFrame:
+    """``(request_id, reason, prompt)`` for every request that failed or has no result message.
+
+    The last result message decides. ``prompt`` is the text of the first user message
+    with a text block, and NULL where there is none. Everything is one aggregation.
+    """
+    at = F.struct("seq", "message_id")
+    asked = (F.col("kind") == "user") & _has_text_block()
+    folded = messages.groupBy("request_id").agg(
+        F.max_by(F.struct("is_error"), F.when(F.col("kind") == "result", at)).alias("_result"),
+        F.min_by(message_text(), F.when(asked, at)).alias("prompt"))
+    reason = F.when(F.col("_result").isNull(), F.lit("unfinished")).when(F.col("_result.is_error"), F.lit("failed"))
+    return folded.withColumn("reason", reason).where("reason IS NOT NULL").select("request_id", "reason", "prompt")

@@ -8,6 +8,7 @@ results to ``out_dir`` before returning them, so the model is asked once.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -224,6 +225,40 @@ FROM c
 """
 
 
+def blocked_calls_that_ran(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tool calls that ran although the rules block them, with the reasons and the first result."""
+    return TL.blocked_calls_that_ran(load_events(spark, data_dir), load_policy(spark, data_dir))
+
+
+BLOCKED_CALLS_THAT_RAN_SQL = f"""
+WITH screened AS ({SCREEN_COMMANDS_SQL}), decided AS ({TOOL_RISK_DECISIONS_SQL}), audited AS ({AUDIT_LOG_SQL}),
+e AS (SELECT DISTINCT ON (event_id) * FROM tool_events ORDER BY event_id)
+SELECT e.event_id, e.session_id, coalesce(e.tool_name, 'unknown') AS tool, screened.reason AS command_reason,
+       decided.reason AS permission_reason, p.event_id AS result_event_id, audited.result_preview
+FROM e JOIN screened ON e.event_id = screened.event_id JOIN decided ON e.event_id = decided.event_id
+     JOIN e AS p ON p.hook_event_name = 'PostToolUse' AND p.session_id = e.session_id AND p.tool_use_id = e.tool_use_id
+     JOIN audited ON p.event_id = audited.event_id
+WHERE screened.decision = 'block' OR decided.decision = 'block'
+QUALIFY row_number() OVER (PARTITION BY e.event_id ORDER BY p.event_time, p.event_id) = 1
+"""
+
+
+def retry_failed_requests(spark: SparkSession, data_dir: str, client_factory: Callable[[], object], model: str,
+                          out_dir: str | None = None) -> DataFrame:
+    """Send the requests that failed or never finished to the model again.
+
+    Answers are saved in ``out_dir`` one by one. A later run with the same
+    folder returns them and sends only what has no answer yet. What each run
+    returns is a table of its own there.
+    """
+    out = out_dir or work_folder(spark, "retries")
+    run = f"retries_{uuid.uuid4().hex}"
+    store = TableStore(spark, out)
+    requests = TR.unanswered_requests(load_messages(spark, data_dir))
+    store.save(I.ask_once(requests, client_factory, model, f"{out}/answers"), run)
+    return store.read(run)
+
+
 def generate_text(spark: SparkSession, data_dir: str, client_factory: Callable[[], object],
                   model: str, system_prompt: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Ask the model once per request with the request's first user message.

@@ -20,6 +20,7 @@ from tillroll.operators import customers as C
 from tillroll.operators import inference as I
 from tillroll.operators import reporting as R
 from tillroll.operators import sales as S
+from tillroll.operators.figures import checked_figures
 from tillroll.plans.customer_reports import AS_OF, load_members
 from tillroll.plans.sales_reports import BASE_YEAR, PEAK_THRESHOLD, SPLIT, YEAR, load_sales
 from tillroll.sources.tables import TableStore, open_store, table_counts, work_folder
@@ -185,6 +186,11 @@ def extract_commentary(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.extract_commentary(history)
 
 
+def check_narrative_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dollar figure of every narrative, and whether the run's data holds it."""
+    return checked_figures(TableStore(spark, data_dir).read("insight_history"))
+
+
 def inline_report_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Markdown reports with chart images inlined as data URIs."""
     store = TableStore(spark, data_dir)
