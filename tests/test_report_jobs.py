@@ -9,6 +9,8 @@ from pathlib import Path
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from tables import rows_of, sorted_rows
+
 from tillroll.operators import reporting as R
 from tillroll.plans import reporting_jobs
 from tillroll.sources.tables import TableStore
@@ -116,3 +118,28 @@ def test_payload_of_empty_tables_and_members_without_a_name(spark, sf0001):
     nameless = members.withColumn("last_name", F.lit(None).cast("string"))
     found = json.loads(R.analysis_payload(sales, nameless, **how).first().payload)["high_value_at_risk"]
     assert found and {r["name"] for r in found} == {None}
+
+
+def test_published_summaries_give_the_same_payload_and_cards(spark, sf001, odd_dir, scratch):
+    for i, data in enumerate([sf001, odd_dir]):
+        place = f"{scratch}/{i}" if i else "spark_catalog.published_summaries"
+        reporting_jobs.publish_executive_summaries(spark, data, place)
+        read = json.loads(reporting_jobs.published_payload(spark, place).first().payload)
+        computed = json.loads(reporting_jobs.analysis_payload(spark, data).first().payload)
+        assert read.keys() == computed.keys()
+        for part, value in computed["executive_summary"].items():
+            assert abs(read["executive_summary"][part] - value) <= 1e-12 * abs(value)
+        assert {k: v for k, v in read.items() if k != "executive_summary"} == {k: v for k, v in computed.items() if k != "executive_summary"}
+        shown = reporting_jobs.render_executive_report(spark, data, f"{scratch}/reports{i}", summaries=place)
+        assert "kpi-value" in shown.first().html
+
+
+def test_published_tables_equal_the_analyses(spark, odd_dir, scratch):
+    from tillroll.plans import customer_reports, sales_reports
+    reporting_jobs.publish_executive_summaries(spark, odd_dir, scratch)
+    store = TableStore(spark, scratch)
+    jobs = {"store_performance_summary": sales_reports.store_performance, "category_performance_summary": sales_reports.category_performance,
+            "monthly_revenue_trend": sales_reports.monthly_trend, "seasonality_index": sales_reports.seasonality_index,
+            "customer_tier_summary": customer_reports.tier_summary}
+    for table, job in jobs.items():
+        assert sorted_rows(rows_of(store.read(table), 4)) == sorted_rows(rows_of(job(spark, odd_dir), 4)), table

@@ -34,6 +34,8 @@ def test_labels_ignore_case_and_bold_words_end_a_comment(spark):
 
 def test_marker_is_case_sensitive(spark):
     assert _comments(spark, "chart commentary\n**Seasonality:** x") == {}
+    assert _comments(spark, "Chart Commentary\n**Store Performance:** **Up** by **5%**\n**Seasonality:** \n\u00a0 ") == {
+        "05_store_performance.png": "**Up** by **5%**"}
 
 
 def test_comment_runs_to_section_end(spark):

@@ -124,26 +124,40 @@ def _ordered_list(df: DataFrame, by: Sequence[str], order: list[Column], fields:
 
 def analysis_payload(sales: DataFrame, cust: DataFrame, as_of, base_year: int, year: int,
                      premium_tier: str, by: Sequence[str] = ()) -> DataFrame:
-    """One JSON document per report key for the narrative prompt.
+    """One JSON document per report key for the narrative prompt, computed from the base tables.
+
+    See :func:`summary_payload`. The company-wide report has key ``'all'``.
+    """
+    if by:
+        summary = exec_summary(sales, cust, as_of, base_year, year, premium_tier, by=by, with_timestamp=False)
+    else:
+        # A summary without a key has its row also where the tables are empty.
+        summary = exec_summary(sales, cust, as_of, base_year, year, premium_tier, with_timestamp=False)
+        summary, sales, cust = (d.withColumn("report_key", F.lit("all")) for d in (summary, sales, cust))
+        by = ["report_key"]
+    return summary_payload({
+        "exec_summary": summary,
+        "store_performance_summary": S.store_performance(sales, by=by),
+        "category_performance_summary": S.category_performance(sales, by=by),
+        "customer_tier_summary": C.tier_summary(cust, by=by),
+        "customer_activity_summary": C.activity_status(cust, as_of, by=by),
+        "high_value_at_risk_customers": C.high_value_at_risk(cust, as_of, k=10, by=by),
+        "seasonality_index": S.seasonality_index(sales, by=by),
+    }, by)
+
+
+def summary_payload(summaries: dict[str, DataFrame], by: Sequence[str]) -> DataFrame:
+    """The narrative's JSON document of each report key, from summary tables that have the columns ``by``.
 
     Holds the executive summary numbers plus ordered lists: top and bottom
     five stores, categories, tiers, activity bands, ten at-risk customers and
-    the seasonality index. The company-wide report has key ``'all'``.
+    the seasonality index.
     """
-    if not by:
-        sales = sales.withColumn("report_key", F.lit("all"))
-        cust = cust.withColumn("report_key", F.lit("all"))
-        by = ["report_key"]
-        # A summary without a key has its row also where the tables are empty.
-        summ = exec_summary(sales, cust, as_of, base_year, year, premium_tier, with_timestamp=False)
-        summ = summ.withColumn("report_key", F.lit("all"))
-    else:
-        summ = exec_summary(sales, cust, as_of, base_year, year, premium_tier, by=by, with_timestamp=False)
     key = list(by)
+    summ = summaries["exec_summary"].drop("report_generated_at")
     summ = summ.select(*key, F.struct(*[c for c in summ.columns if c not in key]).alias("executive_summary"))
 
-    stores = S.store_performance(sales, by=key)
-    ranked = stores.withColumn(
+    ranked = summaries["store_performance_summary"].withColumn(
         "_p", F.row_number().over(Window.partitionBy(*key).orderBy(
             F.col("total_revenue").desc_nulls_last(), "store_id")))
     ranked = ranked.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*key)))
@@ -151,31 +165,29 @@ def analysis_payload(sales: DataFrame, cust: DataFrame, as_of, base_year: int, y
     top = _ordered_list(ranked.filter(F.col("_p") <= 5), key, [F.col("_p")], store_fields, "top_stores")
     bottom = _ordered_list(ranked.filter(F.col("_p") > F.col("_n") - 5), key, [F.col("_p")], store_fields,
                            "bottom_stores")
-    cats = S.category_performance(sales, by=key)
     categories = _ordered_list(
-        cats, key, [F.col("total_revenue").isNull(), -F.coalesce(F.col("total_revenue"), F.lit(0.0)),
-                    F.col("category")],
+        summaries["category_performance_summary"], key,
+        [F.col("total_revenue").isNull(), -F.coalesce(F.col("total_revenue"), F.lit(0.0)), F.col("category")],
         [F.col("category"), F.col("total_revenue").alias("revenue"), F.col("revenue_share_pct").alias("share_pct")],
         "categories")
-    tiers_raw = C.tier_summary(cust, by=key)
     tiers = _ordered_list(
-        tiers_raw, key, [F.col("total_spend").isNull(), -F.coalesce(F.col("total_spend"), F.lit(0.0)),
-                         F.col("membership_tier")],
+        summaries["customer_tier_summary"], key,
+        [F.col("total_spend").isNull(), -F.coalesce(F.col("total_spend"), F.lit(0.0)), F.col("membership_tier")],
         [F.col("membership_tier").alias("tier"), F.col("customer_count").alias("customers"),
          F.col("pct_of_customers").alias("pct_customers"), F.col("pct_of_revenue").alias("revenue_pct"),
          F.col("avg_lifetime_spend").alias("avg_ltv")], "customer_tiers")
     act = _ordered_list(
-        C.activity_status(cust, as_of, by=key), key, [F.col("activity_status")],
+        summaries["customer_activity_summary"], key, [F.col("activity_status")],
         [F.col("activity_status").alias("status"), F.col("customers"), F.col("pct"),
          F.col("total_value_at_risk").alias("value_at_risk")], "customer_activity")
-    risk_rows = C.high_value_at_risk(cust, as_of, k=10, by=key, keep_position=True)
     risk = _ordered_list(
-        risk_rows, key, [F.col("_r")],
+        summaries["high_value_at_risk_customers"], key, [-F.col("lifetime_spend"), F.col("customer_id")],
         [F.col("customer_id"), F.concat("first_name", F.lit(" "), "last_name").alias("name"),
          F.col("membership_tier").alias("tier"), F.col("lifetime_spend").alias("ltv"),
          F.col("days_since_visit").alias("days_inactive")], "high_value_at_risk")
+    risk = risk.withColumn("high_value_at_risk", F.slice("high_value_at_risk", 1, 10))
     season = _ordered_list(
-        S.seasonality_index(sales, by=key), key, [F.col("month_num")],
+        summaries["seasonality_index"], key, [F.col("month_num")],
         [F.col("month_num").alias("month"), F.col("seasonality_index").alias("index")], "seasonality")
 
     out = summ
@@ -235,17 +247,20 @@ def latest_insight(history: DataFrame, keys: DataFrame, run_ts=None) -> DataFram
         F.when(has, F.col("generated_at")).otherwise(ts).alias("generated_at"))
 
 
-def _quote(text: str) -> str:
-    return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"
-
-
 def _trim_ws(c: Column) -> Column:
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
-def _commentary_pattern(keyword: str) -> str:
-    """``**keyword...:**`` then the shortest text up to ``**`` and a letter, or the end."""
-    return r"(?isU)\*\*" + _quote(keyword) + r"[^:]*:\*\*\s*(.+?)(?=\*\*\p{L}|\z)"
+def _comment_after(section: Column, keyword: str) -> Column:
+    """The text behind the first bold label that starts with ``keyword`` and ends in a colon, up to the next bold word.
+
+    NULL without such a label, or where only white space follows it.
+    """
+    label = F.lit(rf"(?i)\*\*\Q{keyword}\E[^:]*:\*\*")
+    behind = _trim_ws(F.element_at(F.split(section, label, 2), 2))
+    # Text that begins with a bold word isn't empty: its first character belongs to the comment.
+    comment = F.concat(F.substring(behind, 1, 1), F.element_at(F.split(F.substr(behind, F.lit(2)), F.lit(r"\*\*(?=\p{L})"), 2), 1))
+    return F.when(F.size(F.split(section, label, 2)) == 2, F.nullif(comment, F.lit("")))
 
 
 def extract_commentary(runs: DataFrame, text_col: str = "insights",
@@ -253,23 +268,21 @@ def extract_commentary(runs: DataFrame, text_col: str = "insights",
                        id_cols: Sequence[str] = ("run_id", "report_key")) -> DataFrame:
     """Per narrative and chart, the commentary line after the commentary marker.
 
-    The section starts after the first case-sensitive marker. For each chart
-    keyword (case ignored) the comment runs from after ``**keyword...:**``
-    to the next ``**`` followed by a letter, or the section's end; it is
-    trimmed and newline runs become one space. No match, no row.
+    The section starts after the first case-sensitive marker. The comment on a
+    chart follows the bold label that names it (case ignored) and ends at the
+    next bold word or with the section. It is trimmed and newline runs become
+    one space. Without a label or text behind it there is no row.
     """
     txt = F.col(text_col)
     section = F.substr(txt, F.instr(txt, F.lit(COMMENTARY_MARKER)) + F.lit(len(COMMENTARY_MARKER)))
-    found = F.array(*[F.struct(F.lit(f).alias("file_name"),
-                               F.regexp_extract("_section", _commentary_pattern(kw), 1).alias("raw"))
+    found = F.array(*[F.struct(F.lit(f).alias("file_name"), _comment_after(F.col("_section"), kw).alias("text"))
                       for f, _, kw in charts])
-    base = (runs.filter(txt.isNotNull() & (F.instr(txt, F.lit(COMMENTARY_MARKER)) > 0))
+    return (runs.filter(F.instr(txt, F.lit(COMMENTARY_MARKER)) > 0)
             .select(*id_cols, section.alias("_section"))
-            .select(*id_cols, F.explode(found).alias("_p")))
-    return (base.withColumn("_raw", F.col("_p.raw"))
-            .filter(F.col("_raw") != "")
+            .select(*id_cols, F.explode(found).alias("_p"))
+            .filter(F.col("_p.text").isNotNull())
             .select(*id_cols, F.col("_p.file_name").alias("file_name"),
-                    _trim_ws(F.regexp_replace(_trim_ws(F.col("_raw")), r"\n+", " ")).alias("commentary")))
+                    _trim_ws(F.regexp_replace(_trim_ws(F.col("_p.text")), r"\n+", " ")).alias("commentary")))
 
 
 # --------------------------------------------------------------------------

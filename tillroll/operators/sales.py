@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.checkpoints import checkpointed
 from tillroll.functions.exprs import as_date, pct, ratio, round_half_up, to_py_date, total_over
 
 
@@ -40,6 +41,20 @@ def sales_profile(sales: DataFrame) -> DataFrame:
     )
 
 
+def totals_by(sales: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame]:
+    """Sales summed by each of ``columns`` on its own, from a single pass over ``sales``.
+
+    The results have the columns of a sales table, so the operators here that only
+    add up revenue, transactions and units by that column give the same on them.
+    """
+    sums = (sales.groupingSets([[c] for c in columns], *columns)
+            .agg(*[F.sum(c).alias(c) for c in ("revenue", "transaction_count", "units_sold")], F.grouping_id().alias("_set")))
+    sums = checkpointed(sums)
+    # A set's number has a bit for every column that it leaves out, the first column's being the highest.
+    every = 2 ** len(columns) - 1
+    return {c: sums.where(F.col("_set") == every - 2 ** (len(columns) - 1 - i)).drop("_set") for i, c in enumerate(columns)}
+
+
 def revenue_overview(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Headline totals: revenue, transactions, units, ticket, stores, months, range."""
     agg = sales.groupBy(*by).agg(

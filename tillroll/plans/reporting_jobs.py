@@ -199,19 +199,30 @@ def inline_report_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_results(sales: DataFrame, cust: DataFrame, as_of=AS_OF, base_year: int = BASE_YEAR,
                     year: int = YEAR, premium_tier: str = PREMIUM_TIER, run_ts=None) -> dict[str, DataFrame]:
-    """The eight summary results, keyed by the table each is saved as."""
+    """The eight summary results, keyed by the table each is saved as.
+
+    Sales are read and added up once for all of them.
+    """
+    sums = S.totals_by(sales, ["store_id", "category", "month"])
     return {
-        "exec_summary": R.exec_summary(sales, cust, as_of, base_year, year, premium_tier, run_ts=run_ts),
-        "store_performance_summary": S.store_performance(sales),
-        "category_performance_summary": S.category_performance(sales),
+        "exec_summary": R.exec_summary(sums["month"], cust, as_of, base_year, year, premium_tier, run_ts=run_ts),
+        "store_performance_summary": S.store_performance(sums["store_id"]),
+        "category_performance_summary": S.category_performance(sums["category"]),
         "customer_tier_summary": C.tier_summary(cust),
         "customer_activity_summary": C.activity_status(cust, as_of),
         "high_value_at_risk_customers": C.high_value_at_risk(cust, as_of),
-        "monthly_revenue_trend": S.monthly_trend(sales),
-        "seasonality_index": S.seasonality_index(sales),
+        "monthly_revenue_trend": S.monthly_trend(sums["month"]),
+        "seasonality_index": S.seasonality_index(sums["month"]),
     }
 
 
+def published_payload(spark: SparkSession, summaries: str) -> DataFrame:
+    """The company-wide narrative payload from the summary tables published in ``summaries``."""
+    store = open_store(spark, summaries)
+    tables = {name: store.read(name).withColumn("report_key", F.lit("all")) for name in SUMMARY_TABLES}
+    return R.summary_payload(tables, ["report_key"])
+
+
 def publish_summaries(sales: DataFrame, cust: DataFrame, out_root: str, as_of=AS_OF,
                       base_year: int = BASE_YEAR, year: int = YEAR, premium_tier: str = PREMIUM_TIER,
                       run_ts=None) -> DataFrame:
@@ -237,21 +248,17 @@ def publish_executive_summaries(spark: SparkSession, data_dir: str, out_dir: str
                              as_of, base_year, year, premium_tier)
 
 
-def record_insights(spark: SparkSession, sales: DataFrame, cust: DataFrame, history_root: str,
-                    client_factory: Callable[[], object], model: str, as_of=AS_OF,
-                    base_year: int = BASE_YEAR, year: int = YEAR, premium_tier: str = PREMIUM_TIER,
-                    by=(), system_prompt: str | None = None, run_ts=None) -> DataFrame:
-    """Ask the model for one narrative per report key and append it to the history.
+def record_insights(payloads: DataFrame, history_root: str, client_factory: Callable[[], object], model: str,
+                    as_of=AS_OF, system_prompt: str | None = None, run_ts=None) -> DataFrame:
+    """Ask the model for one narrative per row of ``payloads`` and append it to the history.
 
-    The run has tables of its own for payloads, replies and finished rows: what
-    the history keeps is what the model was shown, and no call is repeated.
-    The rows are appended to ``ai_executive_insights`` and returned.
+    ``payloads`` has ``report_key`` and ``payload``. The run has tables of its own
+    for payloads, replies and finished rows: what the history keeps is what the
+    model was shown, and no call is repeated. ``history_root`` is a folder or a
+    ``catalog.schema``. The rows are appended to ``ai_executive_insights`` there and returned.
     """
     run_ts = run_ts or R.run_timestamp()
-    payloads = R.analysis_payload(sales, cust, as_of, base_year, year, premium_tier, by=by)
-    if by:
-        payloads = payloads.withColumn("report_key", F.col(by[0]).cast("string"))
-    store = TableStore(spark, history_root)
+    store = open_store(payloads.sparkSession, history_root)
     run_name = "insight_run_" + run_ts.strftime("%Y%m%dT%H%M%S") + "_" + uuid.uuid4().hex
     store.save(payloads.select("report_key", "payload"), f"{run_name}_payloads")
     payloads = store.read(f"{run_name}_payloads")
@@ -274,29 +281,34 @@ def record_insights(spark: SparkSession, sales: DataFrame, cust: DataFrame, hist
 
 def record_executive_insights(spark: SparkSession, data_dir: str, client_factory: Callable[[], object],
                               model: str, out_dir: str | None = None, by_region: bool = False,
-                              as_of: str = AS_OF, run_ts=None) -> DataFrame:
-    """Record the narrative of the company-wide report (or one per region)."""
-    sales, cust = _tables(spark, data_dir)
-    by = ()
-    if by_region:
-        from tillroll.plans.regional_reports import members_with_region, sales_with_region
-        sales, cust, by = sales_with_region(spark, data_dir), members_with_region(spark, data_dir), ("region",)
-    return record_insights(spark, sales, cust, out_dir or work_folder(spark, "insights"), client_factory,
-                           model, as_of, by=by, run_ts=run_ts)
+                              as_of: str = AS_OF, run_ts=None, summaries: str | None = None) -> DataFrame:
+    """Record the narrative of the company-wide report (or one per region).
 
-
-def render_reports(spark: SparkSession, sales: DataFrame, cust: DataFrame, history: DataFrame,
-                   assets: DataFrame, out_root: str, as_of=AS_OF, base_year: int = BASE_YEAR,
+    ``summaries`` names the folder or ``catalog.schema`` of published summary tables; the
+    company-wide payload is then read from them instead of the base tables.
+    """
+    if summaries and not by_region:
+        payloads = published_payload(spark, summaries)
+    elif by_region:
+        from tillroll.plans.regional_reports import regional_payloads
+        payloads = regional_payloads(spark, data_dir, as_of).withColumnRenamed("region", "report_key")
+    else:
+        payloads = analysis_payload(spark, data_dir, as_of)
+    return record_insights(payloads, out_dir or work_folder(spark, "insights"), client_factory, model, as_of, run_ts=run_ts)
+
+
+def render_reports(spark: SparkSession, summary: DataFrame, history: DataFrame,
+                   assets: DataFrame, out_root: str, base_year: int = BASE_YEAR,
                    year: int = YEAR, premium_tier: str = PREMIUM_TIER, run_ts=None) -> DataFrame:
     """Render and write one HTML report per report key; return the report rows.
 
+    ``summary`` is the executive summary, computed or as published.
     Keys are those found in the chart assets or the narrative history. The
     HTML of each key is written to
     ``<out_root>/html/report_key=<key>/report.html``. ``out_root`` should be a new
     folder: existing reports there are an error, never replaced.
     """
     run_ts = run_ts or R.run_timestamp()
-    summary = R.exec_summary(sales, cust, as_of, base_year, year, premium_tier, run_ts=run_ts)
     cards = R.kpi_cards(summary, base_year, year, premium_tier)
     latest = R.latest_insight(history, assets, run_ts)
     newest_runs = latest.filter(F.col("run_id").isNotNull()).select("run_id", "report_key", "insights")
@@ -324,12 +336,16 @@ def _rename_parts(spark: SparkSession, folders: str, name: str) -> None:
 
 def render_executive_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             as_of: str = AS_OF, base_year: int = BASE_YEAR, year: int = YEAR,
-                            premium_tier: str = PREMIUM_TIER) -> DataFrame:
-    """Render the executive reports from the tables in ``data_dir``."""
+                            premium_tier: str = PREMIUM_TIER, summaries: str | None = None) -> DataFrame:
+    """Render the executive reports from the tables in ``data_dir``.
+
+    The headline figures come from the ``exec_summary`` published in ``summaries``, if that is given.
+    """
     store = TableStore(spark, data_dir)
-    sales, cust = _tables(spark, data_dir)
-    return render_reports(spark, sales, cust, store.read("insight_history"), store.read("chart_assets"),
-                          out_dir or work_folder(spark, "reports"), as_of, base_year, year, premium_tier)
+    summary = (open_store(spark, summaries).read("exec_summary") if summaries
+               else exec_summary(spark, data_dir, as_of, base_year, year, premium_tier))
+    return render_reports(spark, summary, store.read("insight_history"), store.read("chart_assets"),
+                          out_dir or work_folder(spark, "reports"), base_year, year, premium_tier)
 
 
 def full_reporting_run(spark: SparkSession, data_dir: str, client_factory: Callable[[], object], model: str,
@@ -355,8 +371,7 @@ def full_reporting_run(spark: SparkSession, data_dir: str, client_factory: Calla
     sales, cust = base.read("store_sales_monthly"), base.read("customer_golden_view")
     publish_summaries(sales, cust, f"{out}/summaries", as_of, base_year, year, premium_tier, run_ts)
     steps.append((2, "publish", f"{out}/summaries", SUMMARY_TABLES))
-    record_insights(spark, sales, cust, f"{out}/insights", client_factory, model, as_of, base_year, year,
-                    premium_tier, run_ts=run_ts)
+    record_insights(published_payload(spark, f"{out}/summaries"), f"{out}/insights", client_factory, model, as_of, run_ts=run_ts)
     steps.append((3, "narrate", f"{out}/insights", ["ai_executive_insights"]))
     charts = TableStore(spark, f"{out}/charts")
     charts.save(chart_data(sales, cust, as_of, base_year, year), "chart_series")
@@ -367,8 +382,8 @@ def full_reporting_run(spark: SparkSession, data_dir: str, client_factory: Calla
     history = given.select("run_id", "report_key", "insights", "model_used", "generated_at").unionByName(
         new_rows.select(F.abs(F.xxhash64("report_key", "generated_at")).alias("run_id"), "report_key", "insights",
                         "model_used", "generated_at"))
-    render_reports(spark, sales, cust, history, charts.read("chart_images"), f"{out}/reports", as_of, base_year,
-                   year, premium_tier, run_ts)
+    summary = TableStore(spark, f"{out}/summaries").read("exec_summary")
+    render_reports(spark, summary, history, charts.read("chart_images"), f"{out}/reports", base_year, year, premium_tier, run_ts)
     steps.append((5, "report", f"{out}/reports", ["executive_reports"]))
     parts = [table_counts(spark, root, names).select(F.lit(i).alias("step"), F.lit(name).alias("step_name"),
                                                      "table_name", "row_count")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import generate as G
 from tillroll.operators import sales as S
+from tillroll.operators.forecast import forecast_sales
 from tillroll.sources.tables import TableStore
 
 AS_OF = "2025-11-30"
@@ -277,3 +278,8 @@ FROM a, generate_series(CAST(date_trunc('month', as_of - INTERVAL 540 DAY) AS DA
 WHERE CAST(m AS DATE) >= as_of - INTERVAL 540 DAY
 ORDER BY 1
 """
+
+
+def forecast_store_sales(spark: SparkSession, data_dir: str, first_month: str = "2025-09-01") -> DataFrame:
+    """The expected revenue of each store and category in the twelve months from ``first_month``."""
+    return forecast_sales(load_sales(spark, data_dir), first_month)
