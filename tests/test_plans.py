@@ -13,7 +13,7 @@ READ_ONLY_JOBS = [
     (mod, name) for mod in (sales_reports, customer_reports, regional_reports, agent_logs)
     for name, fn in inspect.getmembers(mod, inspect.isfunction)
     if fn.__module__ == mod.__name__ and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]
-    and not name.startswith("load") and name not in ("generate_text", "generate_dialogues")
+    and not name.startswith("load") and "client_factory" not in inspect.signature(fn).parameters
 ] + [(reporting_jobs, n) for n in ("exec_summary", "kpi_cards", "analysis_payload", "latest_insight",
                                      "extract_commentary", "inline_report_images")]
 

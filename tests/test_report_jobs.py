@@ -92,23 +92,6 @@ def test_record_insights_appends(spark, sf001, scratch):
     assert all(r.insights.endswith("made-up line.") and r.model_used == "m" for r in first + second)
 
 
-def test_chart_images_are_svg_bar_charts(spark, sf001):
-    import xml.etree.ElementTree as ET
-    from tillroll.operators import reporting as R
-    series = reporting_jobs.chart_series(spark, sf001).cache()
-    images = {r.file_name: r for r in R.chart_images(series).collect()}
-    assert set(images) == set(R.CHART_SOURCES)
-    for file_name, row in images.items():
-        root = ET.fromstring(bytes(row.content).decode("utf-8"))
-        bars = [e for e in root.iter("{http://www.w3.org/2000/svg}rect") if e.find(
-            "{http://www.w3.org/2000/svg}title") is not None]
-        chart = R.CHART_SOURCES[file_name]
-        first = series.filter(F.col("chart") == chart).agg(F.min("series")).first()[0]
-        assert len(bars) == series.filter((F.col("chart") == chart) & (F.col("series") == first)).count()
-        assert row.asset_path == "reports/all/" + file_name and row.mime == "image/svg+xml"
-    series.unpersist()
-
-
 def test_payload_of_empty_tables_and_members_without_a_name(spark, sf0001):
     sales = spark.read.parquet(sf0001 + "/store_month_sales.parquet")
     members = spark.read.parquet(sf0001 + "/member_profiles.parquet")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import as_date, days_idle, pct, round_half_up, to_py_date, total_over
-from tillroll.operators.ranking import ordered_positions
+from tillroll.operators.ranking import first_rows, ordered_positions
 
 # Activity bands by days since the last visit, upper bound included, first match wins.
 ACTIVITY_BANDS = [
@@ -146,11 +146,12 @@ def high_value_at_risk(cust: DataFrame, as_of, days: int = 60, min_spend: float
             .select(*cols, "_r").orderBy(*by, "_r").drop("_r"))
 
 
-def top_customers(cust: DataFrame, k: int = 20) -> DataFrame:
+def top_customers(cust: DataFrame, k: int = 20, by: Sequence[str] = ()) -> DataFrame:
     """The ``k`` customers with the highest lifetime spend (NULL last, ties by id)."""
-    return (cust.orderBy(F.col("lifetime_spend").desc_nulls_last(), "customer_id").limit(k)
-            .select("customer_id", "first_name", "last_name", "membership_tier",
-                    "home_club_id", "lifetime_spend", "total_visits", "avg_basket_size"))
+    order = [F.col("lifetime_spend").desc_nulls_last(), F.col("customer_id")]
+    return first_rows(cust, order, k, by).orderBy(*by, "position").select(
+        *by, "customer_id", "first_name", "last_name", "membership_tier",
+        "home_club_id", "lifetime_spend", "total_visits", "avg_basket_size")
 
 
 def category_spend_by_tier(cust: DataFrame,
@@ -159,23 +160,29 @@ def category_spend_by_tier(cust: DataFrame,
                                ("meat_seafood", "spend_meat_seafood"),
                                ("electronics", "spend_electronics"),
                                ("household", "spend_household"),
-                               ("beverages", "spend_beverages"))) -> DataFrame:
-    """Mean spend of chosen categories per tier, tiers by mean lifetime spend."""
-    agg = cust.groupBy("membership_tier").agg(
+                               ("beverages", "spend_beverages")),
+                           by: Sequence[str] = (), position: str | None = None) -> DataFrame:
+    """Mean spend of chosen categories per tier, tiers by mean lifetime spend.
+
+    ``position`` names a column for a tier's place, if one is wanted.
+    """
+    agg = cust.groupBy(*by, "membership_tier").agg(
         *[round_half_up(F.avg(src), 2).alias(name) for name, src in columns],
         F.avg("lifetime_spend").alias("_ltv"))
-    return (agg.orderBy(F.col("_ltv").desc_nulls_last(), "membership_tier")
-            .drop("_ltv"))
+    order = [F.col("_ltv").desc_nulls_last(), F.col("membership_tier").asc_nulls_last()]
+    if position:
+        agg = agg.withColumn(position, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    return agg.orderBy(*by, *order).drop("_ltv")
 
 
-def home_store_value(cust: DataFrame, k: int = 10) -> DataFrame:
+def home_store_value(cust: DataFrame, k: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """The ``k`` home stores whose customers hold the most lifetime spend."""
-    return (cust.groupBy(F.col("home_club_id").alias("store_id"))
-            .agg(F.count(F.lit(1)).alias("customer_count"),
-                 F.avg("lifetime_spend").alias("avg_customer_ltv"),
-                 F.sum("lifetime_spend").alias("total_customer_value"))
-            .orderBy(F.col("total_customer_value").desc_nulls_last(), F.col("store_id").asc_nulls_last())
-            .limit(k))
+    stores = (cust.groupBy(*by, F.col("home_club_id").alias("store_id"))
+              .agg(F.count(F.lit(1)).alias("customer_count"),
+                   F.avg("lifetime_spend").alias("avg_customer_ltv"),
+                   F.sum("lifetime_spend").alias("total_customer_value")))
+    order = [F.col("total_customer_value").desc_nulls_last(), F.col("store_id").asc_nulls_last()]
+    return first_rows(stores, order, k, by).orderBy(*by, "position").drop("position")
 
 
 def _spend_positions(cust: DataFrame, by: Sequence[str], include_null: bool, **kw) -> DataFrame:
@@ -202,6 +209,15 @@ def pareto_curve(cust: DataFrame, by: Sequence[str] = (), **kw) -> DataFrame:
     return _pareto(cust, by, **kw).drop("_n")
 
 
+def pareto_percents(cust: DataFrame, by: Sequence[str] = (), **kw) -> DataFrame:
+    """Spend share reached at rank ``ceil(n x p / 100)`` for every whole percent ``p`` from 1 to 100."""
+    curve = _pareto(cust, by, **kw)
+    upto = lambda rank: F.floor(rank * 100 / F.col("_n")).cast("int")
+    first, last = upto(F.col("rank") - 1) + 1, upto(F.col("rank"))
+    return (curve.filter(first <= last)
+            .select(*by, F.explode(F.sequence(first, last)).alias("pct"), "cum_spend_pct"))
+
+
 def pareto_points(cust: DataFrame, pcts: Sequence[int] = (5, 10, 20), by: Sequence[str] = (), **kw) -> DataFrame:
     """Spend share reached at rank ``min(floor(n x p / 100) + 1, n)`` for each ``p``.
 

@@ -84,3 +84,14 @@ def ordered_positions(
                                                     F.col("_before_sum"), F.col("_local_sum")))
     return out.drop("_at", "_local_n", "_local_sum", "_before_n", "_before_sum", "_value",
                     *[f"_by{i}" for i in range(len(by))], *([] if keep_bucket else ["_bucket"]))
+
+
+def first_rows(df: DataFrame, order: Sequence[Column], k: int, by: Sequence[str] = (), position: str = "position") -> DataFrame:
+    """The first ``k`` rows of each report key in ``order``, with their place from 1.
+
+    Either way each task keeps ``k`` rows of a key before anything is shuffled: for one
+    key as Spark's top-k, for several as its limit on window groups.
+    """
+    kept = df if by else df.orderBy(*order).limit(k)
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return kept.withColumn(position, place).filter(F.col(position) <= k)

@@ -404,59 +404,3 @@ def assemble_reports(cards: DataFrame, insights: DataFrame, commentary: DataFram
 
 def run_timestamp() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc)
-
-
-# Which chart series draws each report chart.
-CHART_SOURCES = {
-    "01_monthly_revenue.png": "monthly_revenue",
-    "02_category_revenue.png": "category_revenue",
-    "03_membership_tiers.png": "membership_tiers",
-    "04_customer_activity.png": "customer_activity",
-    "05_store_performance.png": "store_performance",
-    "06_revenue_concentration.png": "revenue_concentration",
-    "07_seasonality.png": "seasonality",
-}
-
-
-def chart_images(series: DataFrame, report_key: str = "all", width: int = 640, height: int = 320) -> DataFrame:
-    """Draw the report charts as SVG bar charts from the chart series table.
-
-    ``series`` has ``chart``, ``series``, ``ordinal``, ``label`` and
-    ``value`` (see the chart series job); each chart holds a bounded number
-    of points (months, categories, tiers, bands, stores or thinned Pareto
-    points), so one aggregation per chart gathers them. Returns asset rows
-    ``(asset_path, report_key, file_name, content, mime)`` that report
-    assembly embeds like image files.
-    """
-    spark = series.sparkSession
-    names = spark.createDataFrame([(f, c, t) for f, t, _ in CHARTS for ff, c in CHART_SOURCES.items() if ff == f],
-                                  "file_name string, chart string, title string")
-    first_series = series.groupBy("chart").agg(F.min("series").alias("series"))
-    pts = (series.join(first_series, on=["chart", "series"], how="inner")
-           .groupBy("chart")
-           .agg(F.sort_array(F.collect_list(F.struct("ordinal", "label", "value"))).alias("pts")))
-    left, top, plot_w, plot_h = 48, 36, width - 64, height - 72
-    n = F.greatest(F.size("pts"), F.lit(1))
-    top_value = F.greatest(F.coalesce(F.array_max(F.transform("pts", lambda p: p["value"])), F.lit(0.0)), F.lit(1e-9))
-    step = F.lit(float(plot_w)) / n
-
-    def bar(p, i):
-        v = F.greatest(F.coalesce(p["value"], F.lit(0.0)), F.lit(0.0))
-        h = v / top_value * plot_h
-        return F.format_string(
-            '<rect x="%.1f" y="%.1f" width="%.1f" height="%.1f" fill="#4C78A8"><title>%s: %s</title></rect>',
-            F.lit(left) + i * step + step * 0.1, F.lit(top + plot_h) - h, step * 0.8, h,
-            html_escape(F.coalesce(p["label"], F.lit(""))), F.format_number(F.coalesce(p["value"], F.lit(0.0)), 2))
-
-    svg = F.concat(
-        F.lit(f'<svg xmlns="http://www.w3.org/2000/svg" width="{width}" height="{height}" '
-              f'viewBox="0 0 {width} {height}"><rect width="{width}" height="{height}" fill="white"/>'),
-        F.lit('<text x="16" y="22" font-family="sans-serif" font-size="14">'), html_escape(F.col("title")),
-        F.lit("</text>"),
-        F.lit(f'<line x1="{left}" y1="{top + plot_h}" x2="{left + plot_w}" y2="{top + plot_h}" stroke="#333"/>'),
-        F.array_join(F.transform("pts", bar), ""),
-        F.lit("</svg>"))
-    return (names.join(pts, on="chart", how="inner")
-            .select(F.concat(F.lit(f"reports/{report_key}/"), F.col("file_name")).alias("asset_path"),
-                    F.lit(report_key).alias("report_key"), "file_name",
-                    F.encode(svg, "UTF-8").alias("content"), F.lit("image/svg+xml").alias("mime")))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.checkpoints import checkpointed
 from tillroll.functions.exprs import as_date, pct, ratio, round_half_up, to_py_date, total_over
+from tillroll.operators.ranking import first_rows
 
 
 def _keys(by: Sequence[str]) -> list:
@@ -176,21 +177,17 @@ def store_performance(sales: DataFrame, by: Sequence[str] = (), rank_name: str =
             .orderBy(*by, F.col("total_revenue").desc_nulls_last(), "store_id"))
 
 
-def store_extremes(sales: DataFrame, top: int = 10, bottom: int = 5) -> DataFrame:
+def store_extremes(sales: DataFrame, top: int = 10, bottom: int = 5, by: Sequence[str] = ()) -> DataFrame:
     """The best ``top`` and worst ``bottom`` stores by revenue, tagged by side.
 
     NULL totals come last on both sides; ties go to the lower store id.
-    Each side is a top-k (``TakeOrderedAndProject``), never a full sort.
     """
-    totals = store_totals(sales)
-    cols = ["store_id", "total_revenue", "total_transactions", "avg_basket", "units_per_transaction"]
-    best = totals.orderBy(F.col("total_revenue").desc_nulls_last(), "store_id").limit(top)
-    worst = totals.orderBy(F.col("total_revenue").asc_nulls_last(), "store_id").limit(bottom)
-    wb = Window.orderBy(F.col("total_revenue").desc_nulls_last(), "store_id")
-    ww = Window.orderBy(F.col("total_revenue").asc_nulls_last(), "store_id")
-    return (best.select(F.lit("top").alias("side"), F.row_number().over(wb).cast("int").alias("position"), *cols)
-            .unionByName(worst.select(F.lit("bottom").alias("side"),
-                                      F.row_number().over(ww).cast("int").alias("position"), *cols)))
+    totals = store_totals(sales, by=by)
+    revenue = F.col("total_revenue")
+    sides = [first_rows(totals, [order, F.col("store_id")], k, by).withColumn("side", F.lit(side))
+             for side, order, k in (("top", revenue.desc_nulls_last(), top), ("bottom", revenue.asc_nulls_last(), bottom))]
+    return sides[0].unionByName(sides[1]).select(
+        *by, "side", "position", "store_id", "total_revenue", "total_transactions", "avg_basket", "units_per_transaction")
 
 
 def store_dispersion(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -254,20 +251,20 @@ def category_growth(sales: DataFrame, split, by: Sequence[str] = ()) -> DataFram
             .orderBy(*by, F.col("growth_rate_pct").desc_nulls_last(), "category"))
 
 
-def peak_periods(sales: DataFrame, threshold: float = 115_000_000.0) -> DataFrame:
+def peak_periods(sales: DataFrame, threshold: float = 115_000_000.0, by: Sequence[str] = ()) -> DataFrame:
     """Flag peak months (December or revenue above ``threshold``) and fourth quarters."""
-    months = (sales.groupBy("month").agg(F.sum("revenue").alias("revenue"))
-              .select(F.lit("month").alias("grain"),
+    months = (sales.groupBy(*by, "month").agg(F.sum("revenue").alias("revenue"))
+              .select(*by, F.lit("month").alias("grain"),
                       F.date_format("month", "yyyy-MM").alias("period"),
                       "revenue",
                       ((F.month("month") == 12)
                        | F.coalesce(F.col("revenue") > threshold, F.lit(False))).alias("is_peak")))
-    quarters = (sales.groupBy(F.year("month").alias("y"), F.quarter("month").alias("q"))
+    quarters = (sales.groupBy(*by, F.year("month").alias("y"), F.quarter("month").alias("q"))
                 .agg(F.sum("revenue").alias("revenue"))
-                .select(F.lit("quarter").alias("grain"),
+                .select(*by, F.lit("quarter").alias("grain"),
                         F.concat(F.col("y").cast("string"), F.lit("-Q"), F.col("q").cast("string")).alias("period"),
                         "revenue", (F.col("q") == 4).alias("is_peak")))
-    return months.unionByName(quarters).orderBy("grain", "period")
+    return months.unionByName(quarters).orderBy(*by, "grain", "period")
 
 
 def store_month_gaps(sales: DataFrame, stores: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ Every analysis then runs with the region (or home store) as its report key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators import customers as C
@@ -198,3 +198,39 @@ def regional_payloads(spark: SparkSession, data_dir: str, as_of: str = AS_OF, ba
     """One narrative payload JSON per region, for per-region executive narratives."""
     return R.analysis_payload(sales_with_region(spark, data_dir), members_with_region(spark, data_dir),
                               as_of, base_year, year, premium_tier, by=["region"])
+
+
+#: Activity bands of the regional report, by days since the last visit.
+REGIONAL_BANDS = [(30, "Active (0-30 days)"), (60, "Recent (31-60 days)"), (90, "At Risk (61-90 days)"),
+                  (180, "Churning (91-180 days)")]
+REGIONAL_REST = "Churned (180+ days)"
+
+
+def regional_analysis_report(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Six analyses of every region as rows of one report.
+
+    Each row holds one result row as a JSON object, with the analysis it comes
+    from and its place there.
+    """
+    sales, members, by = sales_with_region(spark, data_dir), members_with_region(spark, data_dir), ["region"]
+    bands = F.array(*[F.lit(name) for _, name in REGIONAL_BANDS], F.lit(REGIONAL_REST))
+    results = {
+        "store_extremes": (S.store_extremes(sales, by=by), [F.col("side").desc(), F.col("position")]),
+        "peak_periods": (S.peak_periods(sales, by=by), [F.col("grain"), F.col("period")]),
+        "top_customers": (C.top_customers(members, by=by), [F.col("lifetime_spend").desc_nulls_last(), F.col("customer_id")]),
+        "category_spend_by_tier": (C.category_spend_by_tier(members, by=by, position="_place"), [F.col("_place")]),
+        "home_store_value": (C.home_store_value(members, by=by),
+                             [F.col("total_customer_value").desc_nulls_last(), F.col("store_id")]),
+        "activity_status": (C.activity_status(members, as_of, by, REGIONAL_BANDS, REGIONAL_REST),
+                            [F.array_position(bands, F.col("activity_status"))]),
+    }
+    parts = []
+    for name, (rows, order) in results.items():
+        shown = F.struct(*[c for c in rows.columns if c not in ("region", "_place")])
+        parts.append(rows.select("region", F.lit(name).alias("analysis"),
+                                 F.row_number().over(Window.partitionBy("region").orderBy(*order)).alias("position"),
+                                 F.to_json(shown, {"ignoreNullFields": "false"}).alias("content")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import to_py_date
+from tillroll.operators import charts
 from tillroll.operators import customers as C
 from tillroll.operators import inference as I
 from tillroll.operators import reporting as R
@@ -23,6 +24,7 @@ from tillroll.operators import sales as S
 from tillroll.operators.figures import checked_figures
 from tillroll.plans.customer_reports import AS_OF, load_members
 from tillroll.plans.sales_reports import BASE_YEAR, PEAK_THRESHOLD, SPLIT, YEAR, load_sales
+from tillroll.sources.assets import read_assets
 from tillroll.sources.tables import TableStore, open_store, table_counts, work_folder
 
 PREMIUM_TIER = "Elite"
@@ -163,6 +165,33 @@ def _w_desc(col: str) -> Window:
     return Window.orderBy(F.col(col).desc_nulls_last())
 
 
+def report_keys(rows: DataFrame, stores: DataFrame, store: str) -> DataFrame:
+    """``rows`` once under the report key ``all``, and once under their store's region if it has one."""
+    regions = stores.select(F.col("store_id").alias(store), "region")
+    keys = F.array_compact(F.array(F.lit("all"), F.col("region")))
+    return rows.join(regions, store, "left").withColumn("report_key", F.explode(keys)).drop("region")
+
+
+def draw_charts(sales: DataFrame, cust: DataFrame, stores: DataFrame, out_root: str, as_of=AS_OF) -> DataFrame:
+    """Draw the seven report charts for the whole company and each region; return the values they show.
+
+    Images go to ``<out_root>/reports/<report_key>/<file_name>``, where reports look
+    for them. The values and a list of the files are saved beside them as tables.
+    """
+    store = TableStore(sales.sparkSession, out_root)
+    store.save(charts.chart_values(report_keys(sales, stores, "store_id"), report_keys(cust, stores, "home_club_id"), as_of),
+               "chart_values")
+    titles = {name: title for name, title, _ in R.CHARTS}
+    store.save(charts.draw_charts(store.read("chart_values"), titles, out_root), "chart_files")
+    return store.read("chart_values").drop("place")
+
+
+def draw_report_charts(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: str = AS_OF) -> DataFrame:
+    """Draw the report charts of the tables in ``data_dir``."""
+    sales, cust = _tables(spark, data_dir)
+    return draw_charts(sales, cust, TableStore(spark, data_dir).read("store_directory"), out_dir or work_folder(spark, "charts"), as_of)
+
+
 def latest_insight(spark: SparkSession, data_dir: str, run_ts=None) -> DataFrame:
     """Newest narrative per report key found in the history or the chart assets."""
     store = TableStore(spark, data_dir)
@@ -356,10 +385,9 @@ def full_reporting_run(spark: SparkSession, data_dir: str, client_factory: Calla
     Steps, in order: generate the base tables for the stores of
     ``store_directory``; publish the eight summaries; record the narrative
     with the caller's model; write the chart data and draw the report
-    charts as SVG from it; render the HTML reports from the narrative
-    history (the given ``insight_history`` plus this run's rows). Reports
-    of the company-wide key embed the drawn charts; other keys show
-    placeholders.
+    charts for the company and each region; render the HTML reports from the
+    narrative history (the given ``insight_history`` plus this run's rows).
+    Reports of those keys embed the drawn charts; other keys show placeholders.
     """
     from tillroll.plans.generation_jobs import build_tables, load_store_directory
     out = out_dir or work_folder(spark, "reporting-run")
@@ -373,17 +401,19 @@ def full_reporting_run(spark: SparkSession, data_dir: str, client_factory: Calla
     steps.append((2, "publish", f"{out}/summaries", SUMMARY_TABLES))
     record_insights(published_payload(spark, f"{out}/summaries"), f"{out}/insights", client_factory, model, as_of, run_ts=run_ts)
     steps.append((3, "narrate", f"{out}/insights", ["ai_executive_insights"]))
-    charts = TableStore(spark, f"{out}/charts")
-    charts.save(chart_data(sales, cust, as_of, base_year, year), "chart_series")
-    charts.save(R.chart_images(charts.read("chart_series")), "chart_images")
-    steps.append((4, "charts", f"{out}/charts", ["chart_series", "chart_images"]))
+    drawn = TableStore(spark, f"{out}/charts")
+    draw_charts(sales, cust, TableStore(spark, data_dir).read("store_directory"), drawn.root, as_of)
+    drawn.save(chart_data(sales, cust, as_of, base_year, year), "chart_series")
+    steps.append((4, "charts", drawn.root, ["chart_series", "chart_values", "chart_files"]))
     new_rows = TableStore(spark, f"{out}/insights").read("ai_executive_insights")
     given = TableStore(spark, data_dir).read("insight_history")
     history = given.select("run_id", "report_key", "insights", "model_used", "generated_at").unionByName(
         new_rows.select(F.abs(F.xxhash64("report_key", "generated_at")).alias("run_id"), "report_key", "insights",
                         "model_used", "generated_at"))
     summary = TableStore(spark, f"{out}/summaries").read("exec_summary")
-    render_reports(spark, summary, history, charts.read("chart_images"), f"{out}/reports", base_year, year, premium_tier, run_ts)
+    images = read_assets(spark, f"{drawn.root}/reports").select(F.concat(F.lit("reports/"), "name").alias("asset_path"), "content")
+    assets = drawn.read("chart_files").join(images, "asset_path")
+    render_reports(spark, summary, history, assets, f"{out}/reports", base_year, year, premium_tier, run_ts)
     steps.append((5, "report", f"{out}/reports", ["executive_reports"]))
     parts = [table_counts(spark, root, names).select(F.lit(i).alias("step"), F.lit(name).alias("step_name"),
                                                      "table_name", "row_count")
