@@ -75,13 +75,14 @@ def test_table_counts_skip_missing(spark, sf001):
 
 
 def test_read_assets(spark, scratch):
-    files = {"reports/all/01.png": b"\x89PNG made up", "reports/east/02.png": b"", "top.bin": b"x" * 70}
+    files = {"reports/all/01.png": b"\x89PNG made up", "reports/east/02.png": b"", "top.bin": b"x" * 70,
+             "_drafts/.hidden": b"1", "reports/_03.png": b"2"}
     for name, data in files.items():
         path = os.path.join(scratch, "assets", name)
         os.makedirs(os.path.dirname(path), exist_ok=True)
         open(path, "wb").write(data)
     out = {r.name: (r.size, bytes(r.content)) for r in read_assets(spark, os.path.join(scratch, "assets")).collect()}
-    assert out == {k: (len(v), v) for k, v in files.items() if v}
+    assert out == {k: (len(v), v) for k, v in files.items()}
 
 
 def test_upload_file_summary(spark):

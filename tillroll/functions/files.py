@@ -29,3 +29,10 @@ def read_file(folder: str, name: str) -> bytes | None:
         return None
     with files.open_input_stream(path) as source:
         return source.read()
+
+
+def file_names(folder: str) -> list[str]:
+    """The names of all files in ``folder`` and the folders in it, relative to it."""
+    files, root = fs.FileSystem.from_uri(folder)
+    found = files.get_file_info(fs.FileSelector(root, recursive=True))
+    return sorted(f.path[len(root.rstrip("/")) + 1:] for f in found if f.is_file)

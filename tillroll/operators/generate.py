@@ -192,7 +192,8 @@ def weighted_choice(df: DataFrame, key: str | Sequence[str], choices: DataFrame,
     intervals ``[lo, hi)``. The range join is an equi-join on ``floor(u x
     buckets)`` (each interval is listed under every bucket it overlaps)
     followed by an exact interval test, so no nested-loop join is needed.
-    The choices side holds one row per choice and bucket overlap.
+    The choices side holds one row per choice and bucket overlap. More
+    ``buckets`` spread a larger ``df`` over more tasks; they don't change the result.
     """
     keys = [key] if isinstance(key, str) else list(key)
     cum = (choices.filter(F.col(weight_col) > 0)
@@ -239,7 +240,8 @@ def gen_customers(spark: SparkSession, stores: DataFrame, as_of, m: int = 5000,
     region_w = F.create_map(*[x for r, w in REGION_CUSTOMER_WEIGHT.items() for x in (F.lit(r), F.lit(w))])
     store_w = stores.select(F.col("store_id").alias("_store"),
                             F.coalesce(F.element_at(region_w, F.col("region")), F.lit(0.0)).alias("_sw"))
-    homed = weighted_choice(tiered, "customer_id", store_w, "_store", "_sw", seed, "home", "home_club_id")
+    homed = weighted_choice(tiered, "customer_id", store_w, "_store", "_sw", seed, "home", "home_club_id",
+                            buckets=max(1024, m // 100_000))
 
     def by_tier(idx: int) -> Column:
         out = None

@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
-from urllib.parse import urlparse
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from tillroll.functions.files import file_names, read_file
 
 
 def read_assets(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file under ``folder`` (recursively): name, size and bytes.
 
     ``name`` is the path relative to ``folder`` with ``/`` separators. The
-    binary file source reads the files in parallel tasks; nothing passes
-    through the Spark driver. Spark's file scan skips zero-length files, so
-    an empty file gives no row.
+    files are listed when this is called and read in parallel tasks, one at a
+    time. Spark's own file scan would leave out empty files and those whose
+    name begins with a dot or an underscore.
     """
-    root = urlparse(folder).path.rstrip("/") + "/"
-    raw = (spark.read.format("binaryFile")
-           .option("recursiveFileLookup", "true")
-           .load(folder))
-    return raw.select(
-        F.expr("substring(path, instr(path, '{0}') + {1})".format(root.replace("'", "\\'"), len(root)))
-        .alias("name"),
-        F.col("length").alias("size"),
-        F.col("content"),
-    )
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for names in batches:
+            for name in names["name"]:
+                content = read_file(folder, name)
+                yield pd.DataFrame({"name": [name], "size": [len(content)], "content": [content]})
+
+    names = spark.createDataFrame([(name,) for name in file_names(folder)], "name string")
+    return names.repartition("name").mapInPandas(read, "name string, size bigint, content binary")
