@@ -16,8 +16,8 @@ def texts(count):
 
 
 def test_language_of_unseen_texts(spark):
-    docs = spark.createDataFrame(texts(400) + [(900, None, "en"), (901, "12 34!", "de"), (902, "", None)],
-                                 "doc_id long, text string, lang string")
+    docs = spark.createDataFrame(texts(400) + [(900, None, "en"), (901, "12 34! ½ ² Ⅳ", "de"), (902, "", None)],
+                                 "doc_id long, text string, lang string").withColumns({"_group": F.lit(1), "_share": F.lit("x")})
     network = language.train(docs.where("doc_id < 300"))
     found = {r.doc_id: r for r in docs.where("doc_id >= 300").select(
         "doc_id", "lang", language.language(F.col("text"), network).alias("found")).collect()}
@@ -111,6 +111,36 @@ def test_passages_with_edits(spark):
     assert contamination.contaminated(docs, items.limit(0)).count() == 0
 
 
+def fewest_edits(item, text):
+    """Edits between ``item`` and the part of ``text`` most like it, one cell at a time."""
+    above = [0] * (len(text) + 1)
+    for i, a in enumerate(item, 1):
+        row = [i]
+        for j, b in enumerate(text, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (a != b)))
+        above = row
+    return min(above)
+
+
+def test_items_of_any_length_match_plain_alignment():
+    draw = np.random.default_rng(8)
+    word = lambda n: "".join(draw.choice(list("abcdefgh"), n))
+    items, texts = [(i, word(5 + i % 56)) for i in range(250)], []
+    for _, item in items:
+        text = list(item)
+        for _ in range(draw.integers(0, len(item) // 10 + 2)):
+            at = int(draw.integers(0, len(text)))
+            text[at:at + 1] = [[], [word(1)], [text[at], word(1)]][draw.integers(0, 3)]
+        texts.append(word(20) + "".join(text) + word(20))
+    for (i, item), text in zip(items, texts):
+        found = {m["item_id"]: m["edits"] for index in contamination.indexes(items) for m in index.find(text)} if i % 50 == 0 else {
+            m["item_id"]: m["edits"] for index in contamination.indexes([(i, item)]) for m in index.find(text)}
+        for other, passage in items if i % 50 == 0 else [(i, item)]:
+            edits = fewest_edits(passage, text)
+            assert found.get(other) == (edits if edits <= len(passage) // 10 else None), (passage, text)
+    assert contamination.indexes([(1, "abcd"), (2, None)]) == []
+
+
 @pytest.mark.parametrize(("html", "text"), [
     (None, ""), ("", ""), ("<p>One", "One"), ("plain &amp; simple", "plain & simple"),
     ("<nav><a href=/>Home</a></nav><article><h1>Title</h1><p>First\n part<br>goes&nbsp;on.<p>Second.</article>"

@@ -125,25 +125,40 @@ class PassageIndex:
         return [{"item_id": self.ids[i], "edits": e, "start": s, "end": t} for i, (e, s, t) in sorted(best.items())]
 
 
-def _search(items: list[tuple[int, str]], q: int, edit_share: float):
+def gram_length(length: int, edit_share: float, most: int) -> int:
+    """The longest q-gram, of ``most`` characters at most, that an item keeps whole under all edits it may have."""
+    return min(most, length // (int(length * edit_share) + 1))
+
+
+def indexes(items: list[tuple[int, str]], q: int = 8, edit_share: float = 0.1, shortest: int = 5) -> list[PassageIndex]:
+    """An index for each q-gram length that the items need: ``q`` for all but the short ones."""
+    by_length: dict[int, list[tuple[int, str]]] = {}
+    for item, text in items:
+        if (length := len(squeezed(text))) >= shortest:
+            by_length.setdefault(gram_length(length, edit_share, q), []).append((item, text))
+    return [PassageIndex(some, length, edit_share) for length, some in sorted(by_length.items())]
+
+
+def _search(items: list[tuple[int, str]], q: int, edit_share: float, shortest: int):
     @F.pandas_udf(MATCH)
     def search(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        index = PassageIndex(items, q, edit_share)
+        found = indexes(items, q, edit_share, shortest)
         for texts in parts:
-            yield texts.map(index.find, na_action=None)
+            yield texts.map(lambda text: [match for index in found for match in index.find(text)], na_action=None)
 
     return search.asNondeterministic()
 
 
 def passages(text: Column, items: DataFrame, item_id: str = "item_id", item_text: str = "text",
-             q: int = 8, edit_share: float = 0.1, block_chars: int = 4_000_000) -> Column:
+             q: int = 8, edit_share: float = 0.1, shortest: int = 5, block_chars: int = 4_000_000) -> Column:
     """The items that occur in ``text`` with edits to at most ``edit_share`` of their characters.
 
     A column of ``(item_id, edits, start, end)`` structs, one for each item
     found. Case and white space don't count. Items travel to the tasks in
     blocks of about ``block_chars`` characters, so a benchmark of any size
-    passes through bounded memory. Items shorter than ``q`` characters name no
-    passage and are never found; a NULL text holds none.
+    passes through bounded memory. Items of fewer than ``shortest`` characters
+    stand in any text by chance and name no passage. A NULL text holds none, and
+    without items nothing is found.
     """
     size = items.agg(F.sum(F.length(item_text))).first()[0] or 0
     blocks = size // block_chars + 1
@@ -151,7 +166,7 @@ def passages(text: Column, items: DataFrame, item_id: str = "item_id", item_text
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64(item_id, item_text), F.lit(blocks)) == block)
         rows = [tuple(r) for r in chosen.select(F.col(item_id).cast("long"), item_text).distinct().collect()]
-        found.append(_search(rows, q, edit_share)(text))
+        found.append(_search(rows, q, edit_share, shortest)(text))
     return F.concat(*found)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 from tillroll.llm.samples import sample_of_each
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 WIDTHS = (2, 3, 4)
 
 
@@ -143,7 +141,7 @@ def language(text: Column, network: ByteNetwork | None) -> Column:
         for texts in parts:
             out = [(UNDETERMINED, 0.0)] * len(texts)
             for i, text in enumerate(texts):
-                if network and text and LETTER.search(text):
+                if network and text and any(map(str.isalpha, text)):
                     chance = softmax(score(text_windows(text, network.length)).mean(axis=0, keepdims=True))[0]
                     out[i] = network.labels[chance.argmax()], float(min(1.0, chance.max()))
             yield pd.DataFrame(out, columns=["lang", "score"])

@@ -35,8 +35,8 @@ def sample_of_each(rows: DataFrame, key: str, group: str, size: int, least: int
     shares = rows.sparkSession.createDataFrame(
         [(r["_group"], int(min(1.0, max(quota, least) / r["count"]) * _STEPS)) for r in counts],
         f"_group {rows.schema[group].dataType.simpleString()}, _share long")
-    chosen = F.pmod(F.xxhash64(F.lit(11), F.col(key)), F.lit(_STEPS)) < F.col("_share")
-    return rows.join(F.broadcast(shares), (F.col(group) == F.col("_group")) & chosen, "left_semi")
+    chosen = F.pmod(F.xxhash64(F.lit(11), rows[key]), F.lit(_STEPS)) < shares["_share"]
+    return rows.join(F.broadcast(shares), (rows[group] == shares["_group"]) & chosen, "left_semi")
 
 
 def fold(key: str, folds: int) -> Column:
