@@ -33,3 +33,9 @@ def rows_of(df, places=6):
 
 def sorted_rows(rows):
     return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def same_rows(got, want):
+    """Whether two lists of rows are equal, but for the last digits of doubles."""
+    same = lambda a, b: a == b or isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-10)
+    return len(got) == len(want) and all(len(g) == len(w) and all(map(same, g, w)) for g, w in zip(got, want))

@@ -4,9 +4,9 @@ import importlib
 
 import pytest
 
-from tables import duck, norm, sorted_rows
+from tables import duck, norm, same_rows, sorted_rows
 
-MODULES = ["sales_reports", "customer_reports", "regional_reports", "agent_logs", "reporting_jobs"]
+MODULES = ["sales_reports", "customer_reports", "regional_reports", "agent_logs", "reporting_jobs", "order_jobs"]
 SKIP = {"latest_insight", "exec_summary"}  # these carry the run time; compared in their own tests
 
 
@@ -27,7 +27,7 @@ def test_matches_sql(spark, request, which, mod, query, sql):
     res = duck(data_dir).execute(sql)
     want = sorted_rows([tuple(norm(x) for x in r) for r in res.fetchall()])
     assert df.columns == [c[0] for c in res.description]
-    assert got == want
+    assert got == want or same_rows(got, want)
 
 
 def test_exec_summary_matches_sql(spark, sf001):

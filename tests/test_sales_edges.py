@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.operators import sales as S
 
@@ -76,3 +77,14 @@ def test_store_month_gaps(spark):
             (2, d(2024, 4), "B", 1.0, 1, 1), (3, d(2024, 2), "A", 1.0, 1, 1)]
     out = [(r.store_id, r.month) for r in S.store_month_gaps(_sales(spark, rows), stores).collect()]
     assert out == [(1, d(2024, 2)), (1, d(2024, 3)), (3, d(2024, 1)), (3, d(2024, 3)), (3, d(2024, 4))]
+
+
+def test_figures_loaded_twice_stand_out(spark):
+    months = [d(2025, m) for m in range(1, 8)]
+    rows = [(store, m, "Toys", 100.0 * store * (1 + i % 3), 1, 1) for store in (1, 2, 3) for i, m in enumerate(months)]
+    rows += [rows[4], (9, months[0], "Toys", 0.0, 1, 1), (1, months[0], None, 1e9, 1, 1), (1, months[0], "Toys", None, 1, 1)]
+    sales = _sales(spark, rows)
+    flagged = lambda df: {(r.store_id, r.month) for r in S.unusual_sales(df).collect()}
+    assert flagged(sales) == {(1, months[4])}
+    larger = sales.withColumn("revenue", F.when(F.col("store_id") == 2, F.col("revenue") * 1000).otherwise(F.col("revenue")))
+    assert flagged(larger) == flagged(sales)

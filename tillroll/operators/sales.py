@@ -287,3 +287,21 @@ def store_month_gaps(sales: DataFrame, stores: DataFrame) -> DataFrame:
     present = sales.select("store_id", "month").distinct()
     return (expected.join(present, on=["store_id", "month"], how="left_anti")
             .orderBy("store_id", "month"))
+
+
+def unusual_sales(sales: DataFrame, low: float = 0.5, high: float = 1.5) -> DataFrame:
+    """Figures below ``low`` or above ``high`` times what the store and the month suggest.
+
+    A figure is a store's summed revenue in a month and category. Its expected
+    value is the store's median figure in the category times the month's factor,
+    which is the median of figure over store median among the category's stores.
+    Figures loaded twice stand out that way. Stores whose median isn't above zero are left out.
+    """
+    figures = (sales.where(F.col("category").isNotNull() & F.col("revenue").isNotNull())
+               .groupBy("store_id", "month", "category").agg(F.sum("revenue").alias("revenue")))
+    levels = figures.groupBy("store_id", "category").agg(F.median("revenue").alias("_level")).where("_level > 0")
+    levelled = figures.join(levels, ["store_id", "category"])
+    factors = levelled.groupBy("category", "month").agg(F.median(F.col("revenue") / F.col("_level")).alias("_factor"))
+    expected = levelled.join(factors, ["category", "month"]).withColumn("expected_revenue", F.col("_level") * F.col("_factor"))
+    usual = F.col("revenue").between(F.col("expected_revenue") * low, F.col("expected_revenue") * high)
+    return expected.where(~usual).select("store_id", "month", "category", "revenue", "expected_revenue")

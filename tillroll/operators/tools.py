@@ -243,3 +243,16 @@ def session_tool_latency(events: DataFrame, late_after_seconds: int = 300) -> Da
         F.max("_latency").alias("max_latency_ms"),
         F.sum("_late").alias("late_events"))
         .orderBy("session_id", "tool"))
+
+
+def blocked_call_counts(events: DataFrame, policy: DataFrame) -> DataFrame:
+    """``(session_id, tool_calls, blocked_calls)`` for every session with events.
+
+    A call counts once, however often its event was delivered and whichever rules block it.
+    """
+    is_pre = F.col("hook_event_name") == PRE
+    screened, _ = screen_expr(shell_command())
+    judged = risk_decision_columns(events, policy).select(
+        "event_id", "session_id", is_pre.alias("_call"), (is_pre & ((F.col("decision") == "block") | (screened == "block"))).alias("_blocked"))
+    return _one_per_event(judged).groupBy("session_id").agg(
+        F.count_if("_call").alias("tool_calls"), F.count_if("_blocked").alias("blocked_calls"))

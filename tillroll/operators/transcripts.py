@@ -172,3 +172,18 @@ def unanswered_requests(messages: DataFrame) -> DataFrame:
         F.min_by(message_text(), F.when(asked, at)).alias("prompt"))
     reason = F.when(F.col("_result").isNull(), F.lit("unfinished")).when(F.col("_result.is_error"), F.lit("failed"))
     return folded.withColumn("reason", reason).where("reason IS NOT NULL").select("request_id", "reason", "prompt")
+
+
+def session_requests(messages: DataFrame) -> DataFrame:
+    """Per session: requests, those without a result or with an error, and what their last results cost.
+
+    Messages are folded to one row per request first, so a session with many requests is no hot key.
+    """
+    is_result = F.col("kind") == "result"
+    requests = messages.groupBy("session_id", "request_id").agg(
+        F.max_by(F.struct("cost_usd", "duration_ms"), F.when(is_result, F.struct("seq", "message_id"))).alias("_last"),
+        F.max(is_result & F.coalesce("is_error", F.lit(False))).alias("_failed"))
+    return requests.groupBy("session_id").agg(
+        F.count("*").alias("requests"), F.count_if(F.col("_last").isNull()).alias("unfinished_requests"),
+        F.count_if("_failed").alias("failed_requests"), F.sum("_last.cost_usd").alias("cost_usd"),
+        F.sum("_last.duration_ms").alias("duration_ms"))

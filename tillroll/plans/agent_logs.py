@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import inference as I
 from tillroll.operators import tools as TL
@@ -243,6 +244,38 @@ QUALIFY row_number() OVER (PARTITION BY e.event_id ORDER BY p.event_time, p.even
 """
 
 
+def agent_session_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each session cost, how many of its requests failed and how many of its tool calls were blocked."""
+    requests = TR.session_requests(load_messages(spark, data_dir))
+    calls = TL.blocked_call_counts(load_events(spark, data_dir), load_policy(spark, data_dir))
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).alias(c)
+    return requests.join(calls, "session_id", "full").select(
+        "session_id", count("requests"), count("unfinished_requests"), count("failed_requests"), "cost_usd", "duration_ms",
+        count("tool_calls"), count("blocked_calls"))
+
+
+AGENT_SESSION_REPORT_SQL = f"""
+WITH r AS (
+  SELECT session_id, request_id, bool_or(kind = 'result') AS done, coalesce(bool_or(kind = 'result' AND is_error), false) AS failed
+  FROM chat_messages GROUP BY ALL),
+last AS (
+  SELECT session_id, cost_usd, duration_ms FROM chat_messages WHERE kind = 'result'
+  QUALIFY row_number() OVER (PARTITION BY session_id, request_id ORDER BY seq DESC, message_id DESC) = 1),
+cost AS (SELECT session_id, sum(cost_usd) AS cost_usd, CAST(sum(duration_ms) AS BIGINT) AS duration_ms FROM last GROUP BY 1),
+calls AS (
+  SELECT s.session_id, count(*) AS tool_calls, count(*) FILTER (s.decision = 'block' OR d.decision = 'block') AS blocked_calls
+  FROM ({SCREEN_COMMANDS_SQL}) s JOIN ({TOOL_RISK_DECISIONS_SQL}) d ON s.event_id = d.event_id GROUP BY 1),
+ids AS (SELECT session_id FROM chat_messages UNION SELECT session_id FROM tool_events),
+n AS (
+  SELECT session_id, count(*) AS requests, count(*) FILTER (NOT done) AS unfinished, count(*) FILTER (failed) AS failed
+  FROM r GROUP BY 1)
+SELECT ids.session_id, coalesce(requests, 0) AS requests, coalesce(unfinished, 0) AS unfinished_requests,
+       coalesce(failed, 0) AS failed_requests, cost_usd, duration_ms, coalesce(tool_calls, 0) AS tool_calls,
+       coalesce(blocked_calls, 0) AS blocked_calls
+FROM ids LEFT JOIN n USING (session_id) LEFT JOIN cost USING (session_id) LEFT JOIN calls USING (session_id)
+"""
+
+
 def retry_failed_requests(spark: SparkSession, data_dir: str, client_factory: Callable[[], object], model: str,
                           out_dir: str | None = None) -> DataFrame:
     """Send the requests that failed or never finished to the model again.

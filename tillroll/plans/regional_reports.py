@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.exprs import as_date, days_idle, pct, ratio
 from tillroll.operators import customers as C
 from tillroll.operators import reporting as R
 from tillroll.operators import sales as S
@@ -234,3 +235,39 @@ def regional_analysis_report(spark: SparkSession, data_dir: str, as_of: str = AS
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def store_scorecard(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Every store's sales per square foot over the last year, ranked in its region, and its members' value and activity."""
+    day = as_date(as_of)
+    year = (F.col("month") > F.add_months(day, -12)) & (F.col("month") <= day)
+    revenue = load_sales(spark, data_dir).where(year).groupBy("store_id").agg(F.sum("revenue").alias("revenue"))
+    members = load_members(spark, data_dir).groupBy(F.col("home_club_id").alias("store_id")).agg(
+        F.count("*").alias("members"), F.sum("lifetime_spend").alias("member_spend"),
+        F.count_if(days_idle(as_of) <= 30).alias("_active"))
+    stores = load_stores(spark, data_dir).select("store_id", "region", "square_footage")
+    scored = (stores.join(revenue, "store_id", "left").join(members, "store_id", "left")
+              .withColumn("revenue_per_sqft", ratio(F.col("revenue"), F.col("square_footage"))))
+    place = F.rank().over(Window.partitionBy("region").orderBy(F.col("revenue_per_sqft").desc_nulls_last()))
+    return scored.select("store_id", "region", "revenue", "revenue_per_sqft", place.alias("region_rank"),
+                         F.coalesce("members", F.lit(0)).alias("members"), "member_spend",
+                         pct(F.col("_active"), F.col("members")).alias("active_pct"))
+
+
+STORE_SCORECARD_SQL = """
+WITH r AS (
+  SELECT store_id, sum(revenue) AS revenue FROM store_month_sales
+  WHERE month > DATE '2024-11-30' AND month <= DATE '2025-11-30' GROUP BY 1),
+m AS (
+  SELECT home_club_id, count(*) AS members, sum(lifetime_spend) AS spend,
+         count(*) FILTER (last_visit_date >= DATE '2025-10-31') AS active
+  FROM member_profiles GROUP BY 1),
+s AS (
+  SELECT d.store_id, region, revenue, revenue / nullif(square_footage, 0) AS per_sqft, coalesce(members, 0) AS members, spend,
+         active * 100.0 / members AS active_pct
+  FROM store_directory d LEFT JOIN r ON d.store_id = r.store_id LEFT JOIN m ON d.store_id = home_club_id)
+SELECT store_id, region, revenue, per_sqft AS revenue_per_sqft,
+       CAST(rank() OVER (PARTITION BY region ORDER BY per_sqft DESC NULLS LAST) AS INTEGER) AS region_rank, members,
+       spend AS member_spend, active_pct
+FROM s
+"""

@@ -283,3 +283,20 @@ ORDER BY 1
 def forecast_store_sales(spark: SparkSession, data_dir: str, first_month: str = "2025-09-01") -> DataFrame:
     """The expected revenue of each store and category in the twelve months from ``first_month``."""
     return forecast_sales(load_sales(spark, data_dir), first_month)
+
+
+def flag_unusual_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly figures far from what the store and season suggest: loading errors, or stores in trouble."""
+    return S.unusual_sales(load_sales(spark, data_dir))
+
+
+FLAG_UNUSUAL_SALES_SQL = """
+WITH f AS (
+  SELECT store_id, month, category, sum(revenue) AS revenue FROM store_month_sales
+  WHERE category IS NOT NULL AND revenue IS NOT NULL GROUP BY ALL),
+l AS (SELECT store_id, category, median(revenue) AS level FROM f GROUP BY ALL HAVING level > 0),
+m AS (SELECT category, month, median(revenue / level) AS factor FROM f JOIN l USING (store_id, category) GROUP BY ALL)
+SELECT store_id, month, category, revenue, level * factor AS expected_revenue
+FROM f JOIN l USING (store_id, category) JOIN m USING (category, month)
+WHERE revenue < 0.5 * level * factor OR revenue > 1.5 * level * factor
+"""
