@@ -20,14 +20,16 @@ from tillroll.plans import (
     customer_reports,
     generation_jobs,
     loading,
+    order_jobs,
     regional_reports,
     reporting_jobs,
     sales_reports,
+    upkeep_jobs,
 )
-from tillroll.streaming import tool_audit
+from tillroll.streaming import tool_audit, tool_usage
 
 MODULES = [sales_reports, customer_reports, regional_reports, reporting_jobs, generation_jobs, loading,
-           agent_logs, tool_audit]
+           agent_logs, order_jobs, upkeep_jobs, tool_audit, tool_usage]
 
 
 def jobs() -> dict[str, Callable]:
