@@ -57,3 +57,34 @@ def test_dialogues_keep_history_and_survive_failures(spark):
     assert (out[("s1", 3)].answer, out[("s1", 3)].error) == (None, "refused")
     assert out[("s1", 4)].answer == "m:5:FOURTH"
     assert out[("s2", 1)].answer == "m:1:ONLY"
+
+
+class RememberingClient:
+    """Made up for the test: keeps the conversation itself and counts what it is sent."""
+
+    def ask(self, messages, model, system_prompt=None):
+        raise AssertionError("earlier turns were sent again")
+
+    def converse(self, model, system_prompt=None):
+        self.model, self.asked, self.sent = model, [], 0
+        outer = self
+
+        class Conversation:
+            def ask(self, text):
+                outer.sent += len(text)
+                if text.startswith("FAIL"):
+                    raise ValueError("refused")
+                outer.asked.append(text)
+                return Reply([f"{outer.model}:{outer.asked[0]}:{len(outer.asked)}:", str(outer.sent)], 5, 0.25)
+
+        return Conversation()
+
+
+def test_long_dialogues_send_each_question_once(spark):
+    # more turns than one batch of rows holds, so the conversation goes on from batch to batch
+    turns = spark.range(25_000).selectExpr("if(id % 5 = 0, 'b', 'a') session_id", "id turn",
+                                           "if(id = 7, 'FAIL', lpad(id, 5, '0')) question")
+    out = I.generate_dialogues(turns, RememberingClient, "m")
+    last = {r.session_id: r.answer for r in out.where("turn >= 24995").groupBy("session_id").agg(F.max_by("answer", "turn").alias("answer")).collect()}
+    assert last == {"a": f"m:00001:19999:{5 * 19_999 + 4}", "b": f"m:00000:5000:{5 * 5000}"}
+    assert [tuple(r) for r in out.where("error is not null").collect()] == [("a", 7, "FAIL", None, "refused")]

@@ -10,6 +10,15 @@ where ``messages`` is the conversation so far as ``[{"role": "user" |
 str), ``duration_ms`` and ``cost_usd``. Credentials live inside the factory
 and never enter a column or a log line.
 
+A client that remembers conversations itself also has
+
+    converse(model, system_prompt) -> conversation
+
+where ``conversation.ask(text) -> reply`` continues the conversation, and a
+question that fails leaves it as it was. Dialogues then send each question
+alone. Without ``converse`` they send all earlier turns with every question,
+which grows with the square of a session's length.
+
 Model calls cost money and are not repeatable, so callers write the result
 to a table before reading it more than once (see :mod:`tillroll.plans`).
 Spark keeps only the output of a successful task attempt, so a retried task
@@ -66,6 +75,21 @@ def generate_text(prompts: DataFrame, client_factory: Callable[[], object], mode
     return prompts.select(id_col, prompt_col).repartition(parallel_calls, id_col).mapInPandas(run, TEXT_RESULT_SCHEMA)
 
 
+class _Conversation:
+    """A conversation with a client that must be told all earlier turns."""
+
+    def __init__(self, client: object, model: str, system_prompt: str | None):
+        self.client, self.model, self.system_prompt = client, model, system_prompt
+        self.history: list[dict] = []
+
+    def ask(self, text: str) -> object:
+        asked = [*self.history, {"role": "user", "text": text}]
+        reply = self.client.ask(asked, model=self.model, system_prompt=self.system_prompt)
+        answer = "".join(t for t in reply.text_blocks if t is not None)
+        self.history += [asked[-1], {"role": "assistant", "text": answer}]
+        return reply
+
+
 def generate_dialogues(questions: DataFrame, client_factory: Callable[[], object], model: str,
                        system_prompt: str | None = None, parallel_calls: int = 32) -> DataFrame:
     """Replay each session's questions in turn order through one conversation.
@@ -73,26 +97,28 @@ def generate_dialogues(questions: DataFrame, client_factory: Callable[[], object
     ``questions`` has ``session_id``, ``turn`` and ``question``. Sessions are
     dealt over ``parallel_calls`` tasks; inside a session each
     question is sent after the previous answer returns, so later answers see
-    earlier turns. A failed turn is recorded and the session goes on.
+    earlier turns. A failed turn is recorded and the session goes on. Tasks
+    read their sessions in pieces, so a long one is never held whole.
     """
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("turn")
-        client = client_factory()
-        history: list[dict] = []
-        out = []
-        for sid, turn, q in zip(pdf["session_id"], pdf["turn"], pdf["question"]):
-            try:
-                reply = client.ask(history + [{"role": "user", "text": q}], model=model,
-                                   system_prompt=system_prompt)
-                answer = "".join(t for t in reply.text_blocks if t is not None)
-                history += [{"role": "user", "text": q}, {"role": "assistant", "text": answer}]
-                out.append((sid, int(turn), q, answer, None))
-            except Exception as exc:
-                out.append((sid, int(turn), q, None, _error_text(exc)))
-        return pd.DataFrame(out, columns=["session_id", "turn", "question", "answer", "error"])
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        session = conversation = None
+        for pdf in batches:
+            out = []
+            for sid, turn, q in zip(pdf["session_id"], pdf["turn"], pdf["question"]):
+                if conversation is None or sid != session:
+                    session, client = sid, client_factory()
+                    conversation = (client.converse(model, system_prompt) if hasattr(client, "converse")
+                                    else _Conversation(client, model, system_prompt))
+                try:
+                    reply = conversation.ask(q)
+                    out.append((sid, int(turn), q, "".join(t for t in reply.text_blocks if t is not None), None))
+                except Exception as exc:
+                    out.append((sid, int(turn), q, None, _error_text(exc)))
+            yield pd.DataFrame(out, columns=["session_id", "turn", "question", "answer", "error"])
 
     return (questions.select("session_id", F.col("turn").cast("long"), "question")
-            .repartition(parallel_calls, "session_id").groupBy("session_id").applyInPandas(run, DIALOGUE_SCHEMA))
+            .repartition(parallel_calls, "session_id").sortWithinPartitions("session_id", "turn")
+            .mapInPandas(run, DIALOGUE_SCHEMA))
 
 
 def ask_once(requests: DataFrame, client_factory: Callable[[], object], model: str, answers: str,
