@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import tools as T
 from tillroll.sources.tables import TableStore
 from tillroll.streaming.tool_audit import run_tool_audit
+from tillroll.streaming.tool_usage import start_tool_usage
 
 
 def test_stream_equals_batch_and_restarts_cleanly(spark, odd_dir, scratch):
@@ -54,3 +55,16 @@ def test_bounded_dedup_horizon_drops_copies_and_keeps_late_events(spark, scratch
         .write.parquet(landing + "/batch=b")
     out = run_tool_audit(spark, landing, policy, sink, ckpt, dedup_horizon="1 hour")
     assert sorted(r.event_id for r in out.collect()) == [1, 2, 3]
+
+
+def _state_metrics(query):
+    query.awaitTermination()
+    return query.lastProgress["stateOperators"][0]["customMetrics"]
+
+
+def test_usage_keeps_seen_ids_on_disk(spark, odd_dir, scratch):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    TableStore(spark, odd_dir).read("tool_events").write.parquet(scratch + "/in")
+    assert any("rocksdb" in m for m in _state_metrics(start_tool_usage(spark, scratch + "/in", scratch + "/out")))
+    assert spark.conf.get(provider) == before

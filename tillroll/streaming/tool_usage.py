@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.tools import usage_counts
 from tillroll.sources.tables import TableStore, work_folder
+from tillroll.streaming.state import state_on_disk
 
 COUNTS = ["calls", "finished_calls", "blocked_commands"]
 USAGE_SCHEMA = "hour timestamp, tool string, calls bigint, finished_calls bigint, blocked_commands bigint"
@@ -37,7 +38,9 @@ def start_tool_usage(spark: SparkSession, source: str, out_dir: str, available_n
 
     writer = (reader.parquet(source).select(*_READ).dropDuplicates(["event_id"]).writeStream
               .foreachBatch(save).option("checkpointLocation", f"{out_dir}/checkpoint"))
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def tool_usage(spark: SparkSession, out_dir: str) -> DataFrame:
