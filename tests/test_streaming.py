@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import tools as T
 from tillroll.sources.tables import TableStore
-from tillroll.streaming.tool_audit import run_tool_audit
+from tillroll.streaming.tool_audit import run_tool_audit, start_tool_audit
 from tillroll.streaming.tool_usage import start_tool_usage
 
 
@@ -68,3 +68,10 @@ def test_usage_keeps_seen_ids_on_disk(spark, odd_dir, scratch):
     TableStore(spark, odd_dir).read("tool_events").write.parquet(scratch + "/in")
     assert any("rocksdb" in m for m in _state_metrics(start_tool_usage(spark, scratch + "/in", scratch + "/out")))
     assert spark.conf.get(provider) == before
+
+
+def test_audit_keeps_seen_ids_on_disk(spark, odd_dir, scratch):
+    store = TableStore(spark, odd_dir)
+    store.read("tool_events").write.parquet(scratch + "/in")
+    query = start_tool_audit(spark, scratch + "/in", store.read("tool_policy"), scratch + "/out", scratch + "/ckpt")
+    assert any("rocksdb" in m for m in _state_metrics(query))
