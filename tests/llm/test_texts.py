@@ -1,4 +1,6 @@
 """Models, page texts and benchmark passages on texts made up here."""
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -98,6 +100,17 @@ def test_states_are_learned_from_words_outside_the_sample(spark):
     assert found.score.sum() / found.n_tokens.sum() > -np.log10(400) - 0.01
 
 
+def test_training_keeps_the_files_of_two_passes_only(spark, caplog):
+    folder = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+    tables = lambda: {f.parent for f in folder.rglob("*part-*")}
+    before = tables()
+    docs = spark.createDataFrame(texts(300), "doc_id long, text string, lang string")
+    with caplog.at_level("INFO", likelihood.__name__):
+        likelihood.scored(docs, F.lit(True), sample=20, least_gain=0.0001)
+    assert len(caplog.records) > 3
+    assert len(tables() - before) <= 3  # the texts, and the counts of the last two passes
+
+
 def test_passages_with_edits(spark):
     item = "a benchmark question about the colour of seven quiet mountains at dawn"
     changed = item.replace("seven", "sevem").replace("quiet ", "quet  ").upper()

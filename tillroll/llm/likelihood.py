@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.checkpoints import checkpointed
+from tillroll.functions.settings import settings
 from tillroll.llm.samples import bounded_sample
+from tillroll.sources.tables import work_folder
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +35,8 @@ STRETCH = 128
 ROWS = 1024
 #: Tokens of a block of texts, and words in one row of its list of words.
 BLOCK, LISTED = 4_000_000, 4096
+#: Every pass shuffles all texts; what it shuffled is deleted when it ends, not whenever Spark's driver collects garbage.
+TIDY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -276,9 +280,11 @@ def scored(docs: DataFrame, learn: Column, id: str = "doc_id", text: str = "text
         return pd.concat(map(pd.DataFrame, word_lists(int(words["block"].iloc[0]), words["word"].tolist(),
                                                       words["here"].to_numpy(), found, np.append(moves, total))))
 
-    before = -np.inf
+    spark, before, turn = docs.sparkSession, -np.inf, 0
+    folder = work_folder(spark, "word-counts")
     while True:
-        per_state, moved, likelihood = _totals(lists, sums)
+        with settings(spark, TIDY):
+            per_state, moved, likelihood = _totals(lists, sums)
         chain = normal(moved[:states], moved[states:].reshape(states, states))
         if np.isfinite(likelihood):
             log.info("log10 likelihood per token: %.5f", likelihood / max(1, learned_tokens))
@@ -289,8 +295,12 @@ def scored(docs: DataFrame, learn: Column, id: str = "doc_id", text: str = "text
         if not learned_tokens or likelihood - before < least_gain * learned_tokens:
             break
         before = likelihood
-        lists = checkpointed(texts.where("learned").groupBy("_block").cogroup(known.groupBy("block")).applyInPandas(
-            count, f"block long, {of_lists}"))
+        # A pass reads the counts of the one before it and replaces those of the one before that.
+        place, turn = f"{folder}/{turn % 2}", turn + 1
+        with settings(spark, TIDY):
+            texts.where("learned").groupBy("_block").cogroup(known.groupBy("block")).applyInPandas(
+                count, f"block long, {of_lists}").write.mode("overwrite").parquet(place)
+        lists = spark.read.parquet(place)
 
     def score(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         words = words.sort_values("at")

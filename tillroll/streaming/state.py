@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from tillroll.functions.settings import settings
+
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = {
     _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -25,11 +27,5 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
     if spark.conf.get(_PROVIDER, None):
         yield
         return
-    before = {key: spark.conf.get(key, None) for key in _ON_DISK}
-    for key, value in _ON_DISK.items():
-        spark.conf.set(key, value)
-    try:
+    with settings(spark, _ON_DISK):
         yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
