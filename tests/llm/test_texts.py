@@ -111,6 +111,19 @@ def test_training_keeps_the_files_of_two_passes_only(spark, caplog):
     assert len(tables() - before) <= 3  # the texts, and the counts of the last two passes
 
 
+def test_a_pass_writes_each_word_once(spark):
+    folder = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+    before = set(folder.rglob("*part-*"))
+    words, draw = [f"word{n}" for n in range(4000)], np.random.default_rng(8)
+    docs = spark.createDataFrame([(i, " ".join(draw.permutation(words))) for i in range(8)], "doc_id long, text string").repartition(8)
+    likelihood.scored(docs, F.lit(True), sample=8, least_gain=0.1)
+    sizes = {}
+    for file in set(folder.rglob("*part-*")) - before:
+        sizes[file.parent] = sizes.get(file.parent, 0) + file.stat().st_size
+    # Four numbers of four bytes for each of 4,000 words, however many blocks have the word, and the files' heads.
+    assert min(sizes.values()) < 2 * 4000 * 16
+
+
 def test_passages_with_edits(spark):
     item = "a benchmark question about the colour of seven quiet mountains at dawn"
     changed = item.replace("seven", "sevem").replace("quiet ", "quet  ").upper()

@@ -1,8 +1,9 @@
 """Likelihood of texts under a hidden Markov model of words.
 
-A word table grows with the corpus, so it is never sent to every task. Texts
-are kept in blocks of numbered words; each block is given the rows of the table
-that its own words need.
+A word table grows with the corpus, so it is never sent to every task. It lies
+in parts by the words' hash. Texts are kept in blocks of numbered words; each
+block is given what its own words need from every part. Words are compared once,
+to number them; from then on only arrays of counts travel.
 """
 
 from __future__ import annotations
@@ -15,10 +16,9 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.checkpoints import checkpointed
 from tillroll.functions.settings import settings
 from tillroll.llm.samples import bounded_sample
 from tillroll.sources.tables import work_folder
@@ -33,8 +33,10 @@ EXTRA = 0.1
 STRETCH = 128
 #: Rows that are worked on at a time.
 ROWS = 1024
-#: Tokens of a block of texts, and words in one row of its list of words.
-BLOCK, LISTED = 4_000_000, 4096
+#: Words of a text that is counted in one piece, words counted at a time, and steps until chances are scaled up again.
+LONG, TOGETHER, SCALED = 32 * STRETCH, 1 << 19, 8
+#: Tokens of a block of texts.
+BLOCK = 4_000_000
 #: Every pass shuffles all texts; what it shuffled is deleted when it ends, not whenever Spark's driver collects garbage.
 TIDY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -54,6 +56,24 @@ def stretches(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return out.reshape(-1, STRETCH), first
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers of 32 bits, compressed with like bytes side by side."""
+    # Words hardly ever recur in the same order, so looking for repeats would only take time.
+    coder = zlib.compressobj(1, strategy=zlib.Z_HUFFMAN_ONLY)
+    return coder.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()) + coder.flush()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+
+
+def numbering() -> defaultdict[bytes, int]:
+    """A dictionary that numbers words in the order in which they are looked up first."""
+    index: defaultdict[bytes, int] = defaultdict()
+    index.default_factory = index.__len__
+    return index
+
+
 class Chain:
     """Hidden states: the distribution before a text, and the moves from one word's state to the next's."""
 
@@ -99,41 +119,86 @@ class Chain:
         Counted are the states per word, the moves, and the states before a text.
         ``chances`` has each word's chance in each state, up to a factor of the word's own.
         """
-        rows, first = stretches(texts)
-        products, scales = self.steps(rows, chances)
-        before, total = self.through(first, products, scales)
-        last = np.append(first[1:], len(rows))
-        after = np.ones_like(before)
-        for turn in range(int((last - first).max(initial=0)) - 1, 0, -1):
-            on = first[first + turn < last] + turn
-            now = np.einsum("nst,nt->ns", products[on], after[on])
-            after[on - 1] = now / now.sum(axis=1, keepdims=True)
         states = len(self.start)
-        of_words, of_moves, of_starts = np.zeros((states, len(chances) + 1)), np.zeros((states, states)), np.zeros(states)
-        opens = np.zeros(len(rows), bool)
-        opens[first] = True
-        for at in range(0, len(rows), ROWS):
-            part, seen = rows[at:at + ROWS].T, by_place(rows[at:at + ROWS], chances)
-            ahead = np.empty((len(seen) + 1, *seen.shape[1:]))
-            ahead[0] = before[at:at + ROWS].T
-            for t, chance in enumerate(seen):
-                now = (self.moves.T @ ahead[t]) * chance
-                size = now.sum(axis=0)
-                np.divide(now, size, out=ahead[t + 1])
-                chance /= size
-            back = after[at:at + ROWS].T / (ahead[-1] * after[at:at + ROWS].T).sum(axis=0)
-            shares = np.empty_like(seen)
-            for t in range(len(seen) - 1, -1, -1):
-                np.multiply(ahead[t + 1], back, out=shares[t])
-                seen[t] *= back
-                back = self.moves @ seen[t]
-            of_starts += (ahead[0] * back)[:, opens[at:at + ROWS]].sum(axis=1)
-            seen *= (part >= 0)[:, None]
-            of_moves += self.moves * (ahead[:-1] @ seen.transpose(0, 2, 1)).sum(axis=0)
-            place = np.where(part >= 0, part, len(chances)).ravel()
-            for s in range(states):
-                of_words[s] += np.bincount(place, shares[:, s].ravel(), len(chances) + 1)
-        return of_words[:, :-1].T, of_moves, of_starts, float(total.sum())
+        of_words, of_moves = np.zeros((states, len(chances))), np.zeros((states, states))
+        short, long = [t for t in texts if 0 < len(t) <= LONG], [t for t in texts if len(t) > LONG]
+        opened, total = self.count(short, np.tile(self.start, (len(short), 1)), np.ones((len(short), states)), chances,
+                                   of_words, of_moves)
+        of_starts = opened.sum(axis=0)
+        if long:
+            rows, first = stretches(long)
+            products, scales = self.steps(rows, chances)
+            before, found = self.through(first, products, scales)
+            total += found.sum()
+            last = np.append(first[1:], len(rows))
+            after = np.ones_like(before)
+            for turn in range(int((last - first).max()) - 1, 0, -1):
+                on = first[first + turn < last] + turn
+                now = np.einsum("nst,nt->ns", products[on], after[on])
+                after[on - 1] = now / now.sum(axis=1, keepdims=True)
+            opened, _ = self.count([r[r >= 0] for r in rows], before, after, chances, of_words, of_moves)
+            of_starts += opened[first].sum(axis=0)
+        return of_words.T, of_moves, of_starts, float(total)
+
+    def count(self, pieces: list[np.ndarray], before: np.ndarray, after: np.ndarray, chances: np.ndarray,
+              of_words: np.ndarray, of_moves: np.ndarray) -> tuple[np.ndarray, float]:
+        """Add the counts of ``pieces``, given the states before each and the chances of what comes after it.
+
+        Pieces of like length move on together. Gives the expected states before
+        each piece and the log-likelihood of all pieces.
+        """
+        opened = np.zeros_like(before)
+        if not pieces:
+            return opened, 0.0
+        sizes, words = np.array([len(p) for p in pieces]), np.concatenate(pieces)
+        order = np.argsort(-sizes, kind="stable")
+        places, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
+        top = chances.max(axis=1)
+        chances = chances / top[:, None]
+        total = np.log10(top) @ np.bincount(words, minlength=len(top))
+        ends, back_moves, ones = np.cumsum(sizes), np.ascontiguousarray(self.moves.T), np.ones_like(self.moves)
+        room = np.empty((3, min(len(words), TOGETHER + int(sizes[0])), len(self.start)))
+        at = 0
+        while at < len(sizes):
+            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + TOGETHER, "right")))
+            place, own = places[at:to], sizes[at:to]
+            on = len(own) - np.searchsorted(own[::-1], np.arange(own[0]), "right")
+            cuts = np.append(0, np.cumsum(on)).tolist()
+            steps = [slice(*x) for x in zip(cuts, cuts[1:])]
+            part = np.empty(cuts[-1], np.int64)
+            for t, step in enumerate(steps):
+                part[step] = words[place[:on[t]] + t]
+            ahead, reached, seen = room[:, :len(part)]
+            chances.take(part, axis=0, out=seen, mode="clip")
+            ahead[steps[0]] = before[order[at:to]]
+            last, scales = np.empty((len(own), len(self.start))), []
+            for t, step in enumerate(steps):
+                now = np.dot(ahead[step], self.moves, out=reached[step])
+                now *= seen[step]
+                if t % SCALED == SCALED - 1:
+                    scales.append(now @ ones)
+                    now /= scales[-1]
+                    total += np.log10(scales[-1][:, 0]).sum()
+                left = on[t + 1] if t + 1 < len(on) else 0
+                last[left:len(now)] = now[left:]
+                if left:
+                    ahead[steps[t + 1]] = now[:left]
+            total += np.log10(last.sum(axis=1)).sum()
+            back = after[order[at:to]]
+            back /= (last * back).sum(axis=1, keepdims=True)
+            for t in range(len(steps) - 1, -1, -1):
+                now, step = back[:on[t]], steps[t]
+                reached[step] *= now
+                if t % SCALED == SCALED - 1:
+                    now /= scales[t // SCALED]
+                seen[step] *= now
+                np.dot(seen[step], back_moves, out=now)
+            opened[order[at:to]] = ahead[steps[0]] * back
+            of_moves += self.moves * (ahead.T @ seen)
+            for s in range(len(of_words)):
+                of_words[s] += np.bincount(part, reached[:, s], len(chances))
+            at = to
+        return opened, float(total)
 
     def log10(self, texts: list[np.ndarray], chances: np.ndarray) -> np.ndarray:
         """The exact log-likelihood of each text by the scaled forward recursion."""
@@ -162,8 +227,7 @@ class FirstModel:
 
     def __init__(self, texts: list[list[bytes]], states: int, turns: int = 15):
         draw = np.random.default_rng(4)
-        self.words: defaultdict[bytes, int] = defaultdict()
-        self.words.default_factory = self.words.__len__
+        self.words = numbering()
         coded = [np.fromiter(map(self.words.__getitem__, t), np.int32, len(t)) for t in texts]
         self.words.default_factory = None
         self.chain = Chain(np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states))
@@ -208,126 +272,168 @@ def scored(docs: DataFrame, learn: Column, id: str = "doc_id", text: str = "text
     words' frequencies alone) and ``score`` (by the model). A NULL text is
     empty and has one token. With nothing to learn from, all scores are 0.
     """
-    learn = F.coalesce(learn, F.lit(False))
+    spark, learn, kind = docs.sparkSession, F.coalesce(learn, F.lit(False)), docs.schema[id].dataType
     model = first_model(docs.where(learn), id, text, states, sample)
-    sums = [f"s{k}" for k in range(states)]
-    kind = docs.schema[id].dataType.simpleString()
-    names = ["block", "id", "learned", "codes", "at", "words", "counts", *sums, "moves"]
-
-    def word_lists(number: int, words: list[str], count: np.ndarray, found: np.ndarray, moves: np.ndarray) -> Iterator[dict]:
-        for i in range(0, len(words), LISTED):
-            row = {"block": [number], "at": [i], "words": ["\n".join(words[i:i + LISTED])],
-                   "counts": [count[i:i + LISTED].astype(np.int32)]}
-            row |= {s: [found[i:i + LISTED, k].astype(np.float32)] for k, s in enumerate(sums)}
-            yield row | {"moves": [moves if i == 0 else None]}
-
-    def blocks(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number, held, size = TaskContext.get().partitionId() << 32, [], 0
-
-        def fresh():
-            index = defaultdict()
-            index.default_factory = index.__len__
-            return index
-
-        def closed() -> Iterator[pd.DataFrame]:
-            words = list(index)
+    source = docs.select(F.col(id).cast("string").alias("id"), learn.alias("learned"), F.col(text).alias("text"))
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), source.rdd.getNumPartitions())
+    folder = work_folder(spark, "word-counts")
+
+    def blocks(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number, held, size, index = TaskContext.get().partitionId() << 32, [], 0, numbering()
+
+        def closed() -> pd.DataFrame:
+            words, out = list(index), []
+            part = np.fromiter((zlib.crc32(w) % parts for w in words), np.int32, len(words))
+            for learned in (True, False):
+                if some := [h for h in held if h[1] == learned]:
+                    out.append({"block": number, "learned": learned, "ids": [h[0] for h in some], "lengths": [len(h[2]) for h in some],
+                                "codes": packed(np.concatenate([h[2] for h in some])), "parts": packed(part)})
             known = [codes for _, learned, codes in held if learned]
-            count = np.bincount(np.concatenate(known), minlength=len(words)) if known else np.zeros(len(words), np.int64)
-            found, moves, starts = np.zeros((len(words), states)), np.zeros((states, states)), np.zeros(states)
-            if known:
-                found, moves, starts, _ = model.chain.expected(known, model.weigh(words))
-            for i in range(0, len(held), 1000):
-                part = held[i:i + 1000]
-                yield pd.DataFrame({"block": [number] * len(part), "id": pd.Series([h[0] for h in part], dtype=object),
-                                    "learned": [h[1] for h in part], "codes": [zlib.compress(h[2].tobytes(), 1) for h in part]})
+            here = np.bincount(np.concatenate(known), minlength=len(words)) if known else np.zeros(len(words), np.int64)
+            found, moves, starts, _ = model.chain.expected(known, model.weigh(words))
             # The first model knows only some words, so its likelihood can't be compared with that of later ones.
-            yield from map(pd.DataFrame, word_lists(number, [w.decode("utf-8", "replace") for w in words], count, found,
-                                                      np.concatenate([starts, moves.ravel(), [-np.inf]])))
+            for own, row in by_part(number, part, found, [*starts, *moves.ravel(), -np.inf]):
+                out.append(row | {"here": packed(here[own]), "words": zlib.compress(b"\n".join([words[i] for i in own]), 1)})
+            return table(out, BLOCKS)
 
-        index = fresh()
-        for part in parts:
-            for key, learned, value in zip(part["id"].astype(object), part["learned"], part["text"]):
+        for some in rows:
+            for key, learned, value in zip(some["id"], some["learned"], some["text"]):
                 words = tokens(value)
-                held.append((None if pd.isna(key) else key, bool(learned),
-                             np.fromiter(map(index.__getitem__, words), np.int32, len(words))))
+                held.append((key, bool(learned), np.fromiter(map(index.__getitem__, words), np.int32, len(words))))
                 size += len(words)
                 if size >= BLOCK:
-                    yield from closed()
-                    number, held, size, index = number + 1, [], 0, fresh()
+                    yield closed()
+                    number, held, size, index = number + 1, [], 0, numbering()
         if held:
-            yield from closed()
-
-    of_lists = "at long, words string, counts array<int>, " + "".join(f"{s} array<float>, " for s in sums) + "moves array<double>"
-    schema = f"block long, id {kind}, learned boolean, codes binary, {of_lists}"
-    source = docs.select(F.col(id).alias("id"), learn.alias("learned"), F.col(text).alias("text"))
-    kept = checkpointed(source.mapInPandas(lambda parts: (d.reindex(columns=names).astype(object).where(lambda x: x.notna(), None) for d in blocks(parts)), schema))
-    texts = kept.where("codes is not null").select(F.col("block").alias("_block"), "id", "learned", "codes")
-    lists = kept.where("words is not null").select("block", "at", "words", "counts", *sums, "moves")
-    listed = _listed(lists, sums)
-    distinct = listed.where("here > 0").select("word").distinct().count()
-    learned_tokens = listed.agg(F.coalesce(F.sum("here"), F.lit(0))).first()[0]
-
-    def unpacked(texts: pd.DataFrame) -> list[np.ndarray]:
-        return [np.frombuffer(zlib.decompress(c), np.int32) for c in texts["codes"]]
-
-    def count(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        words = words.sort_values("at")
-        found, moves, total = np.zeros((len(words), states)), np.zeros(states * (states + 1)), 0.0
-        if len(texts):
-            chances = smoothed(words[sums].to_numpy(np.float64), per_state, distinct)
-            found, moves, starts, total = chain.expected(unpacked(texts), chances)
-            moves = np.append(starts, moves)
-        return pd.concat(map(pd.DataFrame, word_lists(int(words["block"].iloc[0]), words["word"].tolist(),
-                                                      words["here"].to_numpy(), found, np.append(moves, total))))
-
-    spark, before, turn = docs.sparkSession, -np.inf, 0
-    folder = work_folder(spark, "word-counts")
-    while True:
+            yield closed()
+
+    def numbered(rows: pd.DataFrame) -> pd.DataFrame:
+        """The words of one part by number: a row for each block, and one with the words' counts and first sums."""
+        index, places = numbering(), {}
+        for block, words in zip(rows["block"], rows["words"]):
+            words = zlib.decompress(words).split(b"\n")
+            places[block] = np.fromiter(map(index.__getitem__, words), np.int32, len(words))
+        counts, part = np.zeros(len(index), np.int64), int(rows["part"].iloc[0])
+        for block, here in zip(rows["block"], rows["here"]):
+            counts[places[block]] += unpacked(here)
+        out = [{"part": part, "block": block, "numbers": packed(place)} for block, place in places.items()]
+        return table([*out, {"part": part, "counts": counts.tobytes()} | summed(counts, places, rows)], NUMBERS)
+
+    def summed(counts: np.ndarray, places: dict[int, np.ndarray], rows: pd.DataFrame) -> dict:
+        """A part's words in each state over all blocks, and what is to be added up over all parts."""
+        sums, added = np.zeros((len(counts), states)), np.zeros(states * (states + 1) + 1)
+        for block, found, more in zip(rows["block"], rows["sums"], rows["added"]):
+            sums[places[block]] += floats(found, states)
+            if more is not None:
+                added += more
+        return {"sums": sums.astype("<f4").tobytes(), "added": [*sums.sum(axis=0), *added, np.count_nonzero(counts), counts.sum()]}
+
+    def spread(found: pd.DataFrame, numbers: pd.DataFrame) -> pd.DataFrame:
+        """What each block needs to know of one part's words."""
+        sums, counts, places = floats(found["sums"].iloc[0], states), *placed(numbers)
+        return table([{"block": block, "part": found["part"].iloc[0], "sums": sums[place].tobytes(), "counts": counts[place].tobytes() if last else None}
+                      for block, place in places.items()], GIVEN)
+
+    def count(texts: pd.DataFrame, given: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for row in texts.itertuples():
+            part = unpacked(row.parts)
+            chances = smoothed(joined(part, given, "sums", "<f4").reshape(-1, states), per_state, distinct)
+            found, moves, starts, total = chain.expected(cut(row), chances)
+            out += [r for _, r in by_part(row.block_, part, found, [*starts, *moves.ravel(), total])]
+        return table(out, COUNTED)
+
+    def add(found: pd.DataFrame, numbers: pd.DataFrame) -> pd.DataFrame:
+        return table([{"part": numbers["part_"].iloc[0]} | summed(*placed(numbers), found)], SUMS)
+
+    def score(texts: pd.DataFrame, given: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for row in texts.itertuples():
+            part, codes = unpacked(row.parts), cut(row)
+            chances = smoothed(joined(part, given, "sums", "<f4").reshape(-1, states), per_state, distinct)
+            count = joined(part, given, "counts", "<i8")
+            base = np.log10((count + EXTRA) / (learned_tokens + EXTRA * (distinct + 1)))
+            out.append(pd.DataFrame({
+                "id": row.ids, "learned": row.learned, "n_tokens": row.lengths, "n_known": [int((count[c] > 0).sum()) for c in codes],
+                "train_tokens": learned_tokens, "base_score": [base[c].sum() for c in codes], "score": chain.log10(codes, chances)}))
+        return pd.concat(out)
+
+    with settings(spark, TIDY):
+        source.mapInPandas(blocks, BLOCKS).write.parquet(f"{folder}/0")
+        kept = spark.read.parquet(f"{folder}/0")
+        words = kept.where("words is not null").select("block", "part", "words", "here", "sums", "added")
+        kept.where("codes is not null").select("block", "learned", "ids", "lengths", "codes", "parts").unionByName(
+            words.groupBy("part").applyInPandas(numbered, NUMBERS), allowMissingColumns=True).write.parquet(f"{folder}/texts")
+    kept = spark.read.parquet(f"{folder}/texts")
+    texts = kept.where("codes is not null").select(F.col("block").alias("block_"), "learned", "ids", "lengths", "codes", "parts")
+    numbers = kept.where("numbers is not null or counts is not null").select(F.col("part").alias("part_"), F.col("block").alias("block_"), "numbers", "counts")
+    found, before, turn, last = kept.where("sums is not null").select("part", "sums", "added"), -np.inf, 0, False
+    while not last:
+        # A pass reads the sums of the one before it and replaces those of the one before that.
+        place, turn = f"{folder}/{turn % 2}", turn + 1
         with settings(spark, TIDY):
-            per_state, moved, likelihood = _totals(lists, sums)
-        chain = normal(moved[:states], moved[states:].reshape(states, states))
+            found.write.mode("overwrite").parquet(place)
+        found = spark.read.parquet(place)
+        added = found.agg(*[F.coalesce(F.sum(F.col("added")[i]), F.lit(0.0)) for i in range(states * (states + 2) + 3)]).first()
+        per_state, starts, moves = np.split(np.array(added[:-3]), [states, 2 * states])
+        likelihood, distinct, learned_tokens = added[-3], int(added[-2]), int(added[-1])
+        chain = normal(starts, moves.reshape(states, states))
         if np.isfinite(likelihood):
             log.info("log10 likelihood per token: %.5f", likelihood / max(1, learned_tokens))
-        # A word has one row in each block at most, so even the most frequent word is a small group.
-        everywhere = Window.partitionBy("word")
-        known = _listed(lists, sums).select("block", "at", "word", "here", F.sum("here").over(everywhere).alias("n"),
-                                            *[F.sum(s).over(everywhere).cast("float").alias(s) for s in sums])
-        if not learned_tokens or likelihood - before < least_gain * learned_tokens:
-            break
+        last = not learned_tokens or likelihood - before < least_gain * learned_tokens
         before = likelihood
-        # A pass reads the counts of the one before it and replaces those of the one before that.
-        place, turn = f"{folder}/{turn % 2}", turn + 1
-        with settings(spark, TIDY):
-            texts.where("learned").groupBy("_block").cogroup(known.groupBy("block")).applyInPandas(
-                count, f"block long, {of_lists}").write.mode("overwrite").parquet(place)
-        lists = spark.read.parquet(place)
-
-    def score(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        words = words.sort_values("at")
-        count, codes = words["n"].to_numpy(), unpacked(texts)
-        chances = smoothed(words[sums].to_numpy(np.float64), per_state, distinct)
-        base = np.log10((count + EXTRA) / (learned_tokens + EXTRA * (distinct + 1)))
-        return pd.DataFrame({"id": texts["id"], "learned": texts["learned"], "n_tokens": [len(c) for c in codes],
-                             "n_known": [int((count[c] > 0).sum()) for c in codes], "train_tokens": learned_tokens,
-                             "base_score": [base[c].sum() for c in codes], "score": chain.log10(codes, chances)})
-
-    found = texts.groupBy("_block").cogroup(known.drop("word", "here").groupBy("block")).applyInPandas(
-        score, f"id {kind}, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
-    return found.withColumnRenamed("id", id)
-
-
-def _listed(lists: DataFrame, sums: list[str]) -> DataFrame:
-    """One row for each word of each block: its place, its count ``here`` and its counts in each state."""
-    rows = lists.select("block", "at", F.posexplode(
-        F.arrays_zip(F.split("words", "\n").alias("word"), "counts", *sums)).alias("place", "w"))
-    return rows.select("block", (F.col("at") + F.col("place")).alias("at"), "w.word", F.col("w.counts").alias("here"),
-                       *[F.col(f"w.{s}").alias(s) for s in sums])
-
-
-def _totals(lists: DataFrame, sums: list[str]) -> tuple[np.ndarray, np.ndarray, float]:
-    """All words' counts in each state, the counts of starts and moves, and the log-likelihood."""
-    states = len(sums)
-    added = [F.aggregate(s, F.lit(0.0), lambda a, x: a + x) for s in sums]
-    moves = [F.col("moves")[i] for i in range(states * (states + 1) + 1)]
-    found = lists.agg(*[F.coalesce(F.sum(c), F.lit(0.0)) for c in added + moves]).first()
-    return np.array(found[:states]), np.array(found[states:-1]), found[-1]
+        given = found.groupBy("part").cogroup(numbers.groupBy("part_")).applyInPandas(spread, GIVEN).groupBy("block")
+        if not last:
+            counted = texts.where("learned").groupBy("block_").cogroup(given).applyInPandas(count, COUNTED)
+            found = counted.groupBy("part").cogroup(numbers.groupBy("part_")).applyInPandas(add, SUMS)
+    return texts.groupBy("block_").cogroup(given).applyInPandas(
+        score, "id string, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    ).withColumn("id", F.col("id").cast(kind)).withColumnRenamed("id", id)
+
+
+#: What the steps hand on: sums of a part's words in each state, the same for one block, and what a block is given.
+SUMS = "part int, sums binary, added array<double>"
+COUNTED = f"block long, {SUMS}"
+GIVEN = "block long, part int, sums binary, counts binary"
+#: Texts of a block as numbered words with each word's part, and lists of a block's words in one part.
+BLOCKS = f"learned boolean, ids array<string>, lengths array<int>, codes binary, parts binary, words binary, here binary, {COUNTED}"
+#: A part's words of a block by number, or all its words' counts.
+NUMBERS = f"numbers binary, counts binary, {COUNTED}"
+
+
+def table(rows: list[dict], schema: str) -> pd.DataFrame:
+    """``rows`` with all columns of ``schema``; what a row lacks is NULL."""
+    names = [c.split()[0] for c in schema.split(", ")]
+    return pd.DataFrame({n: pd.Series([r.get(n) for r in rows], dtype=object) for n in names})
+
+
+def floats(data: bytes, states: int) -> np.ndarray:
+    return np.frombuffer(data, "<f4").reshape(-1, states)
+
+
+def by_part(block: int, part: np.ndarray, found: np.ndarray, added: list[float]) -> Iterator[tuple[np.ndarray, dict]]:
+    """The words of each part and a row with their counts in each state; the first row also has ``added``."""
+    order = np.argsort(part, kind="stable")
+    cuts = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
+    for start, end in zip(cuts, cuts[1:]):
+        own = order[start:end]
+        yield own, {"block": block, "part": int(part[own[0]]), "sums": found[own].astype("<f4").tobytes(), "added": None if start else added}
+
+
+def joined(part: np.ndarray, given: pd.DataFrame, column: str, kind: str) -> np.ndarray:
+    """What all parts give to a block, in the order of its words."""
+    values = np.frombuffer(b"".join(given.sort_values("part")[column]), kind).reshape(len(part), -1)
+    out = np.empty_like(values)
+    out[np.argsort(part, kind="stable")] = values
+    return out.squeeze(axis=1) if out.shape[1] == 1 else out
+
+
+def placed(numbers: pd.DataFrame) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+    """The counts of a part's words, and the numbers of those in each block."""
+    has = numbers["numbers"].notna()
+    places = {int(b): unpacked(n) for b, n in zip(numbers["block_"][has], numbers["numbers"][has])}
+    return np.frombuffer(numbers["counts"][~has].iloc[0], "<i8"), places
+
+
+def cut(texts: tuple) -> list[np.ndarray]:
+    return np.split(unpacked(texts.codes), np.cumsum(texts.lengths)[:-1])
