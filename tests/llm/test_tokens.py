@@ -48,6 +48,36 @@ def test_tokens_are_those_of_the_tokenizer(definition):
         assert tokens.tokenizer(definition)(text).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("definition", [WORDS, BYTES], ids=["words", "bytes"])
+def test_signs_case_and_scripts_keep_their_tokens(definition):
+    draw = np.random.default_rng(4)
+    parts = [*"aAbZzéÉßŸÿñÑ×÷½²ªµ'’—ΣσıİŉØ=<|>_!#.,$%09中한 \n\t\r\v\0\x1c\x85\xa0\u0301", "<|endoftext|>", "<|ENDOFTEXT|>", "it's", "Words"]
+    texts = ["".join(draw.choice(parts, n)) for n in draw.integers(0, 40, 3000)]
+    plain = Tokenizer.from_str(definition)
+    for text, ids in zip(texts, tokens.batch_tokenizer(definition)(texts)):
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_letters_are_one_piece_in_any_case_and_beside_any_sign():
+    pieces, ends = tokens._pieces(["Été, été!", "", "ÉTÉ... (Été) don't"], parted=True)
+    assert {p for p in pieces.to_pylist() if p.isalpha()} == {"été"} and "don't" in pieces.to_pylist()
+    assert ends.tolist() == [5, 5, 13]
+
+
+def test_long_runs_take_few_steps(monkeypatch):
+    steps, step = [], rangecoder._Lanes.step
+    monkeypatch.setattr(rangecoder._Lanes, "step", lambda self, *ids: steps.append(1) or step(self, *ids))
+    ids = np.random.default_rng(5).geometric(0.01, 1 << 21)
+    assert (rangecoder.decode(rangecoder.encode(ids)) == ids).all()
+    assert len(steps) <= 2 * 1024
+
+
+def test_blocks_stand_alone(monkeypatch):
+    monkeypatch.setattr(rangecoder, "BLOCK", 3000)
+    ids = np.random.default_rng(6).geometric(0.01, 10001)
+    assert rangecoder.decode(rangecoder.encode(ids)).tolist() == ids.tolist()
+
+
 def test_files_hold_all_documents_in_order(spark, scratch, monkeypatch):
     monkeypatch.setattr(tokens, "RUN", 2000)  # several runs in a file
     rows = [(i * 7 % 10, t, "x", 1) for i, t in enumerate(TEXTS)] + [(3, "again", "x", 1), (3, "again", "x", 1), (None, "no key", None, 2)]
